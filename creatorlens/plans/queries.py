@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creatorlens.operators import members as MB
 from creatorlens.operators import metrics as M
@@ -24,6 +25,14 @@ from creatorlens.plans.public import PublicRun
 from creatorlens.schemas import CONNECTED_FEEDS, PUBLIC_FEEDS, PUBLIC_METRICS
 from creatorlens.sources import snapshots as SN
 from creatorlens.sources.tables import CreatorTables
+from creatorlens.operators.category_model import predict_main_category as _predict_category
+from creatorlens.plans.jobs import run_connected_job, run_public_job, score_table_path
+from creatorlens.schemas import PUBLIC_SCORE_COLUMNS, SCORE_TABLE_SCHEMA
+from creatorlens.session import fresh_dir
+from creatorlens.sinks import export_csv, read_csv_export, read_scores
+from creatorlens.sources import ingest as IN
+from creatorlens.sources.feeds import read_feed_copies
+from creatorlens.streaming import jobs as ST
 
 PUBLIC_AS_OF = dt.date(2025, 1, 2)
 CONNECTED_AS_OF = dt.date(2025, 1, 8)
@@ -331,5 +340,64 @@ def approx_distinct_posts(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_distinct_posts(CreatorTables(spark, root).post_insights)
 
 
+
+# -- jobs that publish, land or stream (output below the session's shared folder) -------------
+def score_public(spark: SparkSession, root: str) -> DataFrame:
+    return run_public_job(spark, root, PUBLIC_AS_OF)[0]
+
+
+def score_connected(spark: SparkSession, root: str) -> DataFrame:
+    return run_connected_job(spark, root, CONNECTED_AS_OF)[0]
+
+
+def publish_scores(spark: SparkSession, root: str) -> DataFrame:
+    run_public_job(spark, root, PUBLIC_AS_OF)
+    run_connected_job(spark, root, CONNECTED_AS_OF)
+    return read_scores(spark, score_table_path(spark), [(PUBLIC_AS_OF, "public"), (CONNECTED_AS_OF, "connected")])
+
+
+def export_scores_csv(spark: SparkSession, root: str) -> DataFrame:
+    scores, _ = run_public_job(spark, root, PUBLIC_AS_OF)
+    path = fresh_dir(spark, "public_scores_csv")
+    export_csv(scores, path)
+    schema = StructType([f for f in SCORE_TABLE_SCHEMA.fields if f.name in PUBLIC_SCORE_COLUMNS])
+    return read_csv_export(spark, path, schema).select(*PUBLIC_SCORE_COLUMNS)
+
+
+def ingest_public_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return IN.ingest_public_snapshots(spark, root, fresh_dir(spark, "landing_public"))
+
+
+def ingest_connected_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return IN.ingest_connected_snapshots(spark, root, fresh_dir(spark, "landing_connected"))
+
+
+def union_feeds(spark: SparkSession, root: str) -> DataFrame:
+    return read_feed_copies(spark, {"in_house": root}, "profiles")
+
+
+def _stream(spark: SparkSession, root: str, table: str, start, current) -> DataFrame:
+    base = fresh_dir(spark, f"stream_{table}")
+    ST.run_to_end(start(spark, root, f"{base}/log", f"{base}/checkpoint", file_glob=f"{table}.parquet"))
+    return current(spark, f"{base}/log")
+
+
+def stream_post_insights_latest(spark: SparkSession, root: str) -> DataFrame:
+    return _stream(spark, root, "post_insights", ST.start_post_insights_latest, ST.current_post_insights)
+
+
+def stream_follow_flows_daily(spark: SparkSession, root: str) -> DataFrame:
+    return _stream(spark, root, "follow_flows", ST.start_follow_flows_daily, ST.current_follow_flows)
+
+
+def stream_profile_series_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return _stream(spark, root, "profile_series", ST.start_profile_series_upsert, ST.current_profile_series)
+
+
+def predict_main_category(spark: SparkSession, root: str) -> DataFrame:
+    t = CreatorTables(spark, root)
+    return _predict_category(t.posts, t.post_insights, t.category_labels)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])
            and getattr(globals()[name], "__module__", "") == __name__]

@@ -8,6 +8,7 @@ system every executor can reach. The library only reads that setting; callers
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,10 +64,18 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for tables the jobs write; raises when the session names none."""
+    """Shared folder for tables the jobs write.
+
+    On a cluster the session must name ``spark.checkpoint.dir``. A local-mode
+    session without one (everything runs on this machine) gets a new scratch
+    folder, recorded in the session so later calls reuse it.
+    """
     value = configured_checkpoint_dir(spark)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        value = tempfile.mkdtemp(prefix="creatorlens-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
