@@ -1,10 +1,11 @@
 """Per-account creator metrics computed from post rows, follower snapshots and flows.
 
-All metrics are hash aggregates keyed by account, so an account with a very
-large share of the posts is combined map-side instead of being sorted in one
-task. The only window (in :func:`posting_activity`) runs over an account's
-distinct posting days, whose number is bounded by the calendar span and not by
-the number of posts.
+Post-level inputs are reduced once, by a hash aggregate per (account, posting
+day) that is combined map-side, so an account holding a large share of the
+posts never lands whole in one task. Activity, hidden-count filling, post
+efficiency and engagement totals are all derived from that per-day summary.
+The only window runs over an account's distinct posting days, whose number the
+calendar bounds, not the number of posts.
 """
 
 from __future__ import annotations
@@ -26,15 +27,41 @@ def _time_of_day_us(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.to_date(ts).cast("timestamp_ntz"), ts)
 
 
-def posting_days(posts: DataFrame, ts: str = "reg_dt") -> DataFrame:
-    """Per (account, posting day): posts, first and last time of day."""
-    return (posts.filter(F.col(ts).isNotNull())
-            .select("acnt_id", F.to_date(ts).alias("day"), _time_of_day_us(F.col(ts)).alias("tod"))
-            .groupBy("acnt_id", "day")
-            .agg(F.count(F.lit(1)).alias("posts"), F.min("tod").alias("first_tod"), F.max("tod").alias("last_tod")))
+def daily_post_summary(posts: DataFrame, counts: Sequence[str] = (), ts: str = "reg_dt") -> DataFrame:
+    """Per (account, posting day): post rows, dated rows, first and last time of day, and per count
+    column its sum and number of non-NULL values. Undated rows form the account's NULL-day row.
 
+    This is the only pass over post rows the account metrics need; being a
+    hash aggregate, it is combined map-side before the shuffle.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count("_tod").alias("dated"),
+            F.min("_tod").alias("first_tod"), F.max("_tod").alias("last_tod"),
+            F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")]
+    for c in counts:
+        aggs += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}")]
+    return (posts.select("acnt_id", ts, F.to_date(ts).alias("day"), _time_of_day_us(F.col(ts)).alias("_tod"), *counts)
+            .groupBy("acnt_id", "day").agg(*aggs))
 
-def posting_activity(posts: DataFrame, ts: str = "reg_dt") -> DataFrame:
+
+def account_post_summary(daily: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
+    """Per account: rows, dated rows, first and last posting day, the number of day changes where
+    the later post is earlier in its day than the previous post, and the count sums.
+
+    The window runs over an account's distinct posting days, which the
+    calendar bounds, never over its posts.
+    """
+    w = Window.partitionBy("acnt_id").orderBy("day")
+    back = F.when(F.col("day").isNotNull(), (F.col("first_tod") < F.lag("last_tod").over(w)).cast("int"))
+    marked = daily.withColumn("_back", back)
+    aggs = [F.sum("rows").alias("rows"), F.sum("dated").alias("dated"), F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+            F.coalesce(F.sum("_back"), F.lit(0)).alias("day_changes_back")]
+    for c in counts:
+        aggs += [F.sum(f"sum_{c}").alias(f"sum_{c}"), F.sum(f"n_{c}").alias(f"n_{c}")]
+    return marked.groupBy("acnt_id").agg(*aggs)
+
+
+def activity_from_summary(summary: DataFrame) -> DataFrame:
     """Mean whole-day gap between consecutive dated posts and the activity score 100 / gap.
 
     A gap is the number of whole days elapsed since the previous post, rounded
@@ -42,23 +69,81 @@ def posting_activity(posts: DataFrame, ts: str = "reg_dt") -> DataFrame:
     to the first post of the next posting day the gap is the number of days
     between them, less one when the later post is earlier in its day. The sum
     of all gaps is therefore ``last_day - first_day`` minus the number of such
-    day changes, which only needs per-day first and last times.
-    Accounts with fewer than two dated posts get no row; a mean of exactly 0
-    counts as 0.1.
+    day changes. Accounts with fewer than two dated posts get no row; a mean
+    of exactly 0 counts as 0.1.
     """
-    days = posting_days(posts, ts)
-    w = Window.partitionBy("acnt_id").orderBy("day")
-    marked = days.withColumn("earlier_in_day", (F.col("first_tod") < F.lag("last_tod").over(w)).cast("int"))
-    per_account = (marked.groupBy("acnt_id")
-                   .agg(F.sum("posts").alias("posts"), F.min("day").alias("first_day"),
-                        F.max("day").alias("last_day"),
-                        F.coalesce(F.sum("earlier_in_day"), F.lit(0)).alias("day_changes_back")))
+    interval = upload_interval()
+    return (summary.filter(F.col("dated") >= 2)
+            .select("acnt_id", interval.alias("avg_upload_interval"), (F.lit(100.0) / interval).alias("activity_score")))
+
+
+def upload_interval() -> Column:
+    """Mean whole-day gap of a summary row (0 counts as 0.1); NULL with fewer than two dated posts."""
     gaps = F.datediff("last_day", "first_day") - F.col("day_changes_back")
-    mean_gap = gaps.cast("double") / (F.col("posts") - 1).cast("double")
-    interval = F.when(mean_gap == 0, F.lit(MIN_GAP_INTERVAL)).otherwise(mean_gap)
-    return (per_account.filter(F.col("posts") >= 2)
-            .select("acnt_id", interval.alias("avg_upload_interval"))
-            .withColumn("activity_score", F.lit(100.0) / F.col("avg_upload_interval")))
+    mean_gap = gaps.cast("double") / (F.col("dated") - 1).cast("double")
+    return F.when(F.col("dated") >= 2, F.when(mean_gap == 0, F.lit(MIN_GAP_INTERVAL)).otherwise(mean_gap))
+
+
+def posting_activity(posts: DataFrame, ts: str = "reg_dt") -> DataFrame:
+    """Activity of every account in ``posts`` (see :func:`activity_from_summary`)."""
+    return activity_from_summary(account_post_summary(daily_post_summary(posts, (), ts)))
+
+
+def filled_total(c: str) -> Column:
+    """Sum of a count column after each NULL became the ceiling of the account's mean (NULL if all were NULL)."""
+    mean = F.col(f"sum_{c}").cast("double") / F.col(f"n_{c}").cast("double")
+    return F.when(F.col(f"n_{c}") > 0,
+                  F.col(f"sum_{c}") + (F.col("rows") - F.col(f"n_{c}")) * F.ceil(mean))
+
+
+def efficiency_from_summary(summary: DataFrame, terms: Sequence[str] | None = None,
+                            followers: str = "follower_cnt") -> DataFrame:
+    """Mean over filled post rows of engagement per hundred followers.
+
+    Followers are one value per account, so the mean of per-post ratios is the
+    filled engagement total over followers, per post row.
+    """
+    eff = efficiency_column(E2 if terms is None else terms, followers)
+    return (summary.select("acnt_id", eff.alias("avg_post_efficiency"))
+            .filter(F.col("avg_post_efficiency").isNotNull()))
+
+
+def efficiency_column(terms: Sequence[str], followers: str = "follower_cnt") -> Column:
+    """Mean per-post engagement per hundred followers of a summary row."""
+    total = filled_total(terms[0])
+    for t in terms[1:]:
+        total = total + filled_total(t)
+    return (safe_div(total, F.col(followers)) * F.lit(100.0)) / F.col("rows").cast("double")
+
+
+def calendar_activity_from_summary(summary: DataFrame) -> DataFrame:
+    """Mean difference in calendar dates between consecutive posts and 100 over it (NULL for 0).
+
+    Date differences telescope, so the mean is (last date - first date) / (dated posts - 1).
+    """
+    mean = F.datediff("last_day", "first_day").cast("double") / (F.col("dated") - 1).cast("double")
+    return (summary.filter(F.col("dated") >= 2)
+            .select("acnt_id", mean.alias("avg_calendar_interval"),
+                    safe_div(F.lit(100.0), mean).alias("activity_score_calendar")))
+
+
+def activity_variants_from_summary(summary: DataFrame) -> DataFrame:
+    """Span over 24 gaps, damped inverse interval and linear interval (after the 0.1 replacement)."""
+    interval = upload_interval()
+    return (summary.filter(F.col("dated") >= 2)
+            .select("acnt_id",
+                    (F.timestamp_diff("DAY", F.col("first_ts"), F.col("last_ts")).cast("double") / F.lit(24.0))
+                    .alias("span_activity"),
+                    (F.lit(1.0) / (interval + F.lit(1.0))).alias("damped_activity"),
+                    (interval / F.lit(100.0)).alias("linear_activity")))
+
+
+def engagement_from_summary(summary: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Per account: post rows and the filled engagement total (an all-NULL column counts 0)."""
+    total = F.coalesce(filled_total(terms[0]), F.lit(0))
+    for t in terms[1:]:
+        total = total + F.coalesce(filled_total(t), F.lit(0))
+    return summary.select("acnt_id", F.col("rows").alias("post_rows"), total.alias("engagement"))
 
 
 def posting_span(posts: DataFrame, ts: str = "reg_dt") -> DataFrame:

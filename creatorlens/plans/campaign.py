@@ -51,16 +51,15 @@ class CampaignReport:
     @cached_property
     def per_post(self) -> DataFrame:
         """Orders relative to mean engagement per post: ((orders / m) * 25) * 100."""
-        m = (self.public.prepared
-             .groupBy("acnt_id")
-             .agg(F.avg((F.col("like_cnt") + F.col("cmnt_cnt")) / F.lit(float(M.POSTS_PER_WINDOW))).alias("_m")))
+        per_post = (M.filled_total("like_cnt") + M.filled_total("cmnt_cnt")).cast("double") / F.col("rows")
+        m = self.public.eligible.select("acnt_id", (per_post / F.lit(float(M.POSTS_PER_WINDOW))).alias("_m"))
         eff = safe_div(F.col("total_order_cnt"), F.col("_m")) * F.lit(float(M.POSTS_PER_WINDOW)) * F.lit(100.0)
         return (self.totals.join(m, "acnt_id", "left")
                 .select("acnt_id", "acnt_nm", eff.alias("campaign_efficiency_per_post")))
 
     @cached_property
     def follower_engagement(self) -> DataFrame:
-        totals = M.engagement_totals(self.public.prepared, M.E2)
+        totals = M.engagement_from_summary(self.public.eligible, M.E2)
         return M.follower_engagement(totals, self.public.accounts)
 
     @cached_property
@@ -82,7 +81,7 @@ class CampaignReport:
         """Six metrics per creator scaled 0..5 over all creators; frequent posting scores high."""
         pub = self.public
         rows = (self.efficiency.select("acnt_id", "acnt_nm")
-                .join(M.activity_calendar_days(pub.prepared).select("acnt_id", "avg_calendar_interval"), "acnt_id")
+                .join(M.calendar_activity_from_summary(pub.eligible).select("acnt_id", "avg_calendar_interval"), "acnt_id")
                 .join(pub.growth.select("acnt_id", "follow_growth_rate"), "acnt_id")
                 .join(self.follower_engagement, "acnt_id")
                 .join(pub.retention.select("acnt_id", "follower_retention_rate"), "acnt_id")

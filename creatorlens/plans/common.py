@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import size_tier
+from creatorlens.operators import metrics as M
 from creatorlens.operators.cleaning import drop_non_finite, latest_per_key
 from creatorlens.operators.members import account_categories, member_lookup
 from creatorlens.operators.scaling import scale_within_groups
@@ -26,22 +27,38 @@ def latest_series(series: DataFrame) -> DataFrame:
     return latest_per_key(series, ["acnt_id"], ["base_ymd", "reg_date"])
 
 
-def account_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Null-skipping mean of each column per account."""
-    return rows.groupBy("acnt_id").agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
+def post_summary(rows: DataFrame, fill: Sequence[str]) -> DataFrame:
+    """Per-account summary of post rows (one pass; see :mod:`creatorlens.operators.metrics`)."""
+    return M.account_post_summary(M.daily_post_summary(rows, fill), fill)
 
 
-def eligible_and_filled(rows: DataFrame, accounts: DataFrame, fill: Sequence[str]) -> DataFrame:
-    """Keep accounts whose mean visible like count exceeds 1, then fill hidden counts.
+def eligible_accounts(summary: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Summaries of accounts whose mean visible like count exceeds 1, with the account attributes."""
+    mean_like = F.col("sum_like_cnt").cast("double") / F.col("n_like_cnt").cast("double")
+    return summary.filter(mean_like > MIN_MEAN_LIKES).join(accounts, "acnt_id", "inner")
+
+
+def fill_post_rows(rows: DataFrame, eligible: DataFrame, fill: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Post rows of eligible accounts; a NULL count becomes the ceiling of the account's mean.
 
-    A NULL count becomes the ceiling of the account's mean of its non-NULL
-    values (NULL when it has none). ``accounts`` (one row per account) is
-    joined once at account grain and carried to the post rows in the same join.
+    A count stays NULL when the account has no visible value of it. ``carry``
+    names account attributes to attach. The account side is one row per
+    account; AQE broadcasts it when its measured size allows.
     """
-    means = account_means(rows, fill).filter(F.col("_mean_like_cnt") > MIN_MEAN_LIKES)
-    per_account = means.join(accounts, "acnt_id", "inner")
+    means = eligible.select("acnt_id", *carry, *[
+        (F.col(f"sum_{c}").cast("double") / F.col(f"n_{c}").cast("double")).alias(f"_mean_{c}") for c in fill])
     filled = {c: F.coalesce(F.col(c), F.ceil(F.col(f"_mean_{c}"))).cast("bigint") for c in fill}
-    return rows.join(per_account, "acnt_id", "inner").withColumns(filled).drop(*[f"_mean_{c}" for c in fill])
+    return rows.join(means, "acnt_id", "inner").withColumns(filled).drop(*[f"_mean_{c}" for c in fill])
+
+
+def eligible_and_filled(rows: DataFrame, accounts: DataFrame, fill: Sequence[str]) -> DataFrame:
+    """Eligibility and filling on rows without post times (counts only)."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in fill:
+        aggs += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}")]
+    summary = rows.groupBy("acnt_id").agg(*aggs)
+    carry = [c for c in accounts.columns if c != "acnt_id"]
+    return fill_post_rows(rows, eligible_accounts(summary, accounts), fill, carry)
 
 
 def with_tier(df: DataFrame, followers: str = "follower_cnt") -> DataFrame:

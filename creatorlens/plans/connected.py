@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from creatorlens.operators import metrics as M
 from creatorlens.operators.cleaning import drop_non_finite, latest_per_key
 from creatorlens.operators.members import interest_by_account, latest_seller_stats
-from creatorlens.plans.common import (attach_categories, attach_members, eligible_and_filled, latest_series,
-                                      scale_peers, with_tier)
+from creatorlens.plans.common import (attach_categories, attach_members, eligible_accounts, fill_post_rows,
+                                      latest_series, post_summary, scale_peers, with_tier)
 from creatorlens.schemas import CONNECTED_FEEDS, CONNECTED_METRICS, CONNECTED_SCORE_COLUMNS
 from creatorlens.sources.snapshots import loaded_on, require_days, snapshot_days
 from creatorlens.sources.tables import CreatorTables
@@ -71,47 +71,64 @@ class ConnectedRun:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        """Accounts with later-day posts, an earlier series row (non-zero posts) and a later handle."""
+        """Accounts with an earlier series row (non-zero posts) and a later handle.
+
+        Having later-day posts is implied wherever the cohort meets the post
+        summary, so the cohort itself does not read the posts.
+        """
         return with_tier(
-            self.cur_posts.select("acnt_id").distinct()
-            .join(self.prev_series.select("acnt_id", "follower_cnt", "media_cnt"), "acnt_id", "inner")
-            .filter(F.col("media_cnt") != 0)
+            self.prev_series.select("acnt_id", "follower_cnt", "media_cnt").filter(F.col("media_cnt") != 0)
             .join(self.cur_profile_insights.select("acnt_id", "acnt_nm"), "acnt_id", "inner"))
 
     @cached_property
-    def prepared(self) -> DataFrame:
-        """Eligible post rows with hidden counts filled, followers, handle and tier."""
-        rows = self.cur_posts.drop("acnt_nm")
-        accounts = self.cohort.select("acnt_id", "acnt_nm", "follower_cnt", "influencer_scale_type")
-        return eligible_and_filled(rows, accounts, CONNECTED_FILL).select(*PREPARED_COLUMNS)
+    def raw_post_rows(self) -> DataFrame:
+        return self.cur_posts.drop("acnt_nm")
+
+    @cached_property
+    def eligible(self) -> DataFrame:
+        """Per-account post summary of eligible accounts with followers, handle and tier."""
+        return eligible_accounts(post_summary(self.raw_post_rows, CONNECTED_FILL), self.cohort)
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return self.cohort.join(self.prepared.select("acnt_id").distinct(), "acnt_id", "left_semi")
+        return self.eligible.select("acnt_id", "acnt_nm", "follower_cnt", "media_cnt", "influencer_scale_type")
+
+    @cached_property
+    def prepared(self) -> DataFrame:
+        """Eligible post rows with hidden counts filled, followers, handle and tier."""
+        return fill_post_rows(self.raw_post_rows, self.eligible, CONNECTED_FILL,
+                              ("acnt_nm", "follower_cnt", "influencer_scale_type")).select(*PREPARED_COLUMNS)
 
     # -- metrics ------------------------------------------------------------
+    @cached_property
+    def follower_pair_all(self) -> DataFrame:
+        return M.follower_pair(self.prev_series, self.cur_series)
+
     @cached_property
     def follower_pair(self) -> DataFrame:
-        return (M.follower_pair(self.prev_series, self.cur_series)
-                .join(self.accounts.select("acnt_id"), "acnt_id", "left_semi"))
+        return self.follower_pair_all.join(self.accounts.select("acnt_id"), "acnt_id", "left_semi")
 
     @cached_property
     def activity(self) -> DataFrame:
-        return M.posting_activity(self.prepared)
+        return M.activity_from_summary(self.eligible)
 
     @cached_property
     def growth(self) -> DataFrame:
         return M.follower_growth(self.follower_pair)
 
     @cached_property
-    def net_flow(self) -> DataFrame:
-        flows = (loaded_on(self.tables.follow_flows, self.cur_day)
-                 .join(self.accounts.select("acnt_id"), "acnt_id", "left_semi"))
+    def net_flow_all(self) -> DataFrame:
+        """Net follower flow of every account with flows and followers on the later day."""
+        flows = loaded_on(self.tables.follow_flows, self.cur_day)
         return M.follower_net_flow(M.pivot_follow_flows(flows), self.cur_series.select("acnt_id", "follower_cnt"))
 
+    @cached_property
+    def net_flow(self) -> DataFrame:
+        return self.net_flow_all.join(self.accounts.select("acnt_id"), "acnt_id", "left_semi")
+
     @cached_property
     def efficiency(self) -> DataFrame:
-        return M.post_efficiency(self.prepared, M.E4)
+        return M.efficiency_from_summary(self.eligible, M.E4)
 
     @cached_property
     def popularity(self) -> DataFrame:
@@ -130,11 +147,12 @@ class ConnectedRun:
     @cached_property
     def scorecard(self) -> DataFrame:
         """Unscaled scorecard; an account without an ad-efficiency row counts 0."""
-        card = (self.accounts.select("acnt_id", "acnt_nm", "influencer_scale_type")
-                .join(self.activity.select("acnt_id", "activity_score"), "acnt_id", "inner")
-                .join(self.growth.select("acnt_id", "follow_growth_rate"), "acnt_id", "inner")
-                .join(self.net_flow.select("acnt_id", "follower_retention_rate"), "acnt_id", "inner")
-                .join(self.efficiency, "acnt_id", "inner")
+        interval = M.upload_interval()
+        own = self.eligible.select("acnt_id", "acnt_nm", "influencer_scale_type",
+                                   (F.lit(100.0) / interval).alias("activity_score"),
+                                   M.efficiency_column(M.E4).alias("avg_post_efficiency"))
+        card = (own.join(M.follower_growth(self.follower_pair_all).select("acnt_id", "follow_growth_rate"), "acnt_id")
+                .join(self.net_flow_all.select("acnt_id", "follower_retention_rate"), "acnt_id", "inner")
                 .join(self.popularity, "acnt_id", "inner"))
         card = drop_non_finite(card, REQUIRED_METRICS)
         ad = self.ad.select("acnt_id", "ad_efficiency", F.lit(True).alias("_has_ad"))

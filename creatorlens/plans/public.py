@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from creatorlens.operators.cleaning import drop_non_finite, latest_per_key
 from creatorlens.operators import metrics as M
 from creatorlens.operators.members import connected_member_ids, interest_by_handle
-from creatorlens.plans.common import (attach_categories, attach_members, eligible_and_filled, latest_profiles,
-                                      latest_series, scale_peers, with_tier)
+from creatorlens.plans.common import (attach_categories, attach_members, eligible_accounts, fill_post_rows,
+                                      latest_profiles, latest_series, post_summary, scale_peers, with_tier)
 from creatorlens.schemas import PUBLIC_FEEDS, PUBLIC_METRICS, PUBLIC_SCORE_COLUMNS
 from creatorlens.sources.snapshots import Week, choose_weeks, in_week
 from creatorlens.sources.tables import CreatorTables
@@ -81,26 +81,40 @@ class PublicRun:
         return posts.join(self.cur_counts, "media_id", "left")
 
     @cached_property
-    def prepared(self) -> DataFrame:
-        """Eligible post rows with hidden counts filled and earlier-profile followers and tier."""
-        accounts = self.cohort.select("acnt_id", "follower_cnt", "influencer_scale_type")
-        return eligible_and_filled(self.raw_post_rows, accounts, PUBLIC_FILL).select(*PREPARED_COLUMNS)
+    def eligible(self) -> DataFrame:
+        """Per-account post summary of eligible accounts with their earlier-profile attributes.
+
+        One aggregate over the post rows gives eligibility, the fill means,
+        activity and efficiency, so the scorecard reads the posts once.
+        """
+        return eligible_accounts(post_summary(self.raw_post_rows, PUBLIC_FILL), self.cohort)
 
     @cached_property
     def accounts(self) -> DataFrame:
         """Eligible accounts with their earlier-profile handle, followers, post count and tier."""
-        return self.cohort.join(self.prepared.select("acnt_id").distinct(), "acnt_id", "left_semi")
+        return self.eligible.select("acnt_id", "acnt_nm", "follower_cnt", "media_cnt", "influencer_scale_type")
+
+    @cached_property
+    def prepared(self) -> DataFrame:
+        """Eligible post rows with hidden counts filled and earlier-profile followers and tier."""
+        return fill_post_rows(self.raw_post_rows, self.eligible, PUBLIC_FILL,
+                              ("follower_cnt", "influencer_scale_type")).select(*PREPARED_COLUMNS)
 
     # -- metrics ------------------------------------------------------------
     @cached_property
-    def follower_pair(self) -> DataFrame:
+    def follower_pair_all(self) -> DataFrame:
+        """Earlier and later follower counts of every account present in both weekly series snapshots."""
         prev = latest_series(self.snapshot("profile_series", 0))
         cur = latest_series(self.snapshot("profile_series", 1))
-        return M.follower_pair(prev, cur).join(self.accounts.select("acnt_id"), "acnt_id", "left_semi")
+        return M.follower_pair(prev, cur)
+
+    @cached_property
+    def follower_pair(self) -> DataFrame:
+        return self.follower_pair_all.join(self.accounts.select("acnt_id"), "acnt_id", "left_semi")
 
     @cached_property
     def activity(self) -> DataFrame:
-        return M.posting_activity(self.prepared)
+        return M.activity_from_summary(self.eligible)
 
     @cached_property
     def growth(self) -> DataFrame:
@@ -112,17 +126,24 @@ class PublicRun:
 
     @cached_property
     def efficiency(self) -> DataFrame:
-        return M.post_efficiency(self.prepared, M.E2)
+        return M.efficiency_from_summary(self.eligible, M.E2)
 
     # -- assembly -----------------------------------------------------------
     @cached_property
     def scorecard(self) -> DataFrame:
-        """Unscaled scorecard: accounts with all four metrics defined and finite."""
-        card = (self.accounts.select("acnt_id", "acnt_nm", "influencer_scale_type")
-                .join(self.activity.select("acnt_id", "activity_score"), "acnt_id", "inner")
-                .join(self.growth.select("acnt_id", "follow_growth_rate"), "acnt_id", "inner")
-                .join(self.retention.select("acnt_id", "follower_retention_rate"), "acnt_id", "inner")
-                .join(self.efficiency, "acnt_id", "inner"))
+        """Unscaled scorecard: accounts with all four metrics defined and finite.
+
+        Activity and efficiency come straight from the account summary; growth
+        and retention from the follower pair, in one branch.
+        """
+        interval = M.upload_interval()
+        own = self.eligible.select("acnt_id", "acnt_nm", "influencer_scale_type",
+                                   (F.lit(100.0) / interval).alias("activity_score"),
+                                   M.efficiency_column(M.E2).alias("avg_post_efficiency"))
+        pair = self.follower_pair_all
+        followers = (M.follower_growth(pair).join(M.follower_retention(pair), "acnt_id")
+                     .select("acnt_id", "follow_growth_rate", "follower_retention_rate"))
+        card = own.join(followers, "acnt_id", "inner")
         return drop_non_finite(card, PUBLIC_METRICS).select(*SCORECARD_COLUMNS)
 
     @cached_property

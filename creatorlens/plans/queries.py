@@ -83,12 +83,11 @@ def activity_score_public(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activity_calendar_days(spark: SparkSession, root: str) -> DataFrame:
-    return M.activity_calendar_days(_public(spark, root).prepared)
+    return M.calendar_activity_from_summary(_public(spark, root).eligible)
 
 
 def activity_variants(spark: SparkSession, root: str) -> DataFrame:
-    run = _public(spark, root)
-    return M.activity_variants(run.prepared, run.activity)
+    return M.activity_variants_from_summary(_public(spark, root).eligible)
 
 
 def follower_growth(spark: SparkSession, root: str) -> DataFrame:

@@ -84,13 +84,10 @@ def impute_group_median(run: PublicRun) -> DataFrame:
 
 def account_totals(run: PublicRun) -> DataFrame:
     """Per account: earlier-profile constants, post rows and summed (filled) likes and comments."""
-    sums = (run.prepared.groupBy("acnt_id")
-            .agg(F.count(F.lit(1)).alias("post_rows"),
-                 F.coalesce(F.sum("like_cnt"), F.lit(0)).alias("like_sum"),
-                 F.coalesce(F.sum("cmnt_cnt"), F.lit(0)).alias("cmnt_sum")))
-    return (run.accounts.select("acnt_id", "acnt_nm", "follower_cnt", "media_cnt").join(sums, "acnt_id", "inner")
-            .select("acnt_id", "acnt_nm", "follower_cnt", "media_cnt", "post_rows",
-                    F.col("like_sum").cast("bigint"), F.col("cmnt_sum").cast("bigint")))
+    return run.eligible.select(
+        "acnt_id", "acnt_nm", "follower_cnt", "media_cnt", F.col("rows").alias("post_rows"),
+        F.coalesce(M.filled_total("like_cnt"), F.lit(0)).cast("bigint").alias("like_sum"),
+        F.coalesce(M.filled_total("cmnt_cnt"), F.lit(0)).cast("bigint").alias("cmnt_sum"))
 
 
 def tier_assignment(profiles: DataFrame) -> DataFrame:
@@ -245,11 +242,11 @@ def approx_distinct_posts(post_insights: DataFrame, rsd: float = 0.01) -> DataFr
 
 
 def public_follower_engagement(run: PublicRun) -> DataFrame:
-    return M.follower_engagement(M.engagement_totals(run.prepared, M.E2), run.accounts)
+    return M.follower_engagement(M.engagement_from_summary(run.eligible, M.E2), run.accounts)
 
 
 def connected_engagement_variants(run: ConnectedRun) -> DataFrame:
-    totals = M.engagement_totals(run.prepared, M.E4)
+    totals = M.engagement_from_summary(run.eligible, M.E4)
     profile = run.prev_series.select("acnt_id", "media_cnt", "follower_cnt")
     return M.follower_engagement_variants(totals, profile)
 

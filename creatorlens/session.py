@@ -40,7 +40,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     ``checkpoint_dir`` is applied only when the session does not name one yet.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
