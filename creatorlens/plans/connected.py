@@ -145,19 +145,24 @@ class ConnectedRun:
 
     # -- assembly -----------------------------------------------------------
     @cached_property
-    def scorecard(self) -> DataFrame:
-        """Unscaled scorecard; an account without an ad-efficiency row counts 0."""
+    def account_metrics(self) -> DataFrame:
+        """Every eligible account with its six metrics, NULL where undefined (ad efficiency before any default)."""
         interval = M.upload_interval()
         own = self.eligible.select("acnt_id", "acnt_nm", "influencer_scale_type",
                                    (F.lit(100.0) / interval).alias("activity_score"),
                                    M.efficiency_column(M.E4).alias("avg_post_efficiency"))
-        card = (own.join(M.follower_growth(self.follower_pair_all).select("acnt_id", "follow_growth_rate"), "acnt_id")
-                .join(self.net_flow_all.select("acnt_id", "follower_retention_rate"), "acnt_id", "inner")
-                .join(self.popularity, "acnt_id", "inner"))
-        card = drop_non_finite(card, REQUIRED_METRICS)
-        ad = self.ad.select("acnt_id", "ad_efficiency", F.lit(True).alias("_has_ad"))
-        return (card.join(ad, "acnt_id", "left")
-                .withColumn("ad_efficiency", F.when(F.col("_has_ad"), F.col("ad_efficiency")).otherwise(F.lit(0.0)))
+        ad = self.ad.select("acnt_id", "ad_efficiency", F.lit(True).alias("has_ad"))
+        return (own.join(M.follower_growth(self.follower_pair_all).select("acnt_id", "follow_growth_rate"), "acnt_id", "left")
+                .join(self.net_flow_all.select("acnt_id", "follower_retention_rate"), "acnt_id", "left")
+                .join(self.popularity, "acnt_id", "left")
+                .join(ad, "acnt_id", "left")
+                .select(*SCORECARD_COLUMNS, "has_ad"))
+
+    @cached_property
+    def scorecard(self) -> DataFrame:
+        """Unscaled scorecard; an account without an ad-efficiency row counts 0."""
+        card = drop_non_finite(self.account_metrics, REQUIRED_METRICS)
+        return (card.withColumn("ad_efficiency", F.when(F.col("has_ad"), F.col("ad_efficiency")).otherwise(F.lit(0.0)))
                 .select(*SCORECARD_COLUMNS))
 
     @cached_property

@@ -1,9 +1,9 @@
 """Running the two scoring jobs end to end: check inputs, report, publish.
 
-Both runners fail before any scoring work when a feed lacks a snapshot, log
-the account funnel and the metric audit, checkpoint the unscaled scorecard
-(small, account-grain) so the counts, the scaling and the write do not rerun
-the post-level plan, and publish to the score table under (as_of, job).
+Both runners fail before any scoring work when a feed lacks a snapshot,
+checkpoint the account-grain metrics (the only pass over the posts) so the
+audit, the funnel, the scaling and the write never rerun the post-level plan,
+log the funnel and the audit, and publish to the score table under (as_of, job).
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creatorlens.plans import reports as R
 from creatorlens.plans.connected import ConnectedRun
 from creatorlens.plans.public import PublicRun
-from creatorlens.schemas import CONNECTED_SCORE_COLUMNS, PUBLIC_SCORE_COLUMNS
+from creatorlens.schemas import CONNECTED_METRICS, CONNECTED_SCORE_COLUMNS, PUBLIC_METRICS, PUBLIC_SCORE_COLUMNS
 from creatorlens.session import work_dir
 from creatorlens.sinks import publish_scores, read_scores
 from creatorlens.sources.tables import CreatorTables
@@ -41,22 +42,29 @@ class JobReport:
     metric_audit: list = field(default_factory=list)
 
 
-def _audit(job: str, accounts: DataFrame, metrics: dict) -> list:
-    rows = R._metric_audit(job, accounts, metrics).collect()
-    return [r.asDict() for r in rows]
+def _checkpoint_metrics(run, job: str, metrics) -> list:
+    """Cut lineage at the account-grain metrics (one pass over the posts), then audit them in one aggregate."""
+    run.account_metrics = run.account_metrics.checkpoint(eager=True)
+    return [r.asDict() for r in R.audit_metrics(job, run.account_metrics, metrics).collect()]
+
+
+def _funnel(run) -> dict:
+    """Distinct accounts scored, kept by the member join (before labels) and kept by the label join."""
+    flags = (run.scorecard.select("acnt_id")
+             .join(run.with_interest.select("acnt_id").distinct().withColumn("_i", F.lit(1)), "acnt_id", "left")
+             .join(run.enriched.select("acnt_id").distinct().withColumn("_c", F.lit(1)), "acnt_id", "left"))
+    row = flags.agg(F.count_distinct("acnt_id").alias("scored"),
+                    F.count_distinct(F.when(F.col("_i") == 1, F.col("acnt_id"))).alias("before_labels"),
+                    F.count_distinct(F.when(F.col("_c") == 1, F.col("acnt_id"))).alias("after_labels")).first()
+    return row.asDict()
 
 
 def run_public_job(spark: SparkSession, root: str, as_of: dt.date, table_path: str | None = None,
                    weeks_back: int = 2) -> tuple[DataFrame, JobReport]:
     run = PublicRun.for_date(CreatorTables(spark, root), as_of, weeks_back)
     report = JobReport("public", as_of, {k: list(v) for k, v in run.weeks.items()})
-    report.metric_audit = _audit("public", run.prepared, {
-        "activity_score": run.activity, "follow_growth_rate": run.growth,
-        "follower_retention_rate": run.retention, "avg_post_efficiency": run.efficiency})
-    run.scorecard = run.scorecard.checkpoint(eager=True)
-    report.funnel = {"scored": run.scorecard.count(),
-                     "before_labels": run.with_interest.select("acnt_id").distinct().count(),
-                     "after_labels": run.enriched.select("acnt_id").distinct().count()}
+    report.metric_audit = _checkpoint_metrics(run, "public", PUBLIC_METRICS)
+    report.funnel = _funnel(run)
     log.info("public job %s: snapshots %s funnel %s audit %s", as_of, report.snapshots, report.funnel,
              report.metric_audit)
     path = table_path or score_table_path(spark)
@@ -68,14 +76,8 @@ def run_connected_job(spark: SparkSession, root: str, as_of: dt.date,
                       table_path: str | None = None) -> tuple[DataFrame, JobReport]:
     run = ConnectedRun.for_date(CreatorTables(spark, root), as_of)
     report = JobReport("connected", as_of, {"prev_day": run.prev_day, "cur_day": run.cur_day})
-    report.metric_audit = _audit("connected", run.prepared, {
-        "activity_score": run.activity, "follow_growth_rate": run.growth,
-        "follower_retention_rate": run.net_flow, "avg_post_efficiency": run.efficiency,
-        "avg_post_popularity": run.popularity, "ad_efficiency": run.ad})
-    run.scorecard = run.scorecard.checkpoint(eager=True)
-    report.funnel = {"scored": run.scorecard.count(),
-                     "before_labels": run.with_interest.select("acnt_id").distinct().count(),
-                     "after_labels": run.enriched.select("acnt_id").distinct().count()}
+    report.metric_audit = _checkpoint_metrics(run, "connected", CONNECTED_METRICS)
+    report.funnel = _funnel(run)
     log.info("connected job %s: snapshots %s funnel %s audit %s", as_of, report.snapshots, report.funnel,
              report.metric_audit)
     path = table_path or score_table_path(spark)

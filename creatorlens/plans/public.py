@@ -130,8 +130,8 @@ class PublicRun:
 
     # -- assembly -----------------------------------------------------------
     @cached_property
-    def scorecard(self) -> DataFrame:
-        """Unscaled scorecard: accounts with all four metrics defined and finite.
+    def account_metrics(self) -> DataFrame:
+        """Every eligible account with its four metrics, NULL where undefined (account grain).
 
         Activity and efficiency come straight from the account summary; growth
         and retention from the follower pair, in one branch.
@@ -143,8 +143,12 @@ class PublicRun:
         pair = self.follower_pair_all
         followers = (M.follower_growth(pair).join(M.follower_retention(pair), "acnt_id")
                      .select("acnt_id", "follow_growth_rate", "follower_retention_rate"))
-        card = own.join(followers, "acnt_id", "inner")
-        return drop_non_finite(card, PUBLIC_METRICS).select(*SCORECARD_COLUMNS)
+        return own.join(followers, "acnt_id", "left").select(*SCORECARD_COLUMNS)
+
+    @cached_property
+    def scorecard(self) -> DataFrame:
+        """Unscaled scorecard: accounts with all four metrics defined and finite."""
+        return drop_non_finite(self.account_metrics, PUBLIC_METRICS)
 
     @cached_property
     def with_interest(self) -> DataFrame:

@@ -13,7 +13,7 @@ from creatorlens.operators.members import member_lookup, resolve_handles
 from creatorlens.plans.common import latest_profiles, latest_series
 from creatorlens.plans.connected import ConnectedRun
 from creatorlens.plans.public import PublicRun
-from creatorlens.schemas import PUBLIC_METRICS
+from creatorlens.schemas import CONNECTED_METRICS, PUBLIC_METRICS
 from creatorlens.sources.snapshots import in_week
 
 
@@ -115,30 +115,20 @@ def tier_engagement_profile(run: ConnectedRun) -> DataFrame:
                  F.avg("views_cnt").alias("avg_views_cnt")))
 
 
-def _metric_audit(job: str, accounts: DataFrame, metrics: Mapping[str, DataFrame]) -> DataFrame:
-    acc = accounts.select("acnt_id").distinct()
-    parts = []
-    for name, df in metrics.items():
-        value = acc.join(df.select("acnt_id", F.col(name).alias("_v")), "acnt_id", "left")
-        parts.append(value.agg(F.count(F.lit(1)).alias("accounts"),
-                               F.count_if(is_finite(F.col("_v"))).alias("defined"))
-                     .select(F.lit(job).alias("job"), F.lit(name).alias("metric"), "accounts", "defined"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("undefined", F.col("accounts") - F.col("defined"))
+def audit_metrics(job: str, account_metrics: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Accounts, and accounts with each metric defined and finite, in one aggregate; one row per metric."""
+    counts = account_metrics.agg(F.count(F.lit(1)).alias("accounts"),
+                                 *[F.count_if(is_finite(F.col(m))).alias(f"d{i}") for i, m in enumerate(metrics)])
+    pairs = ", ".join(f"'{m}', d{i}" for i, m in enumerate(metrics))
+    return (counts.selectExpr("accounts", f"stack({len(metrics)}, {pairs}) as (metric, defined)")
+            .select(F.lit(job).alias("job"), "metric", "accounts", "defined",
+                    (F.col("accounts") - F.col("defined")).alias("undefined")))
 
 
 def metric_audit(public: PublicRun, connected: ConnectedRun) -> DataFrame:
     """Eligible accounts per job and metric, and how many have the metric defined and finite."""
-    pub = _metric_audit("public", public.prepared, {
-        "activity_score": public.activity, "follow_growth_rate": public.growth,
-        "follower_retention_rate": public.retention, "avg_post_efficiency": public.efficiency})
-    con = _metric_audit("connected", connected.prepared, {
-        "activity_score": connected.activity, "follow_growth_rate": connected.growth,
-        "follower_retention_rate": connected.net_flow, "avg_post_efficiency": connected.efficiency,
-        "avg_post_popularity": connected.popularity, "ad_efficiency": connected.ad})
-    return pub.unionByName(con)
+    return (audit_metrics("public", public.account_metrics, PUBLIC_METRICS)
+            .unionByName(audit_metrics("connected", connected.account_metrics, CONNECTED_METRICS)))
 
 
 def peer_group_summary(enriched: DataFrame, metrics: Sequence[str] = PUBLIC_METRICS) -> DataFrame:
