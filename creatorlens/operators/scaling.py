@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.operators.cleaning import drop_non_finite
+from creatorlens.session import cut_lineage
 
 
 def scale_within_groups(df: DataFrame, metrics: Sequence[str], by: Sequence[str], lo: float = 1.0,
@@ -58,10 +59,12 @@ def scale_over_all(df: DataFrame, metrics: Sequence[str], lo: float = 0.0, hi: f
                    constant: float | None = None, reverse: Sequence[str] = ()) -> DataFrame:
     """Min-max scale each metric over all rows; a constant column gets ``constant`` (default ``lo``).
 
-    The global bounds are one aggregate row, fetched once and inlined as
-    literals, so the rows are scaled in place without a join.
+    The rows are checkpointed first, so the bounds (one aggregate row,
+    fetched and inlined as literals) and the scaled rows read the same
+    materialised input instead of evaluating its plan twice; no join is needed.
     """
     metrics = list(metrics)
+    df = cut_lineage(df)
     const = lo if constant is None else constant
     row = df.agg(*[F.min(m).alias(f"mn_{m}") for m in metrics], *[F.max(m).alias(f"mx_{m}") for m in metrics]).first()
     out = {}

@@ -113,3 +113,32 @@ SELECT DISTINCT p.* FROM post_insights p
 JOIN (SELECT media_id, max(reg_date) AS top FROM post_insights GROUP BY media_id) t
   ON p.media_id = t.media_id AND p.reg_date = t.top""",
 }
+
+
+def _scaled_all(metric: str, name: str | None = None) -> str:
+    mn, mx = f"min({metric}) OVER ()", f"max({metric}) OVER ()"
+    return f"CASE WHEN {mx} = {mn} THEN 0.0 ELSE 5 * ({metric} - {mn}) / ({mx} - {mn}) END AS {name or metric}"
+
+
+ORACLE_SQL["scale_global"] = "WITH " + PUBLIC_BASE_CTES + """
+SELECT acnt_id, """ + ", ".join(_scaled_all(m) for m in ("activity_score", "follow_growth_rate",
+                                                          "follower_retention_rate", "avg_post_efficiency")) + """
+FROM scorecard"""
+
+ORACLE_SQL["campaign_scorecard"] = "WITH " + PUBLIC_BASE_CTES + CAMPAIGN_CTES + """,
+cal AS (
+  SELECT acnt_id, avg(CAST(reg_dt AS DATE) - CAST(prev_dt AS DATE)) AS avg_calendar_interval
+  FROM gaps WHERE prev_dt IS NOT NULL GROUP BY acnt_id),
+rows AS (
+  SELECT ce.acnt_id, ce.acnt_nm, c.avg_calendar_interval, g.follow_growth_rate, f.follower_total_engagement,
+    r.follower_retention_rate, e.avg_post_efficiency, pp.campaign_efficiency_per_post
+  FROM camp_eff ce JOIN cal c ON ce.acnt_id = c.acnt_id JOIN growth g ON ce.acnt_id = g.acnt_id
+  JOIN fte f ON ce.acnt_id = f.acnt_id JOIN retention r ON ce.acnt_id = r.acnt_id
+  JOIN efficiency e ON ce.acnt_id = e.acnt_id JOIN per_post pp ON ce.acnt_id = pp.acnt_id
+  WHERE c.avg_calendar_interval IS NOT NULL AND g.follow_growth_rate IS NOT NULL
+    AND f.follower_total_engagement IS NOT NULL AND r.follower_retention_rate IS NOT NULL
+    AND e.avg_post_efficiency IS NOT NULL AND pp.campaign_efficiency_per_post IS NOT NULL)
+SELECT acnt_id, acnt_nm, 5 - (""" + _scaled_all("avg_calendar_interval").rsplit(" AS ", 1)[0] + """) AS upload_interval_score,
+  """ + ", ".join(_scaled_all(m) for m in ("follow_growth_rate", "follower_total_engagement", "follower_retention_rate",
+                                           "avg_post_efficiency", "campaign_efficiency_per_post")) + """
+FROM rows"""

@@ -84,3 +84,9 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared working folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint a DataFrame to the shared folder (reliable across executor loss) and return it."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
