@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import importlib
+
 from creatorlens.plans import public_sql as P
 
 
@@ -29,11 +31,22 @@ def oracle_queries() -> dict[str, str]:
     }
     for module in _extra_modules():
         out.update(module.ORACLE_SQL)
+    # The CSV export holds exactly the public scores; the published table stacks both jobs' scores.
+    out["export_scores_csv"] = out["score_public"]
+    conn = importlib.import_module("creatorlens.plans.connected_sql").ORACLE_SQL["score_connected"]
+    out["publish_scores"] = (
+        "SELECT 'public' AS job, DATE '2025-01-02' AS as_of, acnt_id, acnt_nm, influencer_scale_type, "
+        "main_interest_category, main_category, top_3_category, activity_score, follow_growth_rate, "
+        "follower_retention_rate, avg_post_efficiency, CAST(NULL AS DOUBLE) AS avg_post_popularity, "
+        "CAST(NULL AS DOUBLE) AS ad_efficiency, member_uid, user_id, is_connected FROM (" + out["score_public"] + ") "
+        "UNION ALL SELECT 'connected', DATE '2025-01-08', acnt_id, acnt_nm, influencer_scale_type, "
+        "main_interest_category, main_category, top_3_category, activity_score, follow_growth_rate, "
+        "follower_retention_rate, avg_post_efficiency, avg_post_popularity, ad_efficiency, member_uid, user_id, "
+        "is_connected FROM (" + conn + ")")
     return out
 
 
 def _extra_modules():
-    import importlib
     mods = []
     for name in ("creatorlens.plans.connected_sql", "creatorlens.operators.members_sql", "creatorlens.plans.reports_sql"):
         try:

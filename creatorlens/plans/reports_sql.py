@@ -142,3 +142,103 @@ SELECT acnt_id, acnt_nm, 5 - (""" + _scaled_all("avg_calendar_interval").rsplit(
   """ + ", ".join(_scaled_all(m) for m in ("follow_growth_rate", "follower_total_engagement", "follower_retention_rate",
                                            "avg_post_efficiency", "campaign_efficiency_per_post")) + """
 FROM rows"""
+
+
+def _scaled_peer(expr: str, name: str, by: str = "main_category, influencer_scale_type", flip: bool = False) -> str:
+    mn, mx = f"min({expr}) OVER (PARTITION BY {by})", f"max({expr}) OVER (PARTITION BY {by})"
+    body = f"1 + 4 * ({expr} - {mn}) / ({mx} - {mn})"
+    if flip:
+        body = f"5 - ({body})"
+    return f"CASE WHEN {mx} = {mn} THEN 3.0 ELSE {body} END AS {name}"
+
+
+_PUBLIC_METRICS = ("activity_score", "follow_growth_rate", "follower_retention_rate", "avg_post_efficiency")
+_CONNECTED_METRICS = _PUBLIC_METRICS + ("avg_post_popularity", "ad_efficiency")
+
+ORACLE_SQL["activity_variants"] = "WITH " + PUBLIC_BASE_CTES + """
+SELECT a.acnt_id,
+  floor((epoch_us(max(p.reg_dt)) - epoch_us(min(p.reg_dt))) / 86400000000.0) / 24 AS span_activity,
+  1 / (any_value(a.avg_upload_interval) + 1) AS damped_activity, any_value(a.avg_upload_interval) / 100 AS linear_activity
+FROM activity a JOIN prepared p ON a.acnt_id = p.acnt_id WHERE p.reg_dt IS NOT NULL GROUP BY a.acnt_id"""
+
+ORACLE_SQL["scale_log"] = "WITH " + PUBLIC_BASE_CTES + "," + PUBLIC_ENRICH_CTES + """,
+logged AS (
+  SELECT acnt_id, main_category, influencer_scale_type, """ + ", ".join(f"ln(1 + {m}) AS {m}" for m in _PUBLIC_METRICS) + """
+  FROM enriched WHERE """ + " AND ".join(f"{m} > -1" for m in _PUBLIC_METRICS) + """)
+SELECT acnt_id, main_category, influencer_scale_type, """ + ", ".join(_scaled_peer(m, m) for m in _PUBLIC_METRICS) + """
+FROM logged"""
+
+ORACLE_SQL["scale_reversed"] = "WITH " + PUBLIC_BASE_CTES + "," + PUBLIC_ENRICH_CTES + """
+SELECT acnt_id, main_category, influencer_scale_type, """ + ", ".join(
+    _scaled_peer(m, m, flip=(m == "activity_score")) for m in _PUBLIC_METRICS) + """
+FROM enriched"""
+
+_PUBLIC_AD = PUBLIC_BASE_CTES + """,
+latest_stats AS (
+  SELECT s.uid AS stat_uid, s.total_order, s.match_total_price, s.storeid, s.total_visit, s.regdate, m.add1
+  FROM seller_stats s
+  JOIN (SELECT member_uid, max(regdate) AS top FROM seller_stats GROUP BY member_uid) t
+    ON s.member_uid = t.member_uid AND s.regdate = t.top
+  JOIN members m ON s.member_uid = m.uid
+  WHERE m.add1 IN (SELECT acnt_nm FROM profiles WHERE acnt_nm IS NOT NULL)),
+ad AS (
+  SELECT acnt_id, arg_max(total_order / nullif(avg_post_efficiency, 0), stat_uid) AS ad_efficiency
+  FROM (SELECT CAST(l.acnt_id AS VARCHAR) AS acnt_id, s.stat_uid, s.total_order, e.avg_post_efficiency
+        FROM latest_stats s JOIN category_labels l ON s.add1 = l.acnt_nm
+        JOIN efficiency e ON CAST(l.acnt_id AS VARCHAR) = e.acnt_id
+        WHERE s.total_order <> 0 AND s.match_total_price <> 0 AND s.storeid IS NOT NULL
+          AND s.total_visit IS NOT NULL AND s.regdate IS NOT NULL)
+  GROUP BY acnt_id)
+"""
+
+ORACLE_SQL["score_public_with_ads"] = "WITH " + _PUBLIC_AD + """
+SELECT s.*, a.ad_efficiency FROM scorecard s JOIN ad a ON s.acnt_id = a.acnt_id WHERE a.ad_efficiency IS NOT NULL"""
+
+ORACLE_SQL["metric_audit"] = ("SELECT * FROM (WITH " + PUBLIC_BASE_CTES + """,
+m AS (SELECT a.acnt_id, t.activity_score, g.follow_growth_rate, r.follower_retention_rate, e.avg_post_efficiency
+      FROM accounts a LEFT JOIN activity t ON a.acnt_id = t.acnt_id LEFT JOIN growth g ON a.acnt_id = g.acnt_id
+      LEFT JOIN retention r ON a.acnt_id = r.acnt_id LEFT JOIN efficiency e ON a.acnt_id = e.acnt_id)
+""" + " UNION ALL ".join(
+    f"SELECT 'public' AS job, '{x}' AS metric, count(*) AS accounts, count({x}) AS defined, "
+    f"count(*) - count({x}) AS undefined FROM m" for x in _PUBLIC_METRICS) + """)
+UNION ALL
+SELECT * FROM (WITH """ + CONNECTED_BASE_CTES + """,
+m AS (SELECT a.acnt_id, t.activity_score, g.follow_growth_rate, n.follower_retention_rate, e.avg_post_efficiency,
+        p.avg_post_popularity, d.ad_efficiency
+      FROM accounts a LEFT JOIN activity t ON a.acnt_id = t.acnt_id LEFT JOIN growth g ON a.acnt_id = g.acnt_id
+      LEFT JOIN net_flow n ON a.acnt_id = n.acnt_id LEFT JOIN efficiency e ON a.acnt_id = e.acnt_id
+      LEFT JOIN popularity p ON a.acnt_id = p.acnt_id LEFT JOIN ad d ON a.acnt_id = d.acnt_id)
+""" + " UNION ALL ".join(
+    f"SELECT 'connected' AS job, '{x}' AS metric, count(*) AS accounts, count({x}) AS defined, "
+    f"count(*) - count({x}) AS undefined FROM m" for x in _CONNECTED_METRICS) + ")")
+
+
+def _ingest_sql(table: str, ids: tuple, counts: tuple, part: str, part_cols: str, extra: str = "") -> str:
+    checks = []
+    for c in ids:
+        checks += [f"{c} IS NULL", f"NOT regexp_full_match(CAST({c} AS VARCHAR), '[0-9]+')"]
+    checks += [f"{c} < 0" for c in counts] + list(extra and [extra] or [])
+    bad = " OR ".join(f"coalesce({c}, false)" for c in checks)
+    return (f"SELECT '{table}' AS table_name, {part_cols}, count(*) AS rows_read, count(*) FILTER (WHERE NOT ({bad})) "
+            f"AS rows_written, count(*) FILTER (WHERE {bad}) AS rows_quarantined FROM (SELECT *, {part} FROM {table}) "
+            f"GROUP BY {part_cols}")
+
+
+ORACLE_SQL["ingest_public_snapshots"] = " UNION ALL ".join([
+    _ingest_sql("profiles", ("acnt_id",), ("follower_cnt", "follow_cnt", "media_cnt"), "1 AS _p", "year, week",
+                "year IS NULL OR week IS NULL"),
+    _ingest_sql("profile_series", ("acnt_id",), ("follower_cnt", "follow_cnt", "media_cnt"), "1 AS _p", "year, week",
+                "year IS NULL OR week IS NULL"),
+    _ingest_sql("posts", ("acnt_id", "media_id"), (), "1 AS _p", "year, week", "year IS NULL OR week IS NULL"),
+    _ingest_sql("post_counts", ("media_id",), ("like_cnt", "cmnt_cnt"), "1 AS _p", "year, week",
+                "year IS NULL OR week IS NULL")])
+
+ORACLE_SQL["ingest_connected_snapshots"] = " UNION ALL ".join([
+    _ingest_sql("profile_series", ("acnt_id",), ("follower_cnt", "follow_cnt", "media_cnt"),
+                "CAST(reg_date AS DATE) AS load_date", "load_date"),
+    _ingest_sql("profile_insights", ("acnt_id",), (), "CAST(reg_date AS DATE) AS load_date", "load_date"),
+    _ingest_sql("post_insights", ("acnt_id", "media_id"),
+                ("like_cnt", "cmnt_cnt", "share_cnt", "save_cnt", "views_cnt", "reach_cnt"),
+                "CAST(reg_date AS DATE) AS load_date", "load_date"),
+    _ingest_sql("follow_flows", ("acnt_id",), ("follow_unfollow_cnt",), "CAST(reg_date AS DATE) AS load_date",
+                "load_date")])

@@ -51,12 +51,17 @@ def read_scores(spark: SparkSession, table_path: str, runs: Sequence[tuple[dt.da
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """CSV folder with a header line, UTF-8; fields with commas, quotes or line breaks are quoted."""
+    """CSV folder with a header line, UTF-8; fields with commas, quotes or line breaks are quoted.
+
+    Surrounding white space is kept (Spark's writer trims it by default).
+    """
     (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quote", '"').option("escape", '"').option("lineSep", "\n").csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV export back with its declared schema (multi-line fields allowed)."""
     return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("quote", '"').option("escape", '"').option("multiLine", True).csv(path))

@@ -38,7 +38,7 @@ def test_scores_lie_in_range_and_are_unique(spark, scratch_dir):
 
 def test_csv_export_round_trip(spark, scratch_dir):
     # Made-up rows with a comma, a quote and a line break in text fields.
-    rows = [("1", "a,b", "mid", "뷰티", "FOOD", 'x "y"', 1.0000000000000002, 2.5, 3.0, 4.0, 7, "u\nv", "n"),
+    rows = [("1", "a,b", "mid", "  뷰티  ", "FOOD", 'x "y"', 1.0000000000000002, 2.5, 3.0, 4.0, 7, "u\nv", "n"),
             ("2", None, "nano", "패션", "PET", None, 1.0, 5.0, 3.0, 1.0, 0, "None", "n")]
     schema = ("acnt_id string, acnt_nm string, influencer_scale_type string, main_interest_category string, "
               "main_category string, top_3_category string, activity_score double, follow_growth_rate double, "
