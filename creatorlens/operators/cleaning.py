@@ -52,7 +52,3 @@ def drop_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         cond = cond & is_finite(F.col(c))
     return df.filter(cond)
 
-
-def null_safe_key(*cols: str) -> Column:
-    """A struct of the columns, usable as one grouping key where NULL equals NULL."""
-    return F.struct(*cols)

@@ -22,7 +22,7 @@ from creatorlens.plans import reports as R
 from creatorlens.plans.campaign import CampaignReport
 from creatorlens.plans.connected import ConnectedRun
 from creatorlens.plans.public import PublicRun
-from creatorlens.schemas import CONNECTED_FEEDS, PUBLIC_FEEDS, PUBLIC_METRICS
+from creatorlens.schemas import PUBLIC_FEEDS, PUBLIC_METRICS
 from creatorlens.sources import snapshots as SN
 from creatorlens.sources.tables import CreatorTables
 from creatorlens.operators.category_model import predict_main_category as _predict_category

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from creatorlens.functions.columns import is_finite, size_tier
 from creatorlens.operators import metrics as M
 from creatorlens.operators.members import member_lookup, resolve_handles
-from creatorlens.plans.common import latest_profiles, latest_series
+from creatorlens.plans.common import latest_profiles
 from creatorlens.plans.connected import ConnectedRun
 from creatorlens.plans.public import PublicRun
 from creatorlens.schemas import CONNECTED_METRICS, PUBLIC_METRICS
-from creatorlens.sources.snapshots import in_week
+from creatorlens.sources.snapshots import in_week, loaded_on
 
 
 def _stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
@@ -39,7 +39,6 @@ def account_funnel(run: PublicRun) -> DataFrame:
 
 def connected_account_funnel(run: ConnectedRun) -> DataFrame:
     """Distinct accounts left after each stage of the connected job."""
-    from creatorlens.sources.snapshots import loaded_on
     cohort = loaded_on(run.tables.post_insights, run.cur_day)
     return _stage_counts([("cohort", cohort), ("eligible", run.prepared), ("scored", run.scorecard),
                           ("with_interest", run.with_interest), ("with_category", run.scores)])
@@ -240,6 +239,3 @@ def connected_engagement_variants(run: ConnectedRun) -> DataFrame:
     profile = run.prev_series.select("acnt_id", "media_cnt", "follower_cnt")
     return M.follower_engagement_variants(totals, profile)
 
-
-def latest_week_series(run: PublicRun, which: int) -> DataFrame:
-    return latest_series(run.snapshot("profile_series", which))
