@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.plans import reports as R
@@ -48,15 +48,21 @@ def _checkpoint_metrics(run, job: str, metrics) -> list:
     return [r.asDict() for r in R.audit_metrics(job, run.account_metrics, metrics).collect()]
 
 
-def _funnel(run) -> dict:
-    """Distinct accounts scored, kept by the member join (before labels) and kept by the label join."""
-    flags = (run.scorecard.select("acnt_id")
-             .join(run.with_interest.select("acnt_id").distinct().withColumn("_i", F.lit(1)), "acnt_id", "left")
-             .join(run.enriched.select("acnt_id").distinct().withColumn("_c", F.lit(1)), "acnt_id", "left"))
-    row = flags.agg(F.count_distinct("acnt_id").alias("scored"),
-                    F.count_distinct(F.when(F.col("_i") == 1, F.col("acnt_id"))).alias("before_labels"),
-                    F.count_distinct(F.when(F.col("_c") == 1, F.col("acnt_id"))).alias("after_labels")).first()
-    return row.asDict()
+def _observe_funnel(run) -> dict[str, Observation]:
+    """Attach row counters to the scorecard, the member join and the label join.
+
+    The counters are filled while the publishing write runs, so the funnel
+    costs no extra pass. Each of these frames holds one row per account.
+    """
+    obs = {k: Observation(k) for k in ("scored", "before_labels", "after_labels")}
+    run.scorecard = run.scorecard.observe(obs["scored"], F.count(F.lit(1)).alias("rows"))
+    run.with_interest = run.with_interest.observe(obs["before_labels"], F.count(F.lit(1)).alias("rows"))
+    run.enriched = run.enriched.observe(obs["after_labels"], F.count(F.lit(1)).alias("rows"))
+    return obs
+
+
+def _funnel(obs: dict[str, Observation]) -> dict:
+    return {k: o.get.get("rows", 0) for k, o in obs.items()}
 
 
 def run_public_job(spark: SparkSession, root: str, as_of: dt.date, table_path: str | None = None,
@@ -64,11 +70,12 @@ def run_public_job(spark: SparkSession, root: str, as_of: dt.date, table_path: s
     run = PublicRun.for_date(CreatorTables(spark, root), as_of, weeks_back)
     report = JobReport("public", as_of, {k: list(v) for k, v in run.weeks.items()})
     report.metric_audit = _checkpoint_metrics(run, "public", PUBLIC_METRICS)
-    report.funnel = _funnel(run)
-    log.info("public job %s: snapshots %s funnel %s audit %s", as_of, report.snapshots, report.funnel,
-             report.metric_audit)
+    obs = _observe_funnel(run)
     path = table_path or score_table_path(spark)
     publish_scores(run.scores, path, as_of, "public")
+    report.funnel = _funnel(obs)
+    log.info("public job %s: snapshots %s funnel %s audit %s", as_of, report.snapshots, report.funnel,
+             report.metric_audit)
     return read_scores(spark, path, [(as_of, "public")]).select(*PUBLIC_SCORE_COLUMNS), report
 
 
@@ -77,9 +84,10 @@ def run_connected_job(spark: SparkSession, root: str, as_of: dt.date,
     run = ConnectedRun.for_date(CreatorTables(spark, root), as_of)
     report = JobReport("connected", as_of, {"prev_day": run.prev_day, "cur_day": run.cur_day})
     report.metric_audit = _checkpoint_metrics(run, "connected", CONNECTED_METRICS)
-    report.funnel = _funnel(run)
-    log.info("connected job %s: snapshots %s funnel %s audit %s", as_of, report.snapshots, report.funnel,
-             report.metric_audit)
+    obs = _observe_funnel(run)
     path = table_path or score_table_path(spark)
     publish_scores(run.scores, path, as_of, "connected")
+    report.funnel = _funnel(obs)
+    log.info("connected job %s: snapshots %s funnel %s audit %s", as_of, report.snapshots, report.funnel,
+             report.metric_audit)
     return read_scores(spark, path, [(as_of, "connected")]).select(*CONNECTED_SCORE_COLUMNS), report
