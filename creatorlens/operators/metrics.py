@@ -193,6 +193,16 @@ def follower_growth_log(pair: DataFrame) -> DataFrame:
     return pair.select("acnt_id", rate.alias("log_growth_rate"))
 
 
+def follower_change_metrics(pair: DataFrame) -> DataFrame:
+    """Growth and retention rates of each account of a follower pair, in one projection."""
+    growth = safe_div(F.col("fol_cur") - F.col("fol_prev"), F.col("fol_prev")) * F.lit(100.0)
+    lost = F.when(F.col("fol_cur") < F.col("fol_prev"), F.col("fol_prev") - F.col("fol_cur")).when(
+        F.col("fol_cur").isNotNull() & F.col("fol_prev").isNotNull(), F.lit(0))
+    kept = safe_div(F.col("fol_prev") - lost, F.col("fol_prev")) * F.lit(100.0)
+    return pair.select("acnt_id", growth.alias("follow_growth_rate"),
+                       round_half_even(kept, 2).alias("follower_retention_rate"))
+
+
 def follower_retention(pair: DataFrame) -> DataFrame:
     """Share of earlier followers estimated to remain, from the net change, rounded half-even to 2 places."""
     change = F.col("fol_cur") - F.col("fol_prev")

@@ -140,9 +140,7 @@ class PublicRun:
         own = self.eligible.select("acnt_id", "acnt_nm", "influencer_scale_type",
                                    (F.lit(100.0) / interval).alias("activity_score"),
                                    M.efficiency_column(M.E2).alias("avg_post_efficiency"))
-        pair = self.follower_pair_all
-        followers = (M.follower_growth(pair).join(M.follower_retention(pair), "acnt_id")
-                     .select("acnt_id", "follow_growth_rate", "follower_retention_rate"))
+        followers = M.follower_change_metrics(self.follower_pair_all)
         return own.join(followers, "acnt_id", "left").select(*SCORECARD_COLUMNS)
 
     @cached_property
