@@ -28,6 +28,7 @@ def oracle_queries() -> dict[str, str]:
         "peer_group_summary": P.PEER_GROUP_SUMMARY_SQL,
         "scale_by_tier": P.SCALE_BY_TIER_SQL,
         "scale_by_interest": P.SCALE_BY_INTEREST_SQL,
+        "post_fact_table": P.POST_FACT_TABLE_SQL,
     }
     for module in _extra_modules():
         out.update(module.ORACLE_SQL)

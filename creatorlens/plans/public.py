@@ -148,6 +148,23 @@ class PublicRun:
         """Unscaled scorecard: accounts with all four metrics defined and finite."""
         return drop_non_finite(self.account_metrics, PUBLIC_METRICS)
 
+    @cached_property
+    def post_facts(self) -> DataFrame:
+        """Denormalised later-week post rows of the cohort: counts, earlier profile and earlier series values.
+
+        Posts without counts, and accounts without an earlier series row, drop out (inner joins).
+        """
+        series = latest_series(self.snapshot("profile_series", 0)).select(
+            "acnt_id", F.col("base_ymd").alias("series_base_ymd"), F.col("follower_cnt").alias("series_follower_cnt"),
+            F.col("media_cnt").alias("series_media_cnt"))
+        posts = (self.snapshot("posts", 1).join(self.cohort.select("acnt_id"), "acnt_id", "left_semi")
+                 .groupBy("acnt_id", "media_id", "media_cn").agg(F.max("reg_dt").alias("reg_dt")))
+        return (posts.join(self.cur_counts, "media_id", "inner")
+                .join(self.cohort, "acnt_id", "inner").join(series, "acnt_id", "inner")
+                .select("acnt_id", "media_id", "media_cn", "reg_dt", "like_cnt", "cmnt_cnt", "acnt_nm", "follower_cnt",
+                        "media_cnt", "influencer_scale_type", "series_base_ymd", "series_follower_cnt",
+                        "series_media_cnt"))
+
     @cached_property
     def with_interest(self) -> DataFrame:
         """Scorecard rows of creators with a public shop member (matched on the cleaned handle)."""

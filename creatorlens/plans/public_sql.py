@@ -234,3 +234,12 @@ SCALE_BY_INTEREST_SQL = "WITH " + PUBLIC_BASE_CTES + "," + PUBLIC_ENRICH_CTES +
 SELECT acnt_id, main_interest_category, influencer_scale_type, """ + ",\n  ".join(
     scaled(m, "main_interest_category, influencer_scale_type") for m in PUBLIC_METRICS_SQL) + """
 FROM enriched"""
+
+POST_FACT_TABLE_SQL = "WITH " + PUBLIC_BASE_CTES + """
+SELECT p.acnt_id, p.media_id, p.media_cn, p.reg_dt, k.like_cnt, k.cmnt_cnt, c.acnt_nm, c.follower_cnt, c.media_cnt,
+  c.influencer_scale_type, s.base_ymd AS series_base_ymd, s.follower_cnt AS series_follower_cnt,
+  s.media_cnt AS series_media_cnt
+FROM cur_posts p JOIN cur_counts k ON p.media_id = k.media_id JOIN cohort c ON p.acnt_id = c.acnt_id
+JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY acnt_id ORDER BY base_ymd DESC, reg_date DESC,
+        follower_cnt DESC NULLS LAST) AS rn FROM profile_series WHERE year = 2024 AND week = 52) WHERE rn = 1) s
+  ON p.acnt_id = s.acnt_id"""

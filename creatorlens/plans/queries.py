@@ -57,6 +57,10 @@ def prepare_connected(spark: SparkSession, root: str) -> DataFrame:
     return _connected(spark, root).prepared
 
 
+def post_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    return _public(spark, root).post_facts
+
+
 def weekly_snapshot_pair(spark: SparkSession, root: str) -> DataFrame:
     t = CreatorTables(spark, root)
     feeds = {name: t.table(name) for name in PUBLIC_FEEDS}

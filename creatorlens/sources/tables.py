@@ -36,6 +36,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(read_raw(spark, root, name), name)
 
 
+def read_daily_folders(spark: SparkSession, root: str, name: str, days, column: str = "load_date") -> DataFrame:
+    """A daily feed stored as one folder per day, ``<root>/<name>/YYYY-MM-DD/``, for the given days.
+
+    The folder names are not ``key=value`` partitions, so each day is read by
+    its path and tagged with its date.
+    """
+    parts = [read_table_at(spark, f"{root.rstrip('/')}/{name}/{d.isoformat()}", name)
+             .withColumn(column, F.lit(d)) for d in days]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A feed stored at an explicit path, under its declared schema, ids as text."""
+    return conform(spark.read.schema(RAW_SCHEMAS[name]).parquet(path), name)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+              partition_column: str | None = None, lower_bound: int | None = None, upper_bound: int | None = None,
+              num_partitions: int | None = None, fetch_size: int = 10000) -> DataFrame:
+    """A relational table read in parallel ranges of a numeric column (or in one task without one)."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("fetchsize", fetch_size)
+    for k, v in properties.items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    return reader.load()
+
+
 class CreatorTables:
     """Lazily read, conformed feeds below one root folder."""
 
