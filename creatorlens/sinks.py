@@ -50,12 +50,12 @@ def read_scores(spark: SparkSession, table_path: str, runs: Sequence[tuple[dt.da
     return df.select(*[f.name for f in SCORE_TABLE_SCHEMA.fields])
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV folder with a header line, UTF-8; fields with commas, quotes or line breaks are quoted.
 
     Surrounding white space is kept (Spark's writer trims it by default).
     """
-    (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    (df.write.mode(mode).option("header", True).option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quote", '"').option("escape", '"').option("lineSep", "\n").csv(path))
 

@@ -136,6 +136,7 @@ def test_ad_efficiency_needs_orders_and_sales(spark):
 
 
 def test_latest_seller_stats_keeps_ties(spark):
+    # Made-up shop statistics: two rows tie on the latest date, one has no date, one belongs to no member.
     stats = spark.createDataFrame([
         (1, 7, "u", ts("2024-01-02 00:00"), "s", 1, 1, 1.0), (2, 7, "u", ts("2024-01-02 00:00"), "s", 1, 2, 1.0),
         (3, 7, "u", ts("2024-01-01 00:00"), "s", 1, 3, 1.0), (4, 7, "u", None, "s", 1, 4, 1.0),
@@ -174,6 +175,7 @@ def test_handles_and_interests(spark):
 
 
 def test_member_lookup_defaults(spark):
+    # Made-up members: two share a handle, one has a padded handle.
     members = spark.createDataFrame([(5, "u5", None, "h", "y"), (3, "u3", None, "h", None), (9, "u9", None, " g", "n")],
                                     "uid long, user_id string, ig_user_id string, add1 string, add1_connected string")
     handles = spark.createDataFrame([("h",), ("g",), ("h",)], "acnt_nm string")

@@ -54,3 +54,6 @@ def test_category_predictions_cover_unlabelled_accounts(spark):
     rows = pred.collect()
     assert rows and all(r.predicted_category in known for r in rows)
     assert len({r.acnt_id for r in rows}) == len(rows)
+    named = {r.acnt_id for r in t.category_labels.filter(F.col("main_category").isNotNull()).select("acnt_id").collect()}
+    posting = {r.acnt_id for r in t.posts.select("acnt_id").union(t.post_insights.select("acnt_id")).distinct().collect()}
+    assert {r.acnt_id for r in rows} == posting - named
