@@ -19,7 +19,7 @@ from creatorlens.plans import reports as R
 from creatorlens.plans.connected import ConnectedRun
 from creatorlens.plans.public import PublicRun
 from creatorlens.schemas import CONNECTED_METRICS, CONNECTED_SCORE_COLUMNS, PUBLIC_METRICS, PUBLIC_SCORE_COLUMNS
-from creatorlens.session import work_dir
+from creatorlens.session import cut_lineage, work_dir
 from creatorlens.sinks import publish_scores, read_scores
 from creatorlens.sources.tables import CreatorTables
 
@@ -44,7 +44,7 @@ class JobReport:
 
 def _checkpoint_metrics(run, job: str, metrics) -> list:
     """Cut lineage at the account-grain metrics (one pass over the posts), then audit them in one aggregate."""
-    run.account_metrics = run.account_metrics.checkpoint(eager=True)
+    run.account_metrics = cut_lineage(run.account_metrics, f"{job}_account_metrics")
     return [r.asDict() for r in R.audit_metrics(job, run.account_metrics, metrics).collect()]
 
 

@@ -86,7 +86,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Checkpoint a DataFrame to the shared folder (reliable across executor loss) and return it."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, name: str = "stage"):
+    """Materialise a DataFrame as a Parquet table in the shared folder and read it back.
+
+    One job writes it (a reliable RDD checkpoint would compute the plan twice
+    unless cached), and the files survive the loss of any executor.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
