@@ -59,7 +59,7 @@ def scale_over_all(df: DataFrame, metrics: Sequence[str], lo: float = 0.0, hi: f
                    constant: float | None = None, reverse: Sequence[str] = ()) -> DataFrame:
     """Min-max scale each metric over all rows; a constant column gets ``constant`` (default ``lo``).
 
-    The rows are checkpointed first, so the bounds (one aggregate row,
+    The rows are materialised first, so the bounds (one aggregate row,
     fetched and inlined as literals) and the scaled rows read the same
     materialised input instead of evaluating its plan twice; no join is needed.
     """
