@@ -56,10 +56,6 @@ class PublicRun:
         """Earlier-week profile per account (latest collection day in the week)."""
         return latest_profiles(self.snapshot("profiles", 0))
 
-    @cached_property
-    def cur_profiles(self) -> DataFrame:
-        return latest_profiles(self.snapshot("profiles", 1))
-
     @cached_property
     def cohort(self) -> DataFrame:
         """Not-connected accounts with a non-zero lifetime post count, with earlier-profile attributes."""
