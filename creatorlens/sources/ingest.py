@@ -52,18 +52,16 @@ def land(spark: SparkSession, raw: DataFrame, name: str, out_root: str, partitio
         rows = rows.withColumns(derive)
     rows = rows.withColumn("_reason", invalid_reason(rows, name, partition_cols))
     store, quarantine = f"{out_root}/store/{name}", f"{out_root}/quarantine/{name}"
-    _write(rows.filter(F.col("_reason").isNull()).drop("_reason"), store, partition_cols)
-    _write(rows.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"), quarantine,
-           partition_cols)
+    good = rows.filter(F.col("_reason").isNull()).drop("_reason")
+    bad_rows = rows.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    _write(good, store, partition_cols)
+    _write(bad_rows, quarantine, partition_cols)
     read = rows.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows_read"))
     keys = read.select(*partition_cols)
-    written = (spark.read.parquet(store).join(keys, list(partition_cols), "left_semi")
+    written = (spark.read.schema(good.schema).parquet(store).join(keys, list(partition_cols), "left_semi")
                .groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows_written")))
-    try:
-        bad = (spark.read.parquet(quarantine).join(keys, list(partition_cols), "left_semi")
-               .groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows_quarantined")))
-    except Exception:  # no invalid row has ever been landed, so the quarantine holds no files
-        bad = keys.withColumn("rows_quarantined", F.lit(0).cast("bigint")).limit(0)
+    bad = (spark.read.schema(bad_rows.schema).parquet(quarantine).join(keys, list(partition_cols), "left_semi")
+           .groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows_quarantined")))
     return (read.join(written, list(partition_cols), "left").join(bad, list(partition_cols), "left")
             .select(F.lit(name).alias("table_name"), *partition_cols, "rows_read",
                     F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
