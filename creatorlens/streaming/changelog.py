@@ -1,28 +1,67 @@
-"""A change log of micro-batch results with merge-on-read.
+"""A change log of micro-batch results with merge-on-read and compaction.
 
 Each micro-batch writes its partial result to its own folder
 ``<path>/batch_id=<n>`` with overwrite, so a batch replayed after a restart
 replaces its own earlier attempt instead of adding rows; Structured Streaming's
 checkpoint decides which batches exist. Readers merge the partials (every
-merge here is associative and idempotent: a maximum, a sum of per-batch
-state, or "the latest batch wins"), so the current table never depends on
-arrival order or batch sizes.
+merge here is associative and idempotent: a maximum, "the latest batch wins",
+or the rows at a maximum), so the current table never depends on arrival
+order or batch sizes.
+
+Compaction folds everything logged so far into a base snapshot
+``<path>_base/upto=<n>``; readers then take the newest base and only the
+batches logged after it. Nothing is deleted: older bases and batch folders
+stay until an operator removes them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All batch partials, with their ``batch_id``; empty when no batch has been written."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
-        return spark.read.schema(full).parquet(path)
-    except Exception:  # the folder does not exist before the first batch
-        return spark.createDataFrame([], full)
+        return spark.read.schema(schema).parquet(path)
+    except Exception:  # the folder does not exist before the first write
+        return spark.createDataFrame([], schema)
+
+
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Logged partials not yet folded into a base, plus the newest base; all with ``batch_id``."""
+    full = _with_batch(schema)
+    bases = _read_or_empty(spark, f"{path}_base", StructType(list(full.fields) + [StructField("upto", LongType())]))
+    upto = bases.agg(F.max("upto")).first()[0]
+    log = _read_or_empty(spark, path, full)
+    if upto is None:
+        return log
+    return (bases.filter(F.col("upto") == upto).drop("upto")
+            .unionByName(log.filter(F.col("batch_id") > upto)))
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, fold: Fold) -> int | None:
+    """Fold the log into a new base snapshot; returns the last batch it covers (None when empty).
+
+    ``fold`` maps log rows (with ``batch_id``) to the merged rows in the same
+    layout, so later partials merge with the base exactly as with each other.
+    """
+    rows = read_log(spark, path, schema)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    fold(rows).select(*_with_batch(schema).fieldNames()).write.mode("errorifexists").parquet(
+        f"{path}_base/upto={upto}")
+    return upto

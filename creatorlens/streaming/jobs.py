@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from creatorlens.operators.cleaning import latest_per_key, rows_at_max
 from creatorlens.operators.metrics import FOLLOW_IN, FOLLOW_OUT
 from creatorlens.schemas import RAW_SCHEMAS
-from creatorlens.streaming.changelog import read_log, write_batch
+from creatorlens.streaming.changelog import compact, read_log, write_batch
 
 POST_KEY = ["media_id"]
 SERIES_KEY = ["acnt_id", "base_ymd"]
@@ -66,6 +66,17 @@ def current_post_insights(spark: SparkSession, log_path: str) -> DataFrame:
     return _top_rows(read_log(spark, log_path, RAW_SCHEMAS["post_insights"]).drop("batch_id"))
 
 
+def _keep_batch(merge):
+    def fold(rows: DataFrame) -> DataFrame:
+        return merge(rows.drop("batch_id")).withColumn("batch_id", F.lit(None).cast("bigint"))
+    return fold
+
+
+def compact_post_insights(spark: SparkSession, log_path: str):
+    """Fold the post-insight log into a base table of the current rows."""
+    return compact(spark, log_path, RAW_SCHEMAS["post_insights"], _keep_batch(_top_rows))
+
+
 # -- follower series upsert -------------------------------------------------------------
 def _series_rows(df: DataFrame) -> DataFrame:
     return latest_per_key(df.select(*SERIES_KEY, *SERIES_ORDER), SERIES_KEY, SERIES_ORDER)
@@ -79,12 +90,19 @@ def start_profile_series_upsert(spark: SparkSession, source: str, log_path: str,
                   available_now)
 
 
+SERIES_LOG_SCHEMA = StructType([f for f in RAW_SCHEMAS["profile_series"].fields if f.name in SERIES_KEY + SERIES_ORDER])
+
+
 def current_profile_series(spark: SparkSession, log_path: str) -> DataFrame:
-    schema = RAW_SCHEMAS["profile_series"]
-    merged = _series_rows(read_log(spark, log_path, schema).drop("batch_id"))
+    merged = _series_rows(read_log(spark, log_path, SERIES_LOG_SCHEMA).drop("batch_id"))
     return merged.select("acnt_id", "base_ymd", "follower_cnt", "follow_cnt", "media_cnt", "reg_date")
 
 
+def compact_profile_series(spark: SparkSession, log_path: str):
+    """Fold the follower-series log into a base table of one row per (account, day)."""
+    return compact(spark, log_path, SERIES_LOG_SCHEMA, _keep_batch(_series_rows))
+
+
 # -- daily follow flows --------------------------------------------------------------
 def flow_state(stream: DataFrame) -> DataFrame:
     """Running sums and counts of follows and unfollows per (account, day, handle) in the state store."""
@@ -104,11 +122,21 @@ def start_follow_flows_daily(spark: SparkSession, source: str, log_path: str, ch
                   output_mode="update")
 
 
+FLOW_LOG_SCHEMA = StructType([f for f in RAW_SCHEMAS["follow_flows"].fields if f.name in FLOW_KEY]
+                             + [StructField(c, LongType(), True) for c in ("in_sum", "in_n", "out_sum", "out_n")])
+
+
+def _latest_state(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, FLOW_KEY, ["batch_id"])
+
+
+def compact_follow_flows(spark: SparkSession, log_path: str):
+    """Fold the follow-flow log into a base table of the latest state per (account, day, handle)."""
+    return compact(spark, log_path, FLOW_LOG_SCHEMA, _latest_state)
+
+
 def current_follow_flows(spark: SparkSession, log_path: str) -> DataFrame:
-    schema = StructType([f for f in RAW_SCHEMAS["follow_flows"].fields if f.name in FLOW_KEY]
-                        + [StructField(c, LongType(), True) for c in ("in_sum", "in_n", "out_sum", "out_n")])
-    log = read_log(spark, log_path, schema)
-    latest = latest_per_key(log, FLOW_KEY, ["batch_id"])
+    latest = _latest_state(read_log(spark, log_path, FLOW_LOG_SCHEMA))
     return (latest.filter((F.col("in_n") + F.col("out_n")) > 0)
             .select(*FLOW_KEY,
                     F.coalesce(F.try_divide(F.col("in_sum").cast("double"), F.col("in_n")), F.lit(0.0)).alias("new_follower"),

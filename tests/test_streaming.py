@@ -26,7 +26,7 @@ def _split_by_day(table: str, src_root: str, dest: str, column: str = "reg_date"
     return files
 
 
-def _run_in_two_goes(spark, scratch_dir, table, start, current):
+def _run_in_two_goes(spark, scratch_dir, table, start, current, compact=None):
     staged = os.path.join(scratch_dir, "all")
     files = _split_by_day(table, data_dir("sf0.01"), staged)
     incoming = os.path.join(scratch_dir, "incoming")
@@ -36,6 +36,8 @@ def _run_in_two_goes(spark, scratch_dir, table, start, current):
         os.link(f, os.path.join(incoming, os.path.basename(f)))
     log, ckpt = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ckpt")
     ST.run_to_end(start(spark, incoming, log, ckpt, max_files_per_trigger=2))
+    if compact is not None:
+        assert compact(spark, log) is not None
     for f in files[half:]:
         os.link(f, os.path.join(incoming, os.path.basename(f)))
     ST.run_to_end(start(spark, incoming, log, ckpt, max_files_per_trigger=2))
@@ -43,22 +45,33 @@ def _run_in_two_goes(spark, scratch_dir, table, start, current):
 
 
 def test_follow_flows_stream_equals_batch_pivot(spark, scratch_dir):
-    got = _run_in_two_goes(spark, scratch_dir, "follow_flows", ST.start_follow_flows_daily, ST.current_follow_flows)
+    got = _run_in_two_goes(spark, scratch_dir, "follow_flows", ST.start_follow_flows_daily, ST.current_follow_flows,
+                           ST.compact_follow_flows)
     want = pivot_follow_flows(read_table(spark, data_dir("sf0.01"), "follow_flows"))
     assert normalized(spark_rows(got)) == normalized(spark_rows(want.select(*got.columns)))
 
 
 def test_profile_series_upsert_one_row_per_day(spark, scratch_dir):
     got = _run_in_two_goes(spark, scratch_dir, "profile_series", ST.start_profile_series_upsert,
-                           ST.current_profile_series)
+                           ST.current_profile_series, ST.compact_profile_series)
     src = read_table(spark, data_dir("sf0.01"), "profile_series")
     assert got.count() == src.select("acnt_id", "base_ymd").distinct().count()
     assert got.groupBy("acnt_id", "base_ymd").count().filter("count > 1").count() == 0
 
 
 def test_post_insights_latest_restart(spark, scratch_dir):
-    got = _run_in_two_goes(spark, scratch_dir, "post_insights", ST.start_post_insights_latest, ST.current_post_insights)
+    got = _run_in_two_goes(spark, scratch_dir, "post_insights", ST.start_post_insights_latest, ST.current_post_insights,
+                           ST.compact_post_insights)
     src = read_table(spark, data_dir("sf0.01"), "post_insights")
     assert got.select("media_id").distinct().count() == src.select("media_id").distinct().count()
     top = src.groupBy("media_id").agg({"reg_date": "max"}).withColumnRenamed("max(reg_date)", "top")
     assert got.join(top, "media_id").filter("reg_date <> top").count() == 0
+
+
+def test_series_upsert_equals_batch_answer_without_compaction(spark, scratch_dir):
+    from frames import duck
+    from creatorlens.plans.oracle import oracle_queries
+    got = _run_in_two_goes(spark, scratch_dir, "profile_series", ST.start_profile_series_upsert,
+                           ST.current_profile_series)
+    want = duck(data_dir("sf0.01")).sql(oracle_queries()["stream_profile_series_upsert"]).fetchall()
+    assert normalized(spark_rows(got)) == normalized([tuple(r) for r in want])
