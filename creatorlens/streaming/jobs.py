@@ -104,20 +104,33 @@ def compact_profile_series(spark: SparkSession, log_path: str):
 
 
 # -- daily follow flows --------------------------------------------------------------
-def flow_state(stream: DataFrame) -> DataFrame:
-    """Running sums and counts of follows and unfollows per (account, day, handle) in the state store."""
+def flow_state(stream: DataFrame, late_days: int | None = None) -> DataFrame:
+    """Running sums and counts of follows and unfollows per (account, day, handle) in the state store.
+
+    With ``late_days`` the day becomes the event time of a watermark: state of
+    days more than ``late_days`` behind the newest day seen is evicted, and
+    rows arriving after that are dropped. Without it every day stays open, so
+    any late row still updates its day (exact, but state grows with days).
+    """
     t, cnt = F.col("follow_type_nm"), F.col("follow_unfollow_cnt")
-    return (stream.filter(t.isNotNull()).groupBy(*FLOW_KEY)
-            .agg(F.sum(F.when(t == FOLLOW_IN, cnt)).alias("in_sum"), F.count(F.when(t == FOLLOW_IN, cnt)).alias("in_n"),
-                 F.sum(F.when(t == FOLLOW_OUT, cnt)).alias("out_sum"),
-                 F.count(F.when(t == FOLLOW_OUT, cnt)).alias("out_n")))
+    rows = stream.filter(t.isNotNull())
+    keys = list(FLOW_KEY)
+    if late_days is not None:
+        rows = (rows.withColumn("_day_ts", F.col("base_ymd").cast("timestamp"))
+                .withWatermark("_day_ts", f"{int(late_days)} days"))
+        keys = keys + ["_day_ts"]
+    state = (rows.groupBy(*keys)
+             .agg(F.sum(F.when(t == FOLLOW_IN, cnt)).alias("in_sum"), F.count(F.when(t == FOLLOW_IN, cnt)).alias("in_n"),
+                  F.sum(F.when(t == FOLLOW_OUT, cnt)).alias("out_sum"),
+                  F.count(F.when(t == FOLLOW_OUT, cnt)).alias("out_n")))
+    return state.drop("_day_ts")
 
 
 def start_follow_flows_daily(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                              available_now: bool = True, max_files_per_trigger: int | None = None,
-                               file_glob: str | None = None) -> StreamingQuery:
+                             file_glob: str | None = None, late_days: int | None = None) -> StreamingQuery:
     """Stateful aggregation in update mode: each batch logs the new state of the groups it changed."""
-    state = flow_state(read_feed_stream(spark, source, "follow_flows", max_files_per_trigger, file_glob))
+    state = flow_state(read_feed_stream(spark, source, "follow_flows", max_files_per_trigger, file_glob), late_days)
     return _start(state, lambda df, batch_id: write_batch(df, log_path, batch_id), checkpoint, available_now,
                   output_mode="update")
 

@@ -75,3 +75,12 @@ def test_series_upsert_equals_batch_answer_without_compaction(spark, scratch_dir
                            ST.current_profile_series)
     want = duck(data_dir("sf0.01")).sql(oracle_queries()["stream_profile_series_upsert"]).fetchall()
     assert normalized(spark_rows(got)) == normalized([tuple(r) for r in want])
+
+
+def test_follow_flows_with_a_lateness_bound(spark, scratch_dir):
+    """With a generous bound nothing in the feed is late, so the result stays exact."""
+    import functools
+    start = functools.partial(ST.start_follow_flows_daily, late_days=400)
+    got = _run_in_two_goes(spark, scratch_dir, "follow_flows", start, ST.current_follow_flows)
+    want = pivot_follow_flows(read_table(spark, data_dir("sf0.01"), "follow_flows"))
+    assert normalized(spark_rows(got)) == normalized(spark_rows(want.select(*got.columns)))
