@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from creatorlens.operators import members as MB
 from creatorlens.operators import metrics as M
+from creatorlens.operators.ranking import group_percent_rank
 from creatorlens.operators.scaling import scale_over_all, scale_within_groups
 from creatorlens.plans import reports as R
 from creatorlens.plans.campaign import CampaignReport
@@ -251,6 +252,16 @@ def peer_group_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.peer_group_summary(_public(spark, root).enriched)
 
 
+def peer_percentile(spark: SparkSession, root: str) -> DataFrame:
+    """Exact percentile rank of each raw public metric inside its (category, tier) peer group."""
+    rows = _public(spark, root).enriched
+    pairs = ", ".join(f"'{m}', {m}" for m in PUBLIC_METRICS)
+    long = rows.selectExpr("acnt_id", "main_category", "influencer_scale_type",
+                           f"stack({len(PUBLIC_METRICS)}, {pairs}) as (metric, value)")
+    return group_percent_rank(long, ("main_category", "influencer_scale_type", "metric"), "value").select(
+        "acnt_id", "main_category", "influencer_scale_type", "metric", "value", "percent_rank")
+
+
 def approx_metric_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_metric_quantiles(_public(spark, root).enriched)
 

@@ -242,3 +242,14 @@ ORACLE_SQL["ingest_connected_snapshots"] = " UNION ALL ".join([
                 "CAST(reg_date AS DATE) AS load_date", "load_date"),
     _ingest_sql("follow_flows", ("acnt_id",), ("follow_unfollow_cnt",), "CAST(reg_date AS DATE) AS load_date",
                 "load_date")])
+
+
+ORACLE_SQL["peer_percentile"] = "WITH " + PUBLIC_BASE_CTES + "," + PUBLIC_ENRICH_CTES + """,
+long AS (
+  """ + " UNION ALL ".join(
+    f"SELECT acnt_id, main_category, influencer_scale_type, '{m}' AS metric, {m} AS value FROM enriched"
+    for m in _PUBLIC_METRICS) + """)
+SELECT acnt_id, main_category, influencer_scale_type, metric, value,
+  CAST(percent_rank() OVER (PARTITION BY main_category, influencer_scale_type, metric ORDER BY value) AS DOUBLE)
+    AS percent_rank
+FROM long WHERE value IS NOT NULL"""

@@ -49,3 +49,24 @@ def test_window_reads_the_daily_aggregate(spark):
     first_agg = next(line for line in below.splitlines() if "HashAggregate(keys=[" in line)
     assert "day" in first_agg and "acnt_id" in first_agg
     assert text.count("Window [") == 1
+
+
+def test_group_percent_rank_with_a_dominant_group_and_ties(spark):
+    from creatorlens.operators.ranking import group_percent_rank
+    rnd = random.Random(5)
+    rows = [("big", f"b{i}", float(rnd.randint(0, 40))) for i in range(3000)]
+    rows += [(f"g{k}", f"s{k}_{i}", float(rnd.randint(0, 5))) for k in range(30) for i in range(rnd.randint(1, 6))]
+    rows += [("big", "nullvalue", None)]
+    df = spark.createDataFrame(rows, "grp string, id string, v double").repartition(7)
+    got = {r.id: r.percent_rank for r in group_percent_rank(df, ["grp"], "v").collect()}
+    by = {}
+    for g, i, v in rows:
+        if v is not None:
+            by.setdefault(g, []).append(v)
+    assert "nullvalue" not in got and len(got) == len(rows) - 1
+    for g, i, v in rows:
+        if v is None:
+            continue
+        vals = by[g]
+        want = 0.0 if len(vals) == 1 else sum(x < v for x in vals) / (len(vals) - 1)
+        assert got[i] == pytest.approx(want)
