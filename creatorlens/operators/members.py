@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import canonical_interest, clean_handle, non_empty, primary_interest
-from creatorlens.operators.cleaning import first_per_key, rows_at_max
+from creatorlens.operators.cleaning import rows_at_max
 
 NO_MEMBER_UID = 0
 NO_MEMBER_USER_ID = "None"
@@ -136,5 +136,5 @@ def handle_history(profiles: DataFrame, profile_insights: DataFrame, post_insigh
 
 
 __all__ = ["account_categories", "canonicalize_interests", "connected_member_ids", "creator_members",
-           "first_per_key", "handle_history", "interest_by_account", "interest_by_handle", "latest_seller_stats",
+           "handle_history", "interest_by_account", "interest_by_handle", "latest_seller_stats",
            "member_labels", "member_lookup", "resolve_handles"]

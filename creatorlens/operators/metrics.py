@@ -165,15 +165,6 @@ def activity_calendar_days(posts: DataFrame, ts: str = "reg_dt") -> DataFrame:
                        safe_div(F.lit(100.0), mean).alias("activity_score_calendar"))
 
 
-def activity_variants(posts: DataFrame, activity: DataFrame, ts: str = "reg_dt") -> DataFrame:
-    """Span over 24 gaps, damped inverse interval and linear interval for accounts with an activity score."""
-    span = posting_span(posts, ts).select("acnt_id", "span_days")
-    return (activity.join(span, "acnt_id", "inner")
-            .select("acnt_id", (F.col("span_days").cast("double") / F.lit(24.0)).alias("span_activity"),
-                    (F.lit(1.0) / (F.col("avg_upload_interval") + F.lit(1.0))).alias("damped_activity"),
-                    (F.col("avg_upload_interval") / F.lit(100.0)).alias("linear_activity")))
-
-
 def follower_pair(prev: DataFrame, cur: DataFrame) -> DataFrame:
     """Accounts present in both snapshots with their earlier and later follower counts."""
     return (prev.select("acnt_id", F.col("follower_cnt").alias("fol_prev"))
@@ -311,15 +302,6 @@ def post_popularity(posts: DataFrame, zero_views: str = "skip", terms: Sequence[
             .filter(F.col("avg_post_popularity").isNotNull()))
 
 
-def engagement_totals(posts: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """Per account: post rows and the summed engagement (NULLs skipped, an all-NULL sum is 0)."""
-    sums = [F.coalesce(F.sum(t), F.lit(0)) for t in terms]
-    total = sums[0]
-    for s in sums[1:]:
-        total = total + s
-    return posts.groupBy("acnt_id").agg(F.count(F.lit(1)).alias("post_rows"), total.alias("engagement"))
-
-
 POSTS_PER_WINDOW = 25
 
 
