@@ -33,6 +33,16 @@ def _with_batch(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
 
 
+def _base_schema(schema: StructType) -> StructType:
+    return StructType(list(_with_batch(schema).fields) + [StructField("upto", LongType(), True)])
+
+
+def create_log(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Create the log and its base folder (each with an empty entry) unless they exist already."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+    spark.createDataFrame([], _with_batch(schema)).write.mode("ignore").parquet(f"{path}_base/upto=-1")
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -43,7 +53,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Logged partials not yet folded into a base, plus the newest base; all with ``batch_id``."""
     full = _with_batch(schema)
-    bases = _read_or_empty(spark, f"{path}_base", StructType(list(full.fields) + [StructField("upto", LongType())]))
+    bases = _read_or_empty(spark, f"{path}_base", _base_schema(schema))
     upto = bases.agg(F.max("upto")).first()[0]
     log = _read_or_empty(spark, path, full)
     if upto is None:

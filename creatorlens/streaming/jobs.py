@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from creatorlens.operators.cleaning import latest_per_key, rows_at_max
 from creatorlens.operators.metrics import FOLLOW_IN, FOLLOW_OUT
 from creatorlens.schemas import RAW_SCHEMAS
-from creatorlens.streaming.changelog import compact, read_log, write_batch
+from creatorlens.streaming.changelog import compact, create_log, read_log, write_batch
 
 POST_KEY = ["media_id"]
 SERIES_KEY = ["acnt_id", "base_ymd"]
@@ -58,6 +58,7 @@ def start_post_insights_latest(spark: SparkSession, source: str, log_path: str,
                                available_now: bool = True, max_files_per_trigger: int | None = None,
                                file_glob: str | None = None) -> StreamingQuery:
     stream = read_feed_stream(spark, source, "post_insights", max_files_per_trigger, file_glob)
+    create_log(spark, log_path, RAW_SCHEMAS["post_insights"])
     return _start(stream, lambda df, batch_id: write_batch(_top_rows(df), log_path, batch_id), checkpoint,
                   available_now)
 
@@ -86,6 +87,7 @@ def start_profile_series_upsert(spark: SparkSession, source: str, log_path: str,
                                 available_now: bool = True, max_files_per_trigger: int | None = None,
                                file_glob: str | None = None) -> StreamingQuery:
     stream = read_feed_stream(spark, source, "profile_series", max_files_per_trigger, file_glob)
+    create_log(spark, log_path, SERIES_LOG_SCHEMA)
     return _start(stream, lambda df, batch_id: write_batch(_series_rows(df), log_path, batch_id), checkpoint,
                   available_now)
 
@@ -131,6 +133,7 @@ def start_follow_flows_daily(spark: SparkSession, source: str, log_path: str, ch
                              file_glob: str | None = None, late_days: int | None = None) -> StreamingQuery:
     """Stateful aggregation in update mode: each batch logs the new state of the groups it changed."""
     state = flow_state(read_feed_stream(spark, source, "follow_flows", max_files_per_trigger, file_glob), late_days)
+    create_log(spark, log_path, FLOW_LOG_SCHEMA)
     return _start(state, lambda df, batch_id: write_batch(df, log_path, batch_id), checkpoint, available_now,
                   output_mode="update")
 
