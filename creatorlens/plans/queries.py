@@ -415,3 +415,15 @@ def predict_main_category(spark: SparkSession, root: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and callable(globals()[name])
            and getattr(globals()[name], "__module__", "") == __name__]
+
+
+HISTORY_RUNS = (dt.date(2025, 1, 2), dt.date(2025, 1, 7))
+
+
+def score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the public job for two consecutive weekly runs and follow each creator's scores across them."""
+    for as_of in HISTORY_RUNS:
+        run_public_job(spark, root, as_of)
+    published = read_scores(spark, score_table_path(spark), [(d, "public") for d in HISTORY_RUNS])
+    return R.score_history(published, PUBLIC_METRICS).select(
+        "job", "acnt_id", "metric", "as_of", "score", "previous_score", "change")

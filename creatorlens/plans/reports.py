@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import is_finite, size_tier
@@ -239,3 +239,17 @@ def connected_engagement_variants(run: ConnectedRun) -> DataFrame:
     profile = run.prev_series.select("acnt_id", "media_cnt", "follower_cnt")
     return M.follower_engagement_variants(totals, profile)
 
+
+
+def score_history(scores: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per (job, account, metric) and published run: the score, the previous run's score and the change.
+
+    ``scores`` is the score table (or any runs of it). The window runs over
+    one account's runs of one metric, whose number the publishing schedule
+    bounds, never over accounts.
+    """
+    pairs = ", ".join(f"'{m}', {m}" for m in metrics)
+    long = scores.selectExpr("job", "as_of", "acnt_id", f"stack({len(metrics)}, {pairs}) as (metric, score)")
+    w = Window.partitionBy("job", "acnt_id", "metric").orderBy("as_of")
+    return (long.withColumn("previous_score", F.lag("score").over(w))
+            .withColumn("change", F.col("score") - F.col("previous_score")))

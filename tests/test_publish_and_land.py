@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from creatorlens.plans.jobs import run_connected_job, run_public_job
@@ -93,3 +94,20 @@ def test_quarantine_reasons(spark, scratch_dir):
     assert (res.rows_read, res.rows_written, res.rows_quarantined) == (4, 1, 3)
     reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine/profiles").collect())
     assert reasons == ["acnt_id not digits", "negative follower_cnt", "null acnt_id"]
+
+
+def test_score_history_follows_published_runs(spark):
+    from creatorlens.plans import queries as Q
+    root = data_dir("sf0.01")
+    hist = Q.score_history(spark, root)
+    rows = hist.collect()
+    assert rows
+    latest = {(r.acnt_id, r.metric): r for r in rows if r.as_of == Q.HISTORY_RUNS[-1]}
+    first = {(r.acnt_id, r.metric): r.score for r in rows if r.as_of == Q.HISTORY_RUNS[0]}
+    for key, r in latest.items():
+        assert r.previous_score == first.get(key)
+        if r.previous_score is not None:
+            assert r.change == pytest.approx(r.score - r.previous_score)
+    assert all(r.previous_score is None for r in rows if r.as_of == Q.HISTORY_RUNS[0])
+    cur = Q.score_public(spark, root)
+    assert {r.acnt_id for r in rows if r.as_of == Q.HISTORY_RUNS[0]} == {r.acnt_id for r in cur.collect()}
