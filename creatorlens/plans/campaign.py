@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import safe_div
 from creatorlens.operators import metrics as M
-from creatorlens.operators.ranking import global_positions
+from creatorlens.operators.members import account_categories
+from creatorlens.operators.ranking import global_positions, top_k_per_group
 from creatorlens.operators.scaling import scale_over_all
 from creatorlens.plans.public import PublicRun
 
@@ -34,6 +35,8 @@ def with_display_names(report: DataFrame, names: dict[str, str] = REPORT_DISPLAY
     return report.withColumnsRenamed({k: v for k, v in names.items() if k in report.columns})
 
 
+SHORTLIST_SIZE = 10
+
 CAMPAIGN_METRICS = ("avg_calendar_interval", "follow_growth_rate", "follower_total_engagement",
                     "follower_retention_rate", "avg_post_efficiency", "campaign_efficiency_per_post")
 
@@ -92,6 +95,15 @@ class CampaignReport:
         ranked = global_positions(rows, [F.col("campaign_efficiency").desc(), F.col("acnt_id").asc()])
         return ranked.select("position", "acnt_id", "acnt_nm", "campaign_efficiency")
 
+    def shortlist(self, k: int = SHORTLIST_SIZE) -> DataFrame:
+        """Per main category, the ``k`` creators with the highest campaign efficiency (ties by account id)."""
+        cats = account_categories(self.public.tables.category_labels).filter(F.col("main_category").isNotNull())
+        rows = (self.efficiency.filter(F.col("campaign_efficiency").isNotNull())
+                .join(cats.select("acnt_id", "main_category"), "acnt_id", "inner"))
+        top = top_k_per_group(rows, ["main_category"], [F.col("campaign_efficiency").desc(), F.col("acnt_id").asc()], k)
+        return top.select("main_category", F.col("position").cast("int").alias("position"), "acnt_id", "acnt_nm",
+                          "campaign_efficiency")
+
     @cached_property
     def scorecard(self) -> DataFrame:
         """Six metrics per creator scaled 0..5 over all creators; frequent posting scores high."""

@@ -330,6 +330,11 @@ def campaign_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return CampaignReport(_public(spark, root)).leaderboard
 
 
+def campaign_partner_shortlist(spark: SparkSession, root: str) -> DataFrame:
+    """Per main category, the ten creators with the highest campaign efficiency."""
+    return CampaignReport(_public(spark, root)).shortlist()
+
+
 def campaign_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Six campaign and public metrics scaled 0..5 over all creators."""
     return CampaignReport(_public(spark, root)).scorecard

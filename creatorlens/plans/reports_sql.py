@@ -253,3 +253,18 @@ SELECT acnt_id, main_category, influencer_scale_type, metric, value,
   CAST(percent_rank() OVER (PARTITION BY main_category, influencer_scale_type, metric ORDER BY value) AS DOUBLE)
     AS percent_rank
 FROM long WHERE value IS NOT NULL"""
+
+
+ORACLE_SQL["campaign_partner_shortlist"] = "WITH " + PUBLIC_BASE_CTES + CAMPAIGN_CTES + """,
+cats AS (
+  SELECT acnt_id, main_category FROM (
+    SELECT CAST(acnt_id AS VARCHAR) AS acnt_id, main_category, row_number() OVER (
+      PARTITION BY acnt_id ORDER BY main_category ASC NULLS LAST, top_3_category ASC NULLS LAST,
+      acnt_nm ASC, is_connected ASC) AS rn
+    FROM category_labels) WHERE rn = 1 AND main_category IS NOT NULL),
+ranked AS (
+  SELECT c.main_category, CAST(row_number() OVER (PARTITION BY c.main_category
+      ORDER BY e.campaign_efficiency DESC, e.acnt_id ASC) AS INTEGER) AS position,
+    e.acnt_id, e.acnt_nm, e.campaign_efficiency
+  FROM camp_eff e JOIN cats c ON e.acnt_id = c.acnt_id WHERE e.campaign_efficiency IS NOT NULL)
+SELECT * FROM ranked WHERE position <= 10"""

@@ -70,3 +70,19 @@ def test_group_percent_rank_with_a_dominant_group_and_ties(spark):
         vals = by[g]
         want = 0.0 if len(vals) == 1 else sum(x < v for x in vals) / (len(vals) - 1)
         assert got[i] == pytest.approx(want)
+
+
+def test_top_k_per_group_with_a_dominant_group(spark):
+    from pyspark.sql import functions as F
+    from creatorlens.operators.ranking import top_k_per_group
+    rnd = random.Random(9)
+    rows = [("big", f"b{i:05d}", float(rnd.randint(0, 300))) for i in range(4000)]
+    rows += [(f"g{k}", f"s{k}_{i}", float(rnd.randint(0, 9))) for k in range(20) for i in range(rnd.randint(1, 15))]
+    df = spark.createDataFrame(rows, "grp string, id string, v double").repartition(9)
+    got = {(r.grp, r.position): r.id for r in
+           top_k_per_group(df, ["grp"], [F.col("v").desc(), F.col("id").asc()], 5).collect()}
+    by = {}
+    for g, i, v in rows:
+        by.setdefault(g, []).append((-v, i))
+    want = {(g, n + 1): i for g, items in by.items() for n, (_, i) in enumerate(sorted(items)[:5])}
+    assert got == want
