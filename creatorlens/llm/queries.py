@@ -5,11 +5,25 @@ Each function takes (spark, root) and returns a DataFrame with one row per docum
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import exact_dedup, fingerprints, mixing, personal_data
-from creatorlens.llm.frames import read_documents
+from creatorlens.llm import (exact_dedup, fingerprints, mixing, passages, personal_data, pieces, quality, simhash,
+                             token_files, toxicity)
+from creatorlens.llm.frames import read_documents, text_or_empty
+from creatorlens.session import fresh_dir
+
+
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def read_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The ``labels`` table below ``root`` (doc_id, quality, toxic)."""
+    return spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -35,3 +49,43 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *[count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)],
                         F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_list(F.concat("base", "added")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of each document, learnt from the labelled ones."""
+    return toxicity.score_toxicity(read_documents(spark, root), read_labels(spark, root))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of each document, learnt from the labelled ones."""
+    return quality.score_quality(read_documents(spark, root), read_labels(spark, root))
+
+
+def token_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as compressed token files; where each lies in them and a checksum of its ids, read back."""
+    path = fresh_dir(spark, "tokens")
+    token_files.write_token_files(read_documents(spark, root), path, tokenizer_path("word_bpe_49k.json"))
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without the long passages of earlier ones."""
+    return passages.remove_repeats(read_documents(spark, root))
+
+
+def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """The pieces of each document, and whether decoding them gives back its text."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    docs = read_documents(spark, root).select("doc_id", "text", F.sha2(text_or_empty(), 256).alias("text_sha256"))
+    coded = pieces.encode(docs, model).select("doc_id", "text_sha256", "piece_ids")
+    decoded = F.sha2("decoded", 256)
+    return pieces.decode(coded, model).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
+                                              decoded.alias("decoded_sha256"),
+                                              (decoded == F.col("text_sha256")).alias("restored"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint and the smallest document it is linked with by near-equal fingerprints."""
+    found = simhash.near_duplicates(read_documents(spark, root))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
