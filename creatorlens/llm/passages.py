@@ -68,25 +68,36 @@ def repeated_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray
     rank, step = np.zeros(n, np.uint64), 8
     for i in range(8):
         rank = rank << np.uint64(8) | ring[i:i + n]
-    order = np.argsort(rank, kind="stable")
-    while step < length:  # sort by twice as many bytes
+    order = np.argsort(rank)
+    while step < length:  # sort by as many of the ranks that follow each other as fit into 64 bits
         ordered = rank[order]
         place = np.empty(n, np.uint64)
         place[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
-        rank = place << np.uint64(32) | np.roll(place, -step)
-        order, step = np.argsort(rank, kind="stable"), 2 * step
-    transform = text[order - 1]
+        bits = max(int(place.max()).bit_length(), 1)
+        rank, times = place, min(64 // bits, -(-length // step))
+        for i in range(1, times):
+            rank = rank << np.uint64(bits) | np.roll(place, -i * step)
+        order, step = np.argsort(rank), times * step
+    order = order.astype(np.int32)
+    transform, first = text[order - 1], text[order]
     after = np.argsort(transform, kind="stable").astype(np.int32)  # where the suffix one byte shorter stands
-    first = text[order]
+    before = np.empty(n, np.int32)
+    before[after] = np.arange(n, dtype=np.int32)
     boundary = np.r_[True, first[1:] != first[:-1]]
-    open_ = np.flatnonzero(~boundary).astype(np.int32)
-    here, above = after[open_], after[open_ - 1]
+    # Most neighbours stay neighbours when their first byte goes; only the others need to look between.
+    near = np.r_[False, after[1:] == after[:-1] + 1]
+    open_ = np.flatnonzero(~boundary & ~near).astype(np.int32)
+    here, above, new = after[open_], after[open_ - 1], np.flatnonzero(boundary)
     for _ in range(length - 1):
-        interval = np.cumsum(boundary, dtype=np.int32)
-        split = interval[here] != interval[above]
-        if not split.any():
+        found = np.zeros(n, bool)
+        found[new] = True
+        count = np.cumsum(found, dtype=np.int32)
+        split = count[here] != count[above]
+        extended = before[new]
+        new = np.concatenate([extended[near[extended] & ~boundary[extended]], open_[split]])
+        if not len(new):
             break
-        boundary[open_[split]] = True
+        boundary[new] = True
         open_, here, above = open_[~split], here[~split], above[~split]
     return order, boundary
 
@@ -276,10 +287,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if not _SEED_BYTES < length <= 64:
         raise ValueError("length must be between 21 and 64 bytes")
     spark = docs.sparkSession
+    # A block and a shard exchange one row, so their numbers multiply like those of a shuffle's two sides.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = 4 * partitions  # several per partition, so that they even out
     name = f"document_blocks_{uuid.uuid4().hex[:12]}"
-    (docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("block"),
+    (docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(partitions)).cast("int").alias("block"),
                  F.col("doc_id").cast("long"), text_or_empty().alias("text"))
      .repartition(partitions, "block").write.bucketBy(partitions, "block").option("path", fresh_dir(spark, "blocks"))
      .saveAsTable(name))
