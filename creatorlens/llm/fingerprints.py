@@ -88,22 +88,20 @@ def fingerprint_with_next(docs: DataFrame) -> DataFrame:
     and one of the half texts that move. Null texts count as empty; the likeness
     of two empty texts is 1. Other columns are ignored; an empty table gives an empty result.
     """
-    text = text_or_empty()
-    base = docs.select("doc_id", text.alias("_text"), F.length(text).cast("long").alias("n_chars"))
-    follow = next_in_order(docs, "doc_id")
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    own = add_sketch(base, "_text", "_sketch").repartition("doc_id")
-    lengths = base.select("doc_id", half.alias("_half"))
+    text = docs.select("doc_id", text_or_empty().alias("_text"))
+    half = lambda c: F.floor(F.length(c) / 2).cast("int")
+    # Both uses below need the same columns, so that Spark shuffles the texts and their sketches once.
+    own = add_sketch(text, "_text", "_sketch").repartition("doc_id")
+    wanted = (next_in_order(docs, "doc_id").join(text.select("doc_id", half(F.col("_text")).alias("_half")), "doc_id")
+              .select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("_taker"), "_half"))
     # What each document hands to the one before it: the start of its text and its sketch.
-    wanted = (follow.join(lengths, "doc_id").select(F.col("next_id").alias("_giver"), F.col("doc_id").alias("_taker"),
-                                                   "_half"))
-    given = (own.join(wanted, own["doc_id"] == wanted["_giver"])
-             .select(F.col("_taker").alias("doc_id"), F.expr("substring(_text, 1, _half)").alias("_start"),
-                     F.col("_sketch").alias("_next_sketch")))
-    edited = own.join(given, "doc_id").withColumn(
-        "_edited", F.concat(F.expr("substring(_text, 1, CAST(n_chars - floor(n_chars / 2) AS INT))"), "_start"))
+    given = own.join(wanted, "doc_id").select(F.col("_taker").alias("doc_id"),
+                                              F.expr("substring(_text, 1, _half)").alias("_start"),
+                                              F.col("_sketch").alias("_next_sketch"))
+    edited = own.join(given, "doc_id").withColumn("_edited", F.concat(
+        F.substring("_text", F.lit(1), F.length("_text") - half(F.col("_text"))), "_start"))
     return add_sketch(edited, "_edited", "_edited_sketch").select(
-        "doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"),
+        "doc_id", F.length("_text").cast("long").alias("n_chars"), F.sha2("_edited", 256).alias("edited_sha256"),
         sketch_text(F.col("_sketch")).alias("fingerprint"), sketch_text(F.col("_edited_sketch")).alias("edited_fingerprint"),
         resemblance(F.col("_sketch"), F.col("_edited_sketch")).alias("near_edited"),
         resemblance(F.col("_sketch"), F.col("_next_sketch")).alias("near_next"))
