@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from creatorlens.functions.columns import is_finite
 
@@ -21,10 +22,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """One row per key: the row with the greatest ``order`` values.
 
     Ties on ``order`` are broken by the remaining columns (greatest first,
-    NULL lowest), so the result does not depend on row order or partitioning.
+    NULL lowest, texts last), so the result does not depend on row order or
+    partitioning, and counts and times are the same whether or not texts are read.
     """
     keys, order = list(keys), list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
+    rest = sorted((c for c in df.columns if c not in keys and c not in order),
+                  key=lambda c: df.schema[c].dataType == StringType())
     picked = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in order + rest]).select(*df.columns)
 

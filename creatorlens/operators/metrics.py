@@ -27,23 +27,36 @@ def _time_of_day_us(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.to_date(ts).cast("timestamp_ntz"), ts)
 
 
-def daily_post_summary(posts: DataFrame, counts: Sequence[str] = (), ts: str = "reg_dt") -> DataFrame:
+def daily_post_summary(posts: DataFrame, counts: Sequence[str] = (), ts: str = "reg_dt",
+                       views: str | None = None) -> DataFrame:
     """Per (account, posting day): post rows, dated rows, first and last time of day, and per count
     column its sum and number of non-NULL values. Undated rows form the account's NULL-day row.
 
     This is the only pass over post rows the account metrics need; being a
-    hash aggregate, it is combined map-side before the shuffle.
+    hash aggregate, it is combined map-side before the shuffle. With ``views`` it also holds what the mean
+    engagement per view needs: viewed posts and posts without a view count, and per engagement count
+    its sum over each kind (relative to the views where they are known) and the weight of the posts that hide it.
     """
     aggs = [F.count(F.lit(1)).alias("rows"), F.count("_tod").alias("dated"),
             F.min("_tod").alias("first_tod"), F.max("_tod").alias("last_tod"),
             F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")]
     for c in counts:
         aggs += [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}")]
-    return (posts.select("acnt_id", ts, F.to_date(ts).alias("day"), _time_of_day_us(F.col(ts)).alias("_tod"), *counts)
+    if views:
+        seen, unseen = F.when(F.col(views) != 0, F.col(views).cast("double")), F.col(views).isNull()
+        aggs += [F.count(seen).alias("viewed"), F.count_if(unseen).alias("unviewed")]
+        for c in E4:
+            hidden = F.col(c).isNull()
+            aggs += [F.coalesce(F.sum(F.col(c) / seen), F.lit(0.0)).alias(f"viewed_{c}"),
+                     F.coalesce(F.sum(F.when(hidden, F.lit(1.0) / seen)), F.lit(0.0)).alias(f"viewed_hidden_{c}"),
+                     F.coalesce(F.sum(F.when(unseen, F.col(c))), F.lit(0)).alias(f"unviewed_{c}"),
+                     F.count_if(unseen & hidden).alias(f"unviewed_hidden_{c}")]
+    extra = [views] if views and views not in counts else []
+    return (posts.select("acnt_id", ts, F.to_date(ts).alias("day"), _time_of_day_us(F.col(ts)).alias("_tod"), *counts, *extra)
             .groupBy("acnt_id", "day").agg(*aggs))
 
 
-def account_post_summary(daily: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
+def account_post_summary(daily: DataFrame, counts: Sequence[str] = (), per_view: bool = False) -> DataFrame:
     """Per account: rows, dated rows, first and last posting day, the number of day changes where
     the later post is earlier in its day than the previous post, and the count sums.
 
@@ -58,6 +71,9 @@ def account_post_summary(daily: DataFrame, counts: Sequence[str] = ()) -> DataFr
             F.coalesce(F.sum("_back"), F.lit(0)).alias("day_changes_back")]
     for c in counts:
         aggs += [F.sum(f"sum_{c}").alias(f"sum_{c}"), F.sum(f"n_{c}").alias(f"n_{c}")]
+    if per_view:
+        aggs += [F.sum(k + c).alias(k + c) for k in ("viewed", "unviewed")
+                 for c in ("", *[f"_{h}{t}" for t in E4 for h in ("", "hidden_")])]
     return marked.groupBy("acnt_id").agg(*aggs)
 
 
@@ -302,6 +318,29 @@ def post_popularity(posts: DataFrame, zero_views: str = "skip", terms: Sequence[
             .filter(F.col("avg_post_popularity").isNotNull()))
 
 
+def popularity_from_summary(summary: DataFrame, views: str = "views_cnt") -> DataFrame:
+    """Mean over viewed posts of engagement per hundred views, from per-account sums.
+
+    A missing count, of views too, stands for the ceiling of the account's mean, as in the prepared posts.
+    """
+    mean = lambda c: F.ceil(F.col(f"sum_{c}").cast("double") / F.when(F.col(f"n_{c}") > 0, F.col(f"n_{c}")))
+
+    def engagement(kind: str) -> Column:
+        total = F.lit(0.0)
+        for c in E4:
+            hidden = F.col(f"{kind}_hidden_{c}")
+            total = total + F.col(f"{kind}_{c}") + F.when(hidden == 0, 0.0).otherwise(mean(c) * hidden)
+        return total
+
+    usual = F.when(mean(views) > 0, mean(views))
+    guessed = F.when((F.col("unviewed") > 0) & usual.isNotNull(), F.col("unviewed")).otherwise(0)
+    posts = F.col("viewed") + guessed
+    total = (F.when(F.col("viewed") > 0, engagement("viewed")).otherwise(0.0)
+             + F.when(guessed > 0, engagement("unviewed") / usual).otherwise(0.0))
+    value = total / F.when(posts > 0, posts) * F.lit(100.0)
+    return summary.select("acnt_id", value.alias("avg_post_popularity")).filter(F.col("avg_post_popularity").isNotNull())
+
+
 POSTS_PER_WINDOW = 25
 
 

@@ -19,22 +19,6 @@ from creatorlens.operators.ranking import global_positions, top_k_per_group
 from creatorlens.operators.scaling import scale_over_all
 from creatorlens.plans.public import PublicRun
 
-# Column headings of the campaign report as analysts read it (Korean display names).
-REPORT_DISPLAY_NAMES = {
-    "upload_interval_score": "크리에이터 활동성",
-    "follow_growth_rate": "트렌드지수(팔로워순증가량)",
-    "follower_total_engagement": "콘텐츠 참여도",
-    "follower_retention_rate": "팔로워 충성도",
-    "avg_post_efficiency": "콘텐츠 효율성",
-    "campaign_efficiency_per_post": "광고 효율성",
-}
-
-
-def with_display_names(report: DataFrame, names: dict[str, str] = REPORT_DISPLAY_NAMES) -> DataFrame:
-    """The report with its metric columns renamed to display headings (other columns unchanged)."""
-    return report.withColumnsRenamed({k: v for k, v in names.items() if k in report.columns})
-
-
 SHORTLIST_SIZE = 10
 
 CAMPAIGN_METRICS = ("avg_calendar_interval", "follow_growth_rate", "follower_total_engagement",

@@ -27,9 +27,9 @@ def latest_series(series: DataFrame) -> DataFrame:
     return latest_per_key(series, ["acnt_id"], ["base_ymd", "reg_date"])
 
 
-def post_summary(rows: DataFrame, fill: Sequence[str]) -> DataFrame:
+def post_summary(rows: DataFrame, fill: Sequence[str], views: str | None = None) -> DataFrame:
     """Per-account summary of post rows (one pass; see :mod:`creatorlens.operators.metrics`)."""
-    return M.account_post_summary(M.daily_post_summary(rows, fill), fill)
+    return M.account_post_summary(M.daily_post_summary(rows, fill, views=views), fill, views is not None)
 
 
 def eligible_accounts(summary: DataFrame, accounts: DataFrame) -> DataFrame:

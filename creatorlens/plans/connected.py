@@ -69,6 +69,12 @@ class ConnectedRun:
         """Later-day post insights, one row per post (latest load of the day)."""
         return latest_per_key(loaded_on(self.tables.post_insights, self.cur_day), ["media_id"], ["reg_date"])
 
+    @cached_property
+    def metric_posts(self) -> DataFrame:
+        """The same rows for the metrics, which read no captions."""
+        posts = loaded_on(self.tables.post_insights, self.cur_day).drop("media_cn", "acnt_nm")
+        return latest_per_key(posts, ["media_id"], ["reg_date"])
+
     @cached_property
     def cohort(self) -> DataFrame:
         """Accounts with an earlier series row (non-zero posts) and a later handle.
@@ -87,7 +93,7 @@ class ConnectedRun:
     @cached_property
     def eligible(self) -> DataFrame:
         """Per-account post summary of eligible accounts with followers, handle and tier."""
-        return eligible_accounts(post_summary(self.raw_post_rows, CONNECTED_FILL), self.cohort)
+        return eligible_accounts(post_summary(self.metric_posts, CONNECTED_FILL, "views_cnt"), self.cohort)
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -132,7 +138,7 @@ class ConnectedRun:
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return M.post_popularity(self.prepared, "skip")
+        return M.popularity_from_summary(self.eligible)
 
     @cached_property
     def latest_stats(self) -> DataFrame:

@@ -9,6 +9,7 @@ log the funnel and the audit, and publish to the score table under (as_of, job).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 from dataclasses import dataclass, field
 
@@ -28,9 +29,9 @@ log = logging.getLogger("creatorlens.jobs")
 SCORE_TABLE = "creator_scores"
 
 
-def score_table_path(spark: SparkSession) -> str:
-    """The score table below the session's shared folder."""
-    return f"{work_dir(spark)}/{SCORE_TABLE}"
+def score_table_path(spark: SparkSession, root: str) -> str:
+    """The score table of the feeds below ``root``, in the session's shared folder."""
+    return f"{work_dir(spark)}/{SCORE_TABLE}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 @dataclass
@@ -71,7 +72,7 @@ def run_public_job(spark: SparkSession, root: str, as_of: dt.date, table_path: s
     report = JobReport("public", as_of, {k: list(v) for k, v in run.weeks.items()})
     report.metric_audit = _checkpoint_metrics(run, "public", PUBLIC_METRICS)
     obs = _observe_funnel(run)
-    path = table_path or score_table_path(spark)
+    path = table_path or score_table_path(spark, root)
     publish_scores(run.scores, path, as_of, "public")
     report.funnel = _funnel(obs)
     log.info("public job %s: snapshots %s funnel %s audit %s", as_of, report.snapshots, report.funnel,
@@ -85,7 +86,7 @@ def run_connected_job(spark: SparkSession, root: str, as_of: dt.date,
     report = JobReport("connected", as_of, {"prev_day": run.prev_day, "cur_day": run.cur_day})
     report.metric_audit = _checkpoint_metrics(run, "connected", CONNECTED_METRICS)
     obs = _observe_funnel(run)
-    path = table_path or score_table_path(spark)
+    path = table_path or score_table_path(spark, root)
     publish_scores(run.scores, path, as_of, "connected")
     report.funnel = _funnel(obs)
     log.info("connected job %s: snapshots %s funnel %s audit %s", as_of, report.snapshots, report.funnel,

@@ -69,12 +69,21 @@ class PublicRun:
         return (latest_per_key(self.snapshot("post_counts", 1), ["media_id"], ["base_ymd"])
                 .select("media_id", "like_cnt", "cmnt_cnt"))
 
+    @cached_property
+    def cohort_posts(self) -> DataFrame:
+        """Later-week posts of the cohort, one per (account, post, caption).
+
+        Repeats are dropped before the join on the account, so the aggregate spreads an
+        account's posts over all tasks instead of inheriting the join's partitioning.
+        """
+        return (self.snapshot("posts", 1).groupBy("acnt_id", "media_id", "media_cn")
+                .agg(F.max("reg_dt").alias("reg_dt"))
+                .join(self.cohort.select("acnt_id"), "acnt_id", "left_semi"))
+
     @cached_property
     def raw_post_rows(self) -> DataFrame:
         """Later-week posts of the cohort, one per (account, post, caption), with their counts, unfilled."""
-        posts = (self.snapshot("posts", 1).join(self.cohort.select("acnt_id"), "acnt_id", "left_semi")
-                 .groupBy("acnt_id", "media_id", "media_cn").agg(F.max("reg_dt").alias("reg_dt")))
-        return posts.join(self.cur_counts, "media_id", "left")
+        return self.cohort_posts.join(self.cur_counts, "media_id", "left")
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -153,9 +162,7 @@ class PublicRun:
         series = latest_series(self.snapshot("profile_series", 0)).select(
             "acnt_id", F.col("base_ymd").alias("series_base_ymd"), F.col("follower_cnt").alias("series_follower_cnt"),
             F.col("media_cnt").alias("series_media_cnt"))
-        posts = (self.snapshot("posts", 1).join(self.cohort.select("acnt_id"), "acnt_id", "left_semi")
-                 .groupBy("acnt_id", "media_id", "media_cn").agg(F.max("reg_dt").alias("reg_dt")))
-        return (posts.join(self.cur_counts, "media_id", "inner")
+        return (self.cohort_posts.join(self.cur_counts, "media_id", "inner")
                 .join(self.cohort, "acnt_id", "inner").join(series, "acnt_id", "inner")
                 .select("acnt_id", "media_id", "media_cn", "reg_dt", "like_cnt", "cmnt_cnt", "acnt_nm", "follower_cnt",
                         "media_cnt", "influencer_scale_type", "series_base_ymd", "series_follower_cnt",

@@ -30,7 +30,7 @@ from creatorlens.operators.category_model import predict_main_category as _predi
 from creatorlens.plans.jobs import run_connected_job, run_public_job, score_table_path
 from creatorlens.schemas import PUBLIC_SCORE_COLUMNS, SCORE_TABLE_SCHEMA
 from creatorlens.session import fresh_dir
-from creatorlens.sinks import export_csv, read_csv_export, read_scores
+from creatorlens.sinks import export_csv, published_runs, read_csv_export, read_scores
 from creatorlens.sources import ingest as IN
 from creatorlens.sources.feeds import read_feed_copies
 from creatorlens.streaming import jobs as ST
@@ -439,7 +439,7 @@ def publish_scores(spark: SparkSession, root: str) -> DataFrame:
     """Run both jobs and return their rows in the score table."""
     run_public_job(spark, root, PUBLIC_AS_OF)
     run_connected_job(spark, root, CONNECTED_AS_OF)
-    return read_scores(spark, score_table_path(spark), [(PUBLIC_AS_OF, "public"), (CONNECTED_AS_OF, "connected")])
+    return read_scores(spark, score_table_path(spark, root), [(PUBLIC_AS_OF, "public"), (CONNECTED_AS_OF, "connected")])
 
 
 def export_scores_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -499,10 +499,13 @@ HISTORY_RUNS = (dt.date(2025, 1, 2), dt.date(2025, 1, 7))
 
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the public job for two consecutive weekly runs and follow each creator's scores across them."""
+    """Follow each creator's public scores across every published run; the standard runs are published if missing."""
+    table = score_table_path(spark, root)
+    done = {(as_of, job) for as_of, job, _ in published_runs(spark, table)}
     for as_of in HISTORY_RUNS:
-        run_public_job(spark, root, as_of)
-    published = read_scores(spark, score_table_path(spark), [(d, "public") for d in HISTORY_RUNS])
+        if (as_of, "public") not in done:
+            run_public_job(spark, root, as_of, table)
+    published = read_scores(spark, table).filter(F.col("job") == "public")
     return R.score_history(published, PUBLIC_METRICS).select(
         "job", "acnt_id", "metric", "as_of", "score", "previous_score", "change")
 

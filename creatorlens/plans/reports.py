@@ -156,11 +156,13 @@ def snapshot_duplicate_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         keys = list(SNAPSHOT_KEYS[name])
-        by_key = (df.groupBy("year", "week", *keys).count()
-                  .groupBy("year", "week").agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_keys")))
-        by_row = (df.groupBy(*df.columns).count()
-                  .groupBy("year", "week").agg(F.count(F.lit(1)).alias("distinct_rows")))
-        parts.append(by_key.join(by_row, ["year", "week"], "inner")
+        # Counts of equal rows, then of equal keys: one pass, and a NULL week is a group like any other.
+        distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        by_key = distinct.groupBy("year", "week", *keys).agg(F.sum("_copies").alias("_copies"),
+                                                             F.count(F.lit(1)).alias("_distinct"))
+        parts.append(by_key.groupBy("year", "week")
+                     .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"),
+                          F.sum("_distinct").alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "year", "week", "rows", "distinct_keys",
                              (F.col("rows") - F.col("distinct_keys")).alias("extra_key_rows"),
                              (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats")))
@@ -224,10 +226,13 @@ def approx_distinct_per_snapshot(tables: Mapping[str, DataFrame], rsd: float = 0
     return out
 
 
-def approx_distinct_posts(post_insights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct posts per connected account over all loads."""
+def approx_distinct_posts(post_insights: DataFrame, log_registers: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct posts per connected account over all loads.
+
+    The sketch grows with the account: a few posts take a few bytes.
+    """
     return (post_insights.groupBy("acnt_id")
-            .agg(F.approx_count_distinct("media_id", rsd).cast("double").alias("approx_posts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("media_id", F.lit(log_registers))).cast("double").alias("approx_posts")))
 
 
 def public_follower_engagement(run: PublicRun) -> DataFrame:

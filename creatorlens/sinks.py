@@ -1,14 +1,15 @@
 """Publishing score rows: a Parquet score table partitioned by (as_of, job), and CSV exports.
 
-A run writes only its own (as_of, job) partition with dynamic partition
-overwrite: the new files are written to a staging folder and moved into place
-when the job commits, so a failed run leaves the previous partition as it was
-and a rerun replaces it instead of adding rows. Write errors propagate.
+Every run writes a folder of its own below its (as_of, job) partition and is then
+entered in the list of runs beside the table. That entry replaces the
+partition at once: readers take the newest run listed, a failed write leaves the
+earlier one in place, and its files stay readable. Write errors propagate.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from creatorlens.schemas import SCORE_TABLE_SCHEMA
 
 
+RUN_SCHEMA = "as_of date, job string, run string, published_at timestamp"
+
+
 def to_score_rows(scores: DataFrame, as_of: dt.date, job: str) -> DataFrame:
     """Scores in the score table's layout; metrics a job lacks are NULL."""
     cols = []
@@ -32,22 +36,42 @@ def to_score_rows(scores: DataFrame, as_of: dt.date, job: str) -> DataFrame:
     return scores.select(*cols)
 
 
+def _run_list(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_runs"
+
+
 def publish_scores(scores: DataFrame, table_path: str, as_of: dt.date, job: str) -> None:
-    """Replace the (as_of, job) partition of the score table with ``scores``."""
-    (to_score_rows(scores, as_of, job).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of", "job").parquet(table_path))
+    """Replace the (as_of, job) partition of the score table with ``scores``, which may be empty."""
+    spark, run = scores.sparkSession, uuid.uuid4().hex
+    path = f"{table_path.rstrip('/')}/as_of={as_of.isoformat()}/job={job}/run={run}"
+    to_score_rows(scores, as_of, job).drop("as_of", "job").write.parquet(path)
+    entry = spark.range(1).select(F.lit(as_of).alias("as_of"), F.lit(job).alias("job"), F.lit(run).alias("run"),
+                                  F.current_timestamp().alias("published_at"))
+    entry.write.mode("append").parquet(_run_list(table_path))
+
+
+def published_runs(spark: SparkSession, table_path: str) -> list[tuple[dt.date, str, str]]:
+    """(as_of, job, run) of the current run of every partition; none before the first one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(_run_list(table_path))
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return []
+    runs = spark.read.schema(RUN_SCHEMA).parquet(_run_list(table_path))
+    newest = runs.groupBy("as_of", "job").agg(F.max_by("run", F.struct("published_at", "run")).alias("run"))
+    return sorted(tuple(r) for r in newest.collect())
 
 
 def read_scores(spark: SparkSession, table_path: str, runs: Sequence[tuple[dt.date, str]] | None = None) -> DataFrame:
-    """The score table, optionally restricted to (as_of, job) runs (partition pruning)."""
-    df = spark.read.schema(SCORE_TABLE_SCHEMA).parquet(table_path)
-    if runs:
-        cond = F.lit(False)
-        for as_of, job in runs:
-            cond = cond | ((F.col("as_of") == F.lit(as_of)) & (F.col("job") == F.lit(job)))
-        df = df.filter(cond)
-    return df.select(*[f.name for f in SCORE_TABLE_SCHEMA.fields])
+    """The score table, optionally restricted to (as_of, job) runs; only their folders are read.
+
+    What is returned stays readable when a run is published again.
+    """
+    base = table_path.rstrip("/")
+    paths = [f"{base}/as_of={a.isoformat()}/job={j}/run={run}" for a, j, run in published_runs(spark, table_path)
+             if runs is None or (a, j) in runs]
+    names = [f.name for f in SCORE_TABLE_SCHEMA.fields]
+    if not paths:
+        return spark.createDataFrame([], SCORE_TABLE_SCHEMA).select(*names)
+    return spark.read.schema(SCORE_TABLE_SCHEMA).option("basePath", base).parquet(*paths).select(*names)
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -16,20 +16,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.schemas import COUNT_COLUMNS, ID_COLUMNS
+from creatorlens.session import cut_lineage
 from creatorlens.sources.tables import conform, read_raw
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 EXTRA_IDS = {"post_insights": ("media_id",)}
 
 
-def invalid_reason(df: DataFrame, name: str, partition_cols: Sequence[str]) -> Column:
+def invalid_reason(df: DataFrame, name: str, required: Sequence[str]) -> Column:
     """First failed rule of a conformed row, or NULL for a valid row."""
     ids = [c for c in ID_COLUMNS.get(name, ()) if c in df.columns]
     rules: list[tuple[Column, str]] = []
     for c in ids:
         rules.append((F.col(c).isNull(), f"null {c}"))
         rules.append((~F.col(c).rlike(DIGITS), f"{c} not digits"))
-    for c in partition_cols:
+    for c in required:
         rules.append((F.col(c).isNull(), f"null {c}"))
     for c in COUNT_COLUMNS.get(name, ()):
         rules.append((F.col(c) < 0, f"negative {c}"))
@@ -46,26 +47,31 @@ def _write(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
 
 def land(spark: SparkSession, raw: DataFrame, name: str, out_root: str, partition_cols: Sequence[str],
          derive: dict[str, Column] | None = None) -> DataFrame:
-    """Land one feed; returns per-partition rows read, written and quarantined."""
+    """Land one feed; returns per-partition rows read, written and quarantined.
+
+    A NULL partition value is invalid in a feed that arrives with its partition
+    columns; where they are derived it makes a partition of its own. A partition that comes without invalid rows
+    gets a single quarantine row without a reason, which replaces what an earlier run left there.
+    """
     rows = conform(raw, name)
     if derive:
         rows = rows.withColumns(derive)
-    rows = rows.withColumn("_reason", invalid_reason(rows, name, partition_cols))
+    rows = rows.withColumn("_reason", invalid_reason(rows, name, () if derive else partition_cols))
     store, quarantine = f"{out_root}/store/{name}", f"{out_root}/quarantine/{name}"
     good = rows.filter(F.col("_reason").isNull()).drop("_reason")
     bad_rows = rows.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     _write(good, store, partition_cols)
-    _write(bad_rows, quarantine, partition_cols)
-    read = rows.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows_read"))
-    keys = read.select(*partition_cols)
-    written = (spark.read.schema(good.schema).parquet(store).join(keys, list(partition_cols), "left_semi")
-               .groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows_written")))
-    bad = (spark.read.schema(bad_rows.schema).parquet(quarantine).join(keys, list(partition_cols), "left_semi")
-           .groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows_quarantined")))
-    return (read.join(written, list(partition_cols), "left").join(bad, list(partition_cols), "left")
-            .select(F.lit(name).alias("table_name"), *partition_cols, "rows_read",
-                    F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
-                    F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined")))
+    counts = cut_lineage(rows.groupBy(*partition_cols).agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("_reason").isNull()).alias("rows_written"),
+        F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")), "landed")
+    clean = counts.filter("rows_quarantined = 0").select(*partition_cols)
+    _write(bad_rows.unionByName(clean, allowMissingColumns=True), quarantine, partition_cols)
+    return counts.select(F.lit(name).alias("table_name"), *partition_cols, "rows_read", "rows_written", "rows_quarantined")
+
+
+def read_quarantine(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """The invalid rows of a landed feed with their reasons."""
+    return spark.read.parquet(f"{out_root}/quarantine/{name}").filter(F.col("reason").isNotNull())
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -3,10 +3,11 @@
 Each micro-batch writes its partial result to its own folder
 ``<path>/batch_id=<n>`` with overwrite, so a batch replayed after a restart
 replaces its own earlier attempt instead of adding rows; Structured Streaming's
-checkpoint decides which batches exist. Readers merge the partials (every
-merge here is associative and idempotent: a maximum, "the latest batch wins",
-or the rows at a maximum), so the current table never depends on arrival
-order or batch sizes.
+checkpoint decides which batches exist. Partials are merged by maxima and sums,
+so the result depends neither on arrival order nor on batch sizes.
+
+After each batch the current result of the keys it touched is stored in
+``<path>_current``, a plain Parquet table split by a hash of the key.
 
 Compaction folds everything logged so far into a base snapshot
 ``<path>_base/upto=<n>``; readers then take the newest base and only the
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+CURRENT_BUCKETS = 16
+
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -37,41 +40,58 @@ def _base_schema(schema: StructType) -> StructType:
     return StructType(list(_with_batch(schema).fields) + [StructField("upto", LongType(), True)])
 
 
-def create_log(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create the log and its base folder (each with an empty entry) unless they exist already."""
+def create_log(spark: SparkSession, path: str, schema: StructType, current: StructType) -> None:
+    """Create the log, its base folder and the current table (each with an empty entry) unless they exist already."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+    spark.createDataFrame([], current).write.mode("ignore").parquet(f"{path}_current/bucket=-1")
     spark.createDataFrame([], _with_batch(schema)).write.mode("ignore").parquet(f"{path}_base/upto=-1")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # the folder does not exist before the first write
-        return spark.createDataFrame([], schema)
-
-
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Logged partials not yet folded into a base, plus the newest base; all with ``batch_id``."""
-    full = _with_batch(schema)
-    bases = _read_or_empty(spark, f"{path}_base", _base_schema(schema))
+    """The newest base and the partials logged after it; all with ``batch_id``. An unreadable log raises."""
+    bases = spark.read.schema(_base_schema(schema)).parquet(f"{path}_base")
+    log = spark.read.schema(_with_batch(schema)).parquet(path)
     upto = bases.agg(F.max("upto")).first()[0]
-    log = _read_or_empty(spark, path, full)
     if upto is None:
         return log
     return (bases.filter(F.col("upto") == upto).drop("upto")
             .unionByName(log.filter(F.col("batch_id") > upto)))
 
 
+def key_bucket(key: str):
+    """The part of the current table that holds a key."""
+    return F.pmod(F.hash(key), F.lit(CURRENT_BUCKETS))
+
+
+def update_current(spark: SparkSession, path: str, schema: StructType, batch_id: int, key: str, merge: Fold) -> None:
+    """Rewrite those parts of the current table whose keys a batch touched.
+
+    ``merge`` turns log rows into one current result per key. A replayed batch
+    rewrites the same parts with the same rows.
+    """
+    batch = spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
+    touched = [r[0] for r in batch.select(key_bucket(key)).distinct().collect()]  # at most CURRENT_BUCKETS numbers
+    if touched:
+        rows = read_log(spark, path, schema).filter(key_bucket(key).isin(touched))
+        (merge(rows).withColumn("bucket", key_bucket(key)).repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{path}_current"))
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The current table as it was after the last finished batch."""
+    return spark.read.schema(schema).parquet(f"{path}_current").select(*schema.fieldNames())
+
+
 def compact(spark: SparkSession, path: str, schema: StructType, fold: Fold) -> int | None:
-    """Fold the log into a new base snapshot; returns the last batch it covers (None when empty).
+    """Fold the log into a new base snapshot; returns the last batch the newest base covers (None when empty).
 
-    ``fold`` maps log rows (with ``batch_id``) to the merged rows in the same
-    layout, so later partials merge with the base exactly as with each other.
+    ``fold`` maps log rows to merged rows in the same layout, so later partials
+    merge with the base exactly as with each other. Without a new batch since the last base nothing is written.
     """
-    rows = read_log(spark, path, schema)
-    upto = rows.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    fold(rows).select(*_with_batch(schema).fieldNames()).write.mode("errorifexists").parquet(
-        f"{path}_base/upto={upto}")
+    done = spark.read.schema(_base_schema(schema)).parquet(f"{path}_base").agg(F.max("upto")).first()[0]
+    upto = spark.read.schema(_with_batch(schema)).parquet(path).agg(F.max("batch_id")).first()[0]
+    if upto is None or (done is not None and upto <= done):
+        return done
+    (fold(read_log(spark, path, schema)).withColumn("batch_id", F.lit(upto).cast("bigint"))
+     .select(*_with_batch(schema).fieldNames()).write.mode("overwrite").parquet(f"{path}_base/upto={upto}"))
     return upto

@@ -5,8 +5,8 @@
 * follower series: one current row per (account, day), merged from repeated and late loads.
 
 Each job reads its feed as a file stream, writes partial results per
-micro-batch to a change log, and exposes the current table as a merge over the
-log. Restarting from the checkpoint resumes after the last committed batch.
+micro-batch to a change log, and stores the current result of the keys the
+batch touched as a plain Parquet table. Restarting from the checkpoint resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from creatorlens.operators.cleaning import latest_per_key, rows_at_max
 from creatorlens.operators.metrics import FOLLOW_IN, FOLLOW_OUT
 from creatorlens.schemas import RAW_SCHEMAS
-from creatorlens.streaming.changelog import compact, create_log, read_log, write_batch
+from creatorlens.streaming.changelog import Fold, compact, create_log, read_current, update_current, write_batch
 
 POST_KEY = ["media_id"]
 SERIES_KEY = ["acnt_id", "base_ymd"]
@@ -42,8 +42,17 @@ def read_feed_stream(spark: SparkSession, source: str, table: str, max_files_per
     return reader.parquet(source)
 
 
-def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
+def _start(stream: DataFrame, log_path: str, checkpoint: str, log_schema: StructType, partial: Fold, key: str,
+           current: Fold, current_schema: StructType, available_now: bool) -> StreamingQuery:
+    """Log each micro-batch's ``partial`` result, then store the ``current`` result of the keys it touched."""
+    spark = stream.sparkSession
+    create_log(spark, log_path, log_schema, current_schema)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(partial(df), log_path, batch_id)
+        update_current(df.sparkSession, log_path, log_schema, batch_id, key, current)
+
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -51,119 +60,100 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, output_mode:
 # -- latest post insights ----------------------------------------------------------
 def _top_rows(df: DataFrame) -> DataFrame:
     """Per post, the distinct rows at its greatest ``reg_date`` (ties that differ are all kept)."""
-    return rows_at_max(df.distinct(), POST_KEY, "reg_date").distinct()
+    return rows_at_max(df.select(*RAW_SCHEMAS["post_insights"].fieldNames()).distinct(), POST_KEY, "reg_date").distinct()
 
 
 def start_post_insights_latest(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                                available_now: bool = True, max_files_per_trigger: int | None = None,
                                file_glob: str | None = None) -> StreamingQuery:
     stream = read_feed_stream(spark, source, "post_insights", max_files_per_trigger, file_glob)
-    create_log(spark, log_path, RAW_SCHEMAS["post_insights"])
-    return _start(stream, lambda df, batch_id: write_batch(_top_rows(df), log_path, batch_id), checkpoint,
-                  available_now)
+    return _start(stream, log_path, checkpoint, RAW_SCHEMAS["post_insights"], _top_rows, "media_id", _top_rows,
+                  RAW_SCHEMAS["post_insights"], available_now)
 
 
 def current_post_insights(spark: SparkSession, log_path: str) -> DataFrame:
-    return _top_rows(read_log(spark, log_path, RAW_SCHEMAS["post_insights"]).drop("batch_id"))
-
-
-def _keep_batch(merge):
-    def fold(rows: DataFrame) -> DataFrame:
-        return merge(rows.drop("batch_id")).withColumn("batch_id", F.lit(None).cast("bigint"))
-    return fold
+    return read_current(spark, log_path, RAW_SCHEMAS["post_insights"])
 
 
 def compact_post_insights(spark: SparkSession, log_path: str):
     """Fold the post-insight log into a base table of the current rows."""
-    return compact(spark, log_path, RAW_SCHEMAS["post_insights"], _keep_batch(_top_rows))
+    return compact(spark, log_path, RAW_SCHEMAS["post_insights"], _top_rows)
 
 
 # -- follower series upsert -------------------------------------------------------------
+SERIES_LOG_SCHEMA = StructType([f for f in RAW_SCHEMAS["profile_series"].fields if f.name in SERIES_KEY + SERIES_ORDER])
+
+
 def _series_rows(df: DataFrame) -> DataFrame:
     return latest_per_key(df.select(*SERIES_KEY, *SERIES_ORDER), SERIES_KEY, SERIES_ORDER)
 
 
 def start_profile_series_upsert(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                                 available_now: bool = True, max_files_per_trigger: int | None = None,
-                               file_glob: str | None = None) -> StreamingQuery:
+                                file_glob: str | None = None) -> StreamingQuery:
     stream = read_feed_stream(spark, source, "profile_series", max_files_per_trigger, file_glob)
-    create_log(spark, log_path, SERIES_LOG_SCHEMA)
-    return _start(stream, lambda df, batch_id: write_batch(_series_rows(df), log_path, batch_id), checkpoint,
-                  available_now)
-
-
-SERIES_LOG_SCHEMA = StructType([f for f in RAW_SCHEMAS["profile_series"].fields if f.name in SERIES_KEY + SERIES_ORDER])
+    return _start(stream, log_path, checkpoint, SERIES_LOG_SCHEMA, _series_rows, "acnt_id", _series_rows,
+                  SERIES_LOG_SCHEMA, available_now)
 
 
 def current_profile_series(spark: SparkSession, log_path: str) -> DataFrame:
-    merged = _series_rows(read_log(spark, log_path, SERIES_LOG_SCHEMA).drop("batch_id"))
-    return merged.select("acnt_id", "base_ymd", "follower_cnt", "follow_cnt", "media_cnt", "reg_date")
+    return read_current(spark, log_path, SERIES_LOG_SCHEMA).select(
+        "acnt_id", "base_ymd", "follower_cnt", "follow_cnt", "media_cnt", "reg_date")
 
 
 def compact_profile_series(spark: SparkSession, log_path: str):
     """Fold the follower-series log into a base table of one row per (account, day)."""
-    return compact(spark, log_path, SERIES_LOG_SCHEMA, _keep_batch(_series_rows))
+    return compact(spark, log_path, SERIES_LOG_SCHEMA, _series_rows)
 
 
 # -- daily follow flows --------------------------------------------------------------
-def flow_state(stream: DataFrame, late_days: int | None = None) -> DataFrame:
-    """Running sums and counts of follows and unfollows per (account, day, handle) in the state store.
+FLOW_SUMS = ("in_sum", "in_n", "out_sum", "out_n")
+FLOW_LOG_SCHEMA = StructType([f for f in RAW_SCHEMAS["follow_flows"].fields if f.name in FLOW_KEY]
+                             + [StructField(c, LongType(), True) for c in FLOW_SUMS])
+FLOW_SCHEMA = StructType([f for f in FLOW_LOG_SCHEMA.fields if f.name in FLOW_KEY]
+                         + [StructField(c, DoubleType(), True) for c in ("new_follower", "unfollowed")])
 
-    With ``late_days`` the day becomes the event time of a watermark: state of
-    days more than ``late_days`` behind the newest day seen is evicted, and
-    rows arriving after that are dropped. Without it every day stays open, so
-    any late row still updates its day (exact, but state grows with days).
-    """
-    t, cnt = F.col("follow_type_nm"), F.col("follow_unfollow_cnt")
-    rows = stream.filter(t.isNotNull())
-    keys = list(FLOW_KEY)
-    if late_days is not None:
-        rows = (rows.withColumn("_day_ts", F.col("base_ymd").cast("timestamp"))
-                .withWatermark("_day_ts", f"{int(late_days)} days"))
-        keys = keys + ["_day_ts"]
-    state = (rows.groupBy(*keys)
-             .agg(F.sum(F.when(t == FOLLOW_IN, cnt)).alias("in_sum"), F.count(F.when(t == FOLLOW_IN, cnt)).alias("in_n"),
-                  F.sum(F.when(t == FOLLOW_OUT, cnt)).alias("out_sum"),
-                  F.count(F.when(t == FOLLOW_OUT, cnt)).alias("out_n")))
-    return state.drop("_day_ts")
 
+def _batch_flows(df: DataFrame) -> DataFrame:
+    """Sums and counts of a batch's follows and unfollows per (account, day, handle)."""
+    kind, count = F.col("follow_type_nm"), F.col("follow_unfollow_cnt")
+    return (df.filter(kind.isNotNull()).groupBy(*FLOW_KEY)
+            .agg(F.sum(F.when(kind == FOLLOW_IN, count)).alias("in_sum"),
+                 F.count(F.when(kind == FOLLOW_IN, count)).alias("in_n"),
+                 F.sum(F.when(kind == FOLLOW_OUT, count)).alias("out_sum"),
+                 F.count(F.when(kind == FOLLOW_OUT, count)).alias("out_n")))
 
-def start_follow_flows_daily(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                             available_now: bool = True, max_files_per_trigger: int | None = None,
-                             file_glob: str | None = None, late_days: int | None = None) -> StreamingQuery:
-    """Stateful aggregation in update mode: each batch logs the new state of the groups it changed."""
-    state = flow_state(read_feed_stream(spark, source, "follow_flows", max_files_per_trigger, file_glob), late_days)
-    create_log(spark, log_path, FLOW_LOG_SCHEMA)
-    return _start(state, lambda df, batch_id: write_batch(df, log_path, batch_id), checkpoint, available_now,
-                  output_mode="update")
 
+def _added_flows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*FLOW_KEY).agg(*[F.sum(c).alias(c) for c in FLOW_SUMS])
 
-FLOW_LOG_SCHEMA = StructType([f for f in RAW_SCHEMAS["follow_flows"].fields if f.name in FLOW_KEY]
-                             + [StructField(c, LongType(), True) for c in ("in_sum", "in_n", "out_sum", "out_n")])
 
+def _mean_flows(rows: DataFrame) -> DataFrame:
+    mean = lambda side: F.coalesce(F.try_divide(F.col(f"{side}_sum").cast("double"), F.col(f"{side}_n")), F.lit(0.0))
+    return (_added_flows(rows).filter((F.col("in_n") + F.col("out_n")) > 0)
+            .select(*FLOW_KEY, mean("in").alias("new_follower"), mean("out").alias("unfollowed")))
 
-def _latest_state(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, FLOW_KEY, ["batch_id"])
+
+def start_follow_flows_daily(spark: SparkSession, source: str, log_path: str, checkpoint: str,
+                             available_now: bool = True, max_files_per_trigger: int | None = None,
+                             file_glob: str | None = None) -> StreamingQuery:
+    """Each batch logs its own sums; they are added up on the keys it touched, so a late row updates its day."""
+    stream = read_feed_stream(spark, source, "follow_flows", max_files_per_trigger, file_glob)
+    return _start(stream, log_path, checkpoint, FLOW_LOG_SCHEMA, _batch_flows, "acnt_id", _mean_flows, FLOW_SCHEMA,
+                  available_now)
+
+
+def current_follow_flows(spark: SparkSession, log_path: str) -> DataFrame:
+    return read_current(spark, log_path, FLOW_SCHEMA).select(*FLOW_KEY, "new_follower", "unfollowed")
 
 
 def compact_follow_flows(spark: SparkSession, log_path: str):
-    """Fold the follow-flow log into a base table of the latest state per (account, day, handle)."""
-    return compact(spark, log_path, FLOW_LOG_SCHEMA, _latest_state)
+    """Fold the follow-flow log into a base table of sums per (account, day, handle)."""
+    return compact(spark, log_path, FLOW_LOG_SCHEMA, _added_flows)
 
 
-def current_follow_flows(spark: SparkSession, log_path: str) -> DataFrame:
-    latest = _latest_state(read_log(spark, log_path, FLOW_LOG_SCHEMA))
-    return (latest.filter((F.col("in_n") + F.col("out_n")) > 0)
-            .select(*FLOW_KEY,
-                    F.coalesce(F.try_divide(F.col("in_sum").cast("double"), F.col("in_n")), F.lit(0.0)).alias("new_follower"),
-                    F.coalesce(F.try_divide(F.col("out_sum").cast("double"), F.col("out_n")), F.lit(0.0)).alias("unfollowed")))
-
-
-def run_to_end(query: StreamingQuery, timeout_s: int = 1800) -> None:
-    """Wait for an available-now query to finish; raise its failure."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("streaming query did not finish in time")
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until an available-now query has read all there is; raise its failure."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

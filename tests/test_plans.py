@@ -27,3 +27,23 @@ def test_scans_read_only_needed_columns(spark):
     text = plan_text(Q.post_efficiency(spark, data_dir("sf0.001")))
     posts_scans = [line for line in text.splitlines() if "posts.parquet" in line and "ReadSchema" in line]
     assert posts_scans and all("media_cn" in line or "reg_dt" not in line for line in posts_scans)
+
+
+def test_connected_metrics_read_no_captions(spark):
+    scans = [line for line in plan_text(Q.connected_scorecard(spark, data_dir("sf0.001"))).splitlines()
+             if "post_insights.parquet" in line]
+    assert scans and not any("media_cn" in line for line in scans)
+    assert "media_cn" in Q.prepare_connected(spark, data_dir("sf0.001")).columns
+
+
+def test_posts_are_dealt_by_more_than_the_account(spark):
+    """With shuffle joins only, repeats are dropped on (account, post, caption) before the account join."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_text(Q.prepare_public(spark, data_dir("sf0.001"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    scan = next(i for i, line in enumerate(lines) if "posts.parquet" in line)
+    above = next(line for line in reversed(lines[:scan]) if "Exchange hashpartitioning" in line)
+    assert "media_id" in above and "media_cn" in above

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorlens.plans.jobs import run_connected_job, run_public_job
-from creatorlens.schemas import PUBLIC_SCORE_COLUMNS
-from creatorlens.sinks import export_csv, read_csv_export, read_scores
-from creatorlens.sources.ingest import ingest_connected_snapshots, ingest_public_snapshots
+from creatorlens.schemas import PUBLIC_SCORE_COLUMNS, RAW_SCHEMAS
+from creatorlens.sinks import export_csv, publish_scores, read_csv_export, read_scores
+from creatorlens.sources.ingest import ingest_connected_snapshots, ingest_public_snapshots, land, read_quarantine
 from frames import data_dir, normalized, spark_rows
 
 
@@ -86,14 +86,39 @@ def test_quarantine_reasons(spark, scratch_dir):
             ("12x", "b", "N", 5, 1, 1, dt.date(2025, 1, 1), 2025, 1),
             (None, "c", "N", 5, 1, 1, dt.date(2025, 1, 1), 2025, 1),
             ("456", "d", "N", -1, 1, 1, dt.date(2025, 1, 1), 2025, 1)]
-    from creatorlens.schemas import RAW_SCHEMAS
-    from creatorlens.sources.ingest import land
     raw = spark.createDataFrame(rows, RAW_SCHEMAS["profiles"])
     out = os.path.join(scratch_dir, "q")
     res = land(spark, raw, "profiles", out, ("year", "week")).first()
     assert (res.rows_read, res.rows_written, res.rows_quarantined) == (4, 1, 3)
-    reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine/profiles").collect())
+    reasons = sorted(r.reason for r in read_quarantine(spark, out, "profiles").collect())
     assert reasons == ["acnt_id not digits", "negative follower_cnt", "null acnt_id"]
+    land(spark, raw.filter("acnt_id = '123'"), "profiles", out, ("year", "week"))
+    assert read_quarantine(spark, out, "profiles").count() == 0  # the corrected rerun clears it
+
+
+def test_null_partitions_and_line_breaks_in_ids(spark, scratch_dir):
+    # Made-up corrupt feed rows for the test.
+    rows = [("123", "a", "N", 5, 1, 1, dt.date(2025, 1, 1), None, 1), ("1\n", "b", "N", 5, 1, 1, dt.date(2025, 1, 1), 2025, 1)]
+    out = os.path.join(scratch_dir, "q")
+    got = land(spark, spark.createDataFrame(rows, RAW_SCHEMAS["profiles"]), "profiles", out, ("year", "week")).collect()
+    assert [(r.rows_read, r.rows_written, r.rows_quarantined) for r in got] == [(1, 0, 1)] * 2
+    late = [("1", "a", dt.date(2025, 1, 1), None)]
+    got = land(spark, spark.createDataFrame(late, RAW_SCHEMAS["profile_insights"]), "profile_insights", out,
+               ("load_date",), {"load_date": F.to_date("reg_date")}).first()
+    assert (got.load_date, got.rows_written, got.rows_quarantined) == (None, 1, 0)
+
+
+def test_empty_and_failed_reruns(spark, scratch_dir):
+    table, day = os.path.join(scratch_dir, "scores"), dt.date(2025, 1, 2)
+    scores = spark.createDataFrame([("1", 2.0)], "acnt_id string, activity_score double")
+    publish_scores(scores, table, day, "public")
+    first = read_scores(spark, table)
+    with pytest.raises(Exception, match="broken"):
+        publish_scores(scores.withColumn("acnt_nm", F.raise_error(F.lit("broken")).cast("string")), table, day, "public")
+    assert read_scores(spark, table).count() == 1
+    publish_scores(scores.limit(0), table, day, "public")
+    assert read_scores(spark, table).count() == 0
+    assert first.collect()[0].acnt_id == "1"  # an earlier result stays readable
 
 
 def test_score_history_follows_published_runs(spark):

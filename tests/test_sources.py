@@ -5,7 +5,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from creatorlens.plans.campaign import REPORT_DISPLAY_NAMES, with_display_names
 from creatorlens.sources.tables import read_daily_folders, read_raw, read_table
 from frames import data_dir
 
@@ -21,10 +20,3 @@ def test_daily_folders_round_trip(spark, scratch_dir):
     want = read_table(spark, root, "post_insights").filter(F.to_date("reg_date").isin(*days))
     assert back.count() == want.count() > 0
     assert back.filter(F.to_date("reg_date") != F.col("load_date")).count() == 0
-
-
-def test_display_names(spark):
-    df = spark.createDataFrame([("1", 1.0, 2.0)], "acnt_id string, upload_interval_score double, avg_post_efficiency double")
-    out = with_display_names(df)
-    assert out.columns == ["acnt_id", REPORT_DISPLAY_NAMES["upload_interval_score"],
-                           REPORT_DISPLAY_NAMES["avg_post_efficiency"]]

@@ -1,11 +1,15 @@
 """Streaming upkeep ends equal to the batch answer, across batches and a restart."""
 
+import datetime as dt
 import os
 
-import pyarrow.parquet as pq
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from creatorlens.operators.metrics import pivot_follow_flows
+from creatorlens.schemas import RAW_SCHEMAS
 from creatorlens.sources.tables import read_table
 from creatorlens.streaming import jobs as ST
 from frames import data_dir, normalized, spark_rows
@@ -77,10 +81,21 @@ def test_series_upsert_equals_batch_answer_without_compaction(spark, scratch_dir
     assert normalized(spark_rows(got)) == normalized([tuple(r) for r in want])
 
 
-def test_follow_flows_with_a_lateness_bound(spark, scratch_dir):
-    """With a generous bound nothing in the feed is late, so the result stays exact."""
-    import functools
-    start = functools.partial(ST.start_follow_flows_daily, late_days=400)
-    got = _run_in_two_goes(spark, scratch_dir, "follow_flows", start, ST.current_follow_flows)
-    want = pivot_follow_flows(read_table(spark, data_dir("sf0.01"), "follow_flows"))
-    assert normalized(spark_rows(got)) == normalized(spark_rows(want.select(*got.columns)))
+def test_tables_are_plain_parquet_after_each_batch_and_compaction_repeats(spark, scratch_dir):
+    # Made-up flow rows; the second batch brings a late row for the first day.
+    day, later = dt.date(2025, 1, 1), dt.datetime(2025, 1, 3)
+    batches = [[("1", "a", day, "FOLLOWER", 10, later), ("2", "b", day, "FOLLOWER", 3, later)],
+               [("1", "a", day, "FOLLOWER", 20, later), ("1", "a", day, "NON_FOLLOWER", 4, later)]]
+    incoming, log = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "log")
+    want = [{("1", 10.0, 0.0), ("2", 3.0, 0.0)}, {("1", 15.0, 4.0), ("2", 3.0, 0.0)}]
+    for rows, expected in zip(batches, want):
+        spark.createDataFrame(rows, RAW_SCHEMAS["follow_flows"]).write.mode("append").parquet(incoming)
+        ST.run_to_end(ST.start_follow_flows_daily(spark, incoming, log, os.path.join(scratch_dir, "ckpt")))
+        stored = spark.read.parquet(f"{log}_current").filter("acnt_id IS NOT NULL")
+        assert {(r.acnt_id, r.new_follower, r.unfollowed) for r in stored.collect()} == expected
+        assert ST.compact_follow_flows(spark, log) == ST.compact_follow_flows(spark, log)
+
+
+def test_a_missing_log_raises(spark, scratch_dir):
+    with pytest.raises(AnalysisException):
+        ST.compact_follow_flows(spark, os.path.join(scratch_dir, "nothing"))
