@@ -1,4 +1,4 @@
-"""A change log of micro-batch results with merge-on-read and compaction.
+"""A change log of micro-batch results with a stored current table and compaction.
 
 Each micro-batch writes its partial result to its own folder
 ``<path>/batch_id=<n>`` with overwrite, so a batch replayed after a restart
