@@ -60,24 +60,36 @@ def _shard_key(hashes: np.ndarray, shards: int) -> np.ndarray:
     return (hashes >> np.uint64(32)) % np.uint64(shards) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
+def _ordered_places(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The places of ``keys`` (of so many bits) in ascending order; key and place are sorted as one number if they fit."""
+    low = len(keys).bit_length()
+    if bits + low > 64:
+        return np.argsort(keys)
+    both = np.sort(keys << np.uint64(low) | np.arange(len(keys), dtype=np.uint64))
+    return (both & np.uint64((1 << low) - 1)).astype(np.int64)
+
+
 def repeated_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of ``text`` in order and whether each starts a new interval, i.e. differs from the one
     before it within ``length`` bytes."""
     n = len(text)
-    ring = np.r_[text, np.resize(text, 8)].astype(np.uint64)
-    rank, step = np.zeros(n, np.uint64), 8
-    for i in range(8):
-        rank = rank << np.uint64(8) | ring[i:i + n]
-    order = np.argsort(rank)
-    while step < length:  # sort by as many of the ranks that follow each other as fit into 64 bits
+    room = 64 - n.bit_length()  # bits for a key beside a place in the text
+    present = np.bincount(text, minlength=256) > 0
+    code = (np.cumsum(present) - 1).astype(np.uint64)[text]
+    bits = max(int(code.max()).bit_length(), 1)
+    rank, step = code, room // bits
+    for i in range(1, step):
+        rank = rank << np.uint64(bits) | np.roll(code, -i)
+    order = _ordered_places(rank, step * bits)
+    while step < length:  # sort by as many of the ranks that follow each other as fit
         ordered = rank[order]
         place = np.empty(n, np.uint64)
         place[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
         bits = max(int(place.max()).bit_length(), 1)
-        rank, times = place, min(64 // bits, -(-length // step))
+        rank, times = place, min(max(room // bits, 2), -(-length // step))
         for i in range(1, times):
             rank = rank << np.uint64(bits) | np.roll(place, -i * step)
-        order, step = np.argsort(rank), times * step
+        order, step = _ordered_places(rank, times * bits), times * step
     order = order.astype(np.int32)
     transform, first = text[order - 1], text[order]
     after = np.argsort(transform, kind="stable").astype(np.int32)  # where the suffix one byte shorter stands
@@ -89,10 +101,14 @@ def repeated_strings(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray
     open_ = np.flatnonzero(~boundary & ~near).astype(np.int32)
     here, above, new = after[open_], after[open_ - 1], np.flatnonzero(boundary)
     for _ in range(length - 1):
-        found = np.zeros(n, bool)
-        found[new] = True
-        count = np.cumsum(found, dtype=np.int32)
-        split = count[here] != count[above]
+        if 16 * len(open_) < n:  # look the few open places up among the new boundaries
+            ordered = np.sort(new)
+            split = np.searchsorted(ordered, here, "right") != np.searchsorted(ordered, above, "right")
+        else:
+            found = np.zeros(n, bool)
+            found[new] = True
+            count = np.cumsum(found, dtype=np.int32)
+            split = count[here] != count[above]
         extended = before[new]
         new = np.concatenate([extended[near[extended] & ~boundary[extended]], open_[split]])
         if not len(new):
