@@ -59,7 +59,7 @@ SELECT acnt_id, base_ymd, acnt_nm,
   coalesce(avg(follow_unfollow_cnt) FILTER (WHERE follow_type_nm = 'NON_FOLLOWER'), 0) AS unfollowed
 FROM follow_flows WHERE follow_type_nm IS NOT NULL
 GROUP BY acnt_id, base_ymd, acnt_nm
-HAVING count(follow_unfollow_cnt) FILTER (WHERE follow_type_nm IN ('FOLLOWER', 'NON_FOLLOWER')) > 0""",
+HAVING count(follow_unfollow_cnt) > 0""",
 }
 # The streamed follow-flow pivot ends equal to the batch pivot over the whole table.
 ORACLE_SQL["stream_follow_flows_daily"] = ORACLE_SQL["pivot_follow_flows"]

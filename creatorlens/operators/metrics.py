@@ -229,7 +229,7 @@ FOLLOW_OUT = "NON_FOLLOWER"
 def pivot_follow_flows(flows: DataFrame) -> DataFrame:
     """Mean new follows and unfollows per (account, day, handle); a missing flow type counts 0.
 
-    Written as conditional means rather than ``pivot`` so the two output
+    Counts of other types enter neither mean but keep their row. Written as conditional means rather than ``pivot`` so the two output
     columns exist even when a flow type is absent from the whole input.
     """
     typed = flows.filter(F.col("follow_type_nm").isNotNull())
@@ -238,7 +238,7 @@ def pivot_follow_flows(flows: DataFrame) -> DataFrame:
     return (typed.groupBy("acnt_id", "base_ymd", "acnt_nm")
             .agg(F.avg(F.when(t == FOLLOW_IN, cnt)).alias("new_follower"),
                  F.avg(F.when(t == FOLLOW_OUT, cnt)).alias("unfollowed"),
-                 F.count(F.when(t.isin(FOLLOW_IN, FOLLOW_OUT), cnt)).alias("_n"))
+                 F.count(cnt).alias("_n"))
             .filter(F.col("_n") > 0)
             .select("acnt_id", "base_ymd", "acnt_nm",
                     F.coalesce("new_follower", F.lit(0.0)).alias("new_follower"),

@@ -18,8 +18,8 @@ PEER_GROUP = ("main_category", "influencer_scale_type")
 
 
 def latest_profiles(profiles: DataFrame) -> DataFrame:
-    """One profile row per account: latest collection day, then the greatest follower count."""
-    return latest_per_key(profiles, ["acnt_id"], ["base_ymd", "follower_cnt"])
+    """One profile row per account: latest collection day, then the greatest follower and post counts."""
+    return latest_per_key(profiles, ["acnt_id"], ["base_ymd", "follower_cnt", "media_cnt", "acnt_nm", "acnt_conn_yn"])
 
 
 def latest_series(series: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ flows AS (
   WHERE CAST(reg_date AS DATE) = DATE '2025-01-02' AND follow_type_nm IS NOT NULL
     AND acnt_id IN (SELECT acnt_id FROM accounts)
   GROUP BY acnt_id, base_ymd, acnt_nm
-  HAVING count(follow_unfollow_cnt) FILTER (WHERE follow_type_nm IN ('FOLLOWER', 'NON_FOLLOWER')) > 0),
+  HAVING count(follow_unfollow_cnt) > 0),
 first_flow AS (
   SELECT acnt_id, new_follower, unfollowed FROM (
     SELECT *, row_number() OVER (PARTITION BY acnt_id ORDER BY base_ymd, acnt_nm) AS rn FROM flows) WHERE rn = 1),

@@ -71,13 +71,13 @@ class PublicRun:
 
     @cached_property
     def cohort_posts(self) -> DataFrame:
-        """Later-week posts of the cohort, one per (account, post, caption).
+        """Later-week posts of the cohort, one per (account, post, caption), with its earliest time.
 
         Repeats are dropped before the join on the account, so the aggregate spreads an
         account's posts over all tasks instead of inheriting the join's partitioning.
         """
         return (self.snapshot("posts", 1).groupBy("acnt_id", "media_id", "media_cn")
-                .agg(F.max("reg_dt").alias("reg_dt"))
+                .agg(F.min("reg_dt").alias("reg_dt"))
                 .join(self.cohort.select("acnt_id"), "acnt_id", "left_semi"))
 
     @cached_property

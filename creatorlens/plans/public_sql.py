@@ -27,7 +27,7 @@ cur_counts AS (
       cmnt_cnt DESC NULLS LAST) AS rn
     FROM post_counts WHERE year = 2025 AND week = 1) WHERE rn = 1),
 cur_posts AS (
-  SELECT acnt_id, media_id, media_cn, max(reg_dt) AS reg_dt FROM posts
+  SELECT acnt_id, media_id, media_cn, min(reg_dt) AS reg_dt FROM posts
   WHERE year = 2025 AND week = 1 AND acnt_id IN (SELECT acnt_id FROM cohort)
   GROUP BY acnt_id, media_id, media_cn),
 raw_rows AS (

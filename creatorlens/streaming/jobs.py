@@ -107,7 +107,7 @@ def compact_profile_series(spark: SparkSession, log_path: str):
 
 
 # -- daily follow flows --------------------------------------------------------------
-FLOW_SUMS = ("in_sum", "in_n", "out_sum", "out_n")
+FLOW_SUMS = ("in_sum", "in_n", "out_sum", "out_n", "any_n")
 FLOW_LOG_SCHEMA = StructType([f for f in RAW_SCHEMAS["follow_flows"].fields if f.name in FLOW_KEY]
                              + [StructField(c, LongType(), True) for c in FLOW_SUMS])
 FLOW_SCHEMA = StructType([f for f in FLOW_LOG_SCHEMA.fields if f.name in FLOW_KEY]
@@ -121,7 +121,7 @@ def _batch_flows(df: DataFrame) -> DataFrame:
             .agg(F.sum(F.when(kind == FOLLOW_IN, count)).alias("in_sum"),
                  F.count(F.when(kind == FOLLOW_IN, count)).alias("in_n"),
                  F.sum(F.when(kind == FOLLOW_OUT, count)).alias("out_sum"),
-                 F.count(F.when(kind == FOLLOW_OUT, count)).alias("out_n")))
+                 F.count(F.when(kind == FOLLOW_OUT, count)).alias("out_n"), F.count(count).alias("any_n")))
 
 
 def _added_flows(rows: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _added_flows(rows: DataFrame) -> DataFrame:
 
 def _mean_flows(rows: DataFrame) -> DataFrame:
     mean = lambda side: F.coalesce(F.try_divide(F.col(f"{side}_sum").cast("double"), F.col(f"{side}_n")), F.lit(0.0))
-    return (_added_flows(rows).filter((F.col("in_n") + F.col("out_n")) > 0)
+    return (_added_flows(rows).filter(F.col("any_n") > 0)
             .select(*FLOW_KEY, mean("in").alias("new_follower"), mean("out").alias("unfollowed")))
 
 

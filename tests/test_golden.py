@@ -105,7 +105,7 @@ def test_follow_flow_pivot_and_net_flow(spark):
         "acnt_id string, acnt_nm string, base_ymd date, follow_type_nm string, follow_unfollow_cnt long")
     piv = M.pivot_follow_flows(flows)
     got = {r.acnt_id: (r.new_follower, r.unfollowed) for r in piv.collect()}
-    assert got == {"a": (1.5, 0.0), "b": (30.0, 10.0)}
+    assert got == {"a": (1.5, 0.0), "b": (30.0, 10.0), "e": (0.0, 0.0)}  # another flow type keeps its row
     fol = spark.createDataFrame([("a", 0), ("b", 1000)], "acnt_id string, follower_cnt long")
     net = {r.acnt_id: (r.unfollow_rate, r.net_gain, r.follower_retention_rate)
            for r in M.follower_net_flow(piv, fol).collect()}
