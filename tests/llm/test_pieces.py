@@ -16,7 +16,7 @@ def model_file():
 
 
 def test_pieces_equal_those_of_the_library_for_the_same_scores(model_file):
-    """The library, given a unigram model with the scores used here, is the judge."""
+    """The library, given a unigram model with the scores used here, gives the expected pieces."""
     model = PieceModel(model_file)
     proto = sentencepiece_model_pb2.ModelProto()
     with open(model_file, "rb") as f:
@@ -26,14 +26,14 @@ def test_pieces_equal_those_of_the_library_for_the_same_scores(model_file):
         p.score = float(score)
         if p.type == 4:  # pieces of several blanks, which the library would not score
             p.type = 1
-    judge = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
     rng = random.Random(4)
     english = "the quick brown fox jumps over a lazy dog and questions international organizations".split()
     texts = [t or "" for t in odd_texts()] + [" ".join(rng.choices(english, k=30)) for _ in range(20)]
     texts += ["a   b    c  ", "tab\tand\n\nlines \n x", sentence(rng, 200), "日本語のテキスト", "ᚠᛇᚻ rare 🜁"]
     total = lambda ids: sum(float(model.scores[i]) for i in ids)
     for t, got in zip(texts, encode_texts(model, texts, {})):
-        want = judge.encode(t)
+        want = library.encode(t)
         assert got.tolist() == want or total(got) == pytest.approx(total(want), abs=1e-3), t[:80]
 
 
