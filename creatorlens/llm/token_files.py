@@ -30,40 +30,55 @@ MIN_COUNT = 24  # a pair is frequent from this many places in a shard
 MIN_GAIN = 0.02  # compression ends with the round that shortens a shard by less than this share
 _FACTORS = range(40503, 40503 + 2 * 64, 2)  # one hash function for each round
 _KNOWN_WORDS = 1_000_000  # distinct words remembered by a Python worker
-_WORDS_AT_ONCE = 1 << 16
+_MARKS = b".,;:!?"  # marks that end words
 SHARD_SCHEMA = ("first_doc long, n_ids long, first_rule long, doc_ids binary, doc_sizes binary, rules binary, "
                 "rule_sizes binary, symbols binary")
 
 
+class _KnownWords(dict):
+    """The ids of words as little-endian uint32, asked of the tokenizer when a word first comes."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if not (stem.isalpha() and stem.islower()):  # a-z only
+            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        elif len(stem) < len(word):
+            found = self[stem] + self[word[len(stem):]]
+        else:  # nothing to normalise or to cut
+            found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.decode())])
+        self[word] = found
+        return found
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer, asking it only once for each distinct word.
 
     Its pre-tokenizer drops white space, so the ids of a text are those of its
-    words one after the other; words are cut at ASCII white space only.
+    words one after the other; words are cut at ASCII white space only. It
+    also cuts marks off the letters before them and leaves a-z as they are.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
         self.ignores_case = '"Lowercase"' in tokenizer_json
+        self.known = _KnownWords(Tokenizer.from_str(tokenizer_json))
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
-        data = [t.encode("utf-8", "replace") for t in texts]
-        # The tokenizer ignores case, except in its special tokens.
-        words = [(d.lower() if self.ignores_case and b"<|" not in d else d).split() for d in data]
         if len(self.known) > _KNOWN_WORDS:
-            self.known = {}
-        missing = list(set().union(*words) - self.known.keys())
-        for at in range(0, len(missing), _WORDS_AT_ONCE):
-            part = missing[at:at + _WORDS_AT_ONCE]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            ids = [e.ids for e in found]
-            data = np.fromiter((i for x in ids for i in x), "<u4").tobytes()
-            ends = np.cumsum([0, *map(len, ids)]) * 4
-            self.known.update(zip(part, [data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self.known.clear()
+        found = []
+        for text in texts:
+            data = text.encode("utf-8", "replace")
+            # The tokenizer ignores case, except in its special tokens.
+            words = (data.lower() if self.ignores_case and b"<|" not in data else data).split()
+            found.append(b"".join(map(self.known.__getitem__, words)))
+        return found
 
 
 @lru_cache(maxsize=1)
