@@ -10,6 +10,7 @@ the ISO weeks before 2 January 2025, the connected job the loads of 1 and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from creatorlens.schemas import PUBLIC_SCORE_COLUMNS, SCORE_TABLE_SCHEMA
 from creatorlens.session import fresh_dir
 from creatorlens.sinks import export_csv, published_runs, read_csv_export, read_scores
 from creatorlens.sources import ingest as IN
-from creatorlens.sources.feeds import read_feed_copies
+from creatorlens.sources.feeds import StackedTables
 from creatorlens.streaming import jobs as ST
 
 PUBLIC_AS_OF = dt.date(2025, 1, 2)
@@ -461,9 +462,9 @@ def ingest_connected_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return IN.ingest_connected_snapshots(spark, root, fresh_dir(spark, "landing_connected"))
 
 
-def union_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles stacked from the available feed copies, tagged with their feed."""
-    return read_feed_copies(spark, {"in_house": root}, "profiles")
+def scorecard_of_copies(spark: SparkSession, root: str, copies: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """Unscaled public scorecard over feeds that arrive in several copies (per copy, its tables by name)."""
+    return PublicRun.for_date(StackedTables(spark, root, copies), PUBLIC_AS_OF, WEEKS_BACK).scorecard
 
 
 def _stream(spark: SparkSession, root: str, table: str, start, current) -> DataFrame:
@@ -488,11 +489,9 @@ def stream_profile_series_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_main_category(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted main category of unlabelled posting accounts from their captions."""
+    """Predicted main category of unlabelled posting accounts from their captions; logs the held-out accuracy."""
     t = CreatorTables(spark, root)
-    return _predict_category(t.posts, t.post_insights, t.category_labels)
-
-
+    return _predict_category(t.posts, t.post_insights, t.category_labels)[0]
 
 
 HISTORY_RUNS = (dt.date(2025, 1, 2), dt.date(2025, 1, 7))

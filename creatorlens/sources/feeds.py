@@ -1,4 +1,4 @@
-"""Stacking in-house and external copies of a feed."""
+"""Stacking in-house and external copies of the public feeds."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.sources.tables import read_table
+from creatorlens.schemas import PUBLIC_FEEDS
+from creatorlens.sources.tables import CreatorTables, conform
 
 
 def union_feeds(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,6 +25,17 @@ def union_feeds(frames: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def read_feed_copies(spark: SparkSession, roots: Mapping[str, str], table: str) -> DataFrame:
-    """One feed table read from several roots (e.g. in-house and external) and stacked."""
-    return union_feeds({feed: read_table(spark, root, table) for feed, root in roots.items()})
+class StackedTables(CreatorTables):
+    """The creator tables below ``root``, with the public feeds stacked from several copies.
+
+    ``copies`` gives, per copy (e.g. in-house and external), its tables by name. A
+    copy may lack some of the feeds; a feed that no copy has is read from ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, copies: Mapping[str, Mapping[str, DataFrame]]):
+        super().__init__(spark, root)
+        self.copies = copies
+
+    def table(self, name: str) -> DataFrame:
+        frames = {copy: conform(tables[name], name) for copy, tables in self.copies.items() if name in tables}
+        return union_feeds(frames) if name in PUBLIC_FEEDS and frames else super().table(name)

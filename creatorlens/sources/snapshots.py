@@ -8,12 +8,18 @@ told apart by the calendar day of their load time ``reg_date``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import day_range
+from creatorlens.schemas import RAW_SCHEMAS
+from creatorlens.sources.tables import conform, read_table_at
+
+log = logging.getLogger("creatorlens.snapshots")
 
 Week = tuple[int, int]
 
@@ -104,6 +110,29 @@ def daily_snapshot_pair(series: DataFrame, as_of: dt.date, offsets: tuple[int, i
     return prev.unionByName(cur)
 
 
+def daily_folder_pairs(spark: SparkSession, store: str, names: Iterable[str], as_of: dt.date,
+                       offsets: tuple[int, int] = (8, 7)) -> dict[str, DataFrame]:
+    """Per feed, all rows of the two daily folders that a connected run compares, tagged 'prev' and 'cur'.
+
+    Folders are ``<store>/<feed>/YYYY-MM-DD``; no other is read. A feed that lacks either gives no
+    rows and is logged. Files that cannot be read raise.
+    """
+    days = dict(zip(("prev", "cur"), snapshot_days(as_of, offsets)))
+    pairs = {}
+    for name in names:
+        try:
+            prev, cur = [read_table_at(spark, f"{store.rstrip('/')}/{name}/{day.isoformat()}", name)
+                         .select(F.lit(which).alias("snapshot"), "*") for which, day in days.items()]
+            pairs[name] = prev.unionByName(cur)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("%s lacks a daily folder of %s: %s", name, " and ".join(map(str, days.values())), e)
+            empty = conform(spark.createDataFrame([], RAW_SCHEMAS[name]), name)
+            pairs[name] = empty.select(F.lit("").alias("snapshot"), "*")
+    return pairs
+
+
 def require_days(tables: Mapping[str, DataFrame], days: Iterable[dt.date], ts: str = "reg_date") -> None:
     """Raise :class:`SnapshotMissing` unless every table has rows loaded on every day."""
     days = sorted(set(days))

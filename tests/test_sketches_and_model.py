@@ -36,14 +36,18 @@ def test_quartiles_within_rank_tolerance(spark):
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, 0.01 * n)
 
 
-def test_category_model_held_out_accuracy(spark):
+def test_category_model_reports_held_out_accuracy(spark):
     t = CreatorTables(spark, data_dir("sf0.01"))
-    tokens = CM.token_counts(CM.caption_documents(t.posts, t.post_insights))
-    labels = CM.training_labels(t.category_labels)
-    held = (F.col("acnt_id").cast("decimal(20,0)") % 5) == 0
-    res = CM.held_out_accuracy(tokens, labels, held)
-    assert res["accounts"] > 0
-    assert res["accuracy"] >= 0.7 and res["accuracy"] > res["baseline"], res
+    _, report = CM.predict_main_category(t.posts, t.post_insights, t.category_labels)
+    assert report["accounts"] > 0
+    assert report["accuracy"] >= 0.7 and report["accuracy"] > report["baseline"], report
+
+
+def test_category_model_without_any_label(spark):
+    t = CreatorTables(spark, data_dir("sf0.001"))
+    found, report = CM.predict_main_category(t.posts, t.post_insights, t.category_labels.limit(0))
+    assert report["accuracy"] is None
+    assert {r.predicted_category for r in found.collect()} == {None}
 
 
 def test_category_predictions_cover_unlabelled_accounts(spark):
