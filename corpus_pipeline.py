@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creatorlens.llm import exact_dedup, mixing, pieces, simhash, toxicity
-from creatorlens.llm.frames import read_documents
+from creatorlens.llm.frames import read_documents, with_file_position
 from creatorlens.llm.queries import read_labels, tokenizer_path
 from creatorlens.session import cut_lineage
 
@@ -39,8 +39,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every text gets its piece ids."""
-    return pieces.encode(docs, tokenizer_path("piece_bpe_32k.model"))
+    """Every text gets its piece ids and its training_position, by which the result is sorted."""
+    ordered = (with_file_position(docs, "training_position").repartitionByRange("training_position")
+               .sortWithinPartitions("training_position"))
+    return pieces.encode(ordered, tokenizer_path("piece_bpe_32k.model"))
 
 
 STAGES = [

@@ -50,6 +50,24 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], values: dict[st
             .drop("_range", *[f"_{k}_{n}" for n in values for k in ("start", "in")]))
 
 
+def with_file_position(stored: DataFrame, name: str) -> DataFrame:
+    """Add each row's place, from 0, in a table that was written in order as Parquet and is read from its files.
+
+    Spark packs files into partitions by size, so the order of the rows read is not the one written. The
+    numbers in the names of the part files and the row numbers inside them restore it. Only the row counts of the
+    files are brought together and broadcast.
+    """
+    number = lambda pattern: F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).try_cast("long")
+    file = F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("piece"),
+                    F.col("_metadata.file_name").alias("name"))
+    files = stored.select(file.alias("_file")).groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    rows = stored.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return rows.join(F.broadcast(starts), "_file").withColumn(name, F.col("_start") + F.col("_row")).drop(
+        "_file", "_row", "_start")
+
+
 def next_in_order(ids: DataFrame, column: str, name: str = "next_id") -> DataFrame:
     """Each value of the unique ``column`` with the next larger one; the last is followed by the first."""
     parts = cut_lineage(ids.select(column).repartitionByRange(column).withColumn("_range", F.spark_partition_id()),

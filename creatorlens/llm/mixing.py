@@ -113,7 +113,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Seq
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:
-    """The documents in training order: one row per copy that ``plan_mix`` takes, all columns of ``docs`` kept."""
+    """The documents in training order: one row per copy that ``plan_mix`` takes, all columns of ``docs`` kept.
+
+    Once written, the order lies in the part files; ``frames.with_file_position`` reads it back.
+    """
     plan = plan_mix(docs, **settings).select(F.col("doc_id").alias("_id"), F.explode("points").alias("_due"))
     return (docs.join(plan, docs["doc_id"] == plan["_id"]).repartitionByRange("_due", "doc_id")
             .sortWithinPartitions("_due", "doc_id").drop("_id", "_due"))
