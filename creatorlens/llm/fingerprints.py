@@ -4,7 +4,7 @@ A text's sketch keeps every hash of its five-word shingles that lies below a
 fixed fraction of the hash range. As the threshold does not depend on the text,
 the union of two sketches is the sketch of both texts together, and the overlap
 of two sketches estimates resemblance and containment even between a note and
-a book. The smallest hash is kept as well, so that short texts are comparable.
+a book. The smallest hashes are kept in any case, so that short texts are comparable.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from creatorlens.llm.frames import lower_ascii, next_in_order, text_or_empty
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
+LEAST = 32  # so many of the smallest hashes are kept even above the threshold
 _RANGE = 2 ** 63
 
 
@@ -40,18 +41,26 @@ def shingle_hashes(words: str, shingle: int = SHINGLE_WORDS) -> Column:
 
 def add_sketch(df: DataFrame, text: str, name: str, shingle: int = SHINGLE_WORDS,
                fraction: float = FRACTION) -> DataFrame:
-    """Add the sketch of column ``text`` as ``name``."""
+    """Add the sketch of column ``text`` as ``name``, its hashes ascending."""
     below = int(_RANGE * fraction)
+    ascending = lambda hashes: F.sort_array(F.array_distinct(hashes))
     return (df.withColumn("_words", word_hashes(F.col(text)))
             .withColumn("_hashes", shingle_hashes("_words", shingle))
-            .withColumn(name, F.array_sort(F.array_distinct(F.concat(
-                F.filter("_hashes", lambda h: h < below), F.array(F.array_min("_hashes"))))))
-            .drop("_words", "_hashes"))
+            .withColumn("_below", ascending(F.filter("_hashes", lambda h: h < below)))
+            .withColumn(name, F.when(F.size("_below") >= LEAST, F.col("_below")).otherwise(
+                F.slice(ascending(F.col("_hashes")), 1, LEAST)))
+            .drop("_words", "_hashes", "_below"))
+
+
+def _complete_to(sketch: Column, fraction: float) -> Column:
+    """The largest value up to which ``sketch`` has all hashes of its text; a short text's sketch has every one."""
+    return F.when(F.size(sketch) < LEAST, F.lit(_RANGE - 1)).otherwise(
+        F.greatest(F.lit(int(_RANGE * fraction) - 1), F.element_at(sketch, -1)))
 
 
 def _shared(a: Column, b: Column, fraction: float) -> tuple[Column, Column, Column]:
     """The hashes of both sketches up to the largest value for which both are complete."""
-    complete = F.greatest(F.lit(int(_RANGE * fraction)), F.least(F.get(a, F.lit(0)), F.get(b, F.lit(0))))
+    complete = F.least(_complete_to(a, fraction), _complete_to(b, fraction))
     cut = lambda s: F.filter(s, lambda h: h <= complete)
     return cut(a), cut(b), F.size(F.array_intersect(cut(a), cut(b)))
 
@@ -70,8 +79,7 @@ def containment(a: Column, b: Column, fraction: float = FRACTION) -> Column:
 
 def merge_sketches(a: Column, b: Column, fraction: float = FRACTION) -> Column:
     """The sketch of two texts taken together."""
-    union = F.array_sort(F.array_union(a, b))
-    return F.filter(union, lambda h: (h < int(_RANGE * fraction)) | (h == F.get(union, F.lit(0))))
+    return F.filter(F.sort_array(F.array_union(a, b)), lambda h, i: (h < int(_RANGE * fraction)) | (i < LEAST))
 
 
 def sketch_text(sketch: Column) -> Column:

@@ -42,6 +42,21 @@ def test_estimates_come_near_the_true_shares_and_sketches_merge(spark):
     assert abs(r.covers - 1500 / 9000) < 0.05 and abs(r.alike - 6000 / 9000) < 0.08
 
 
+def test_likeness_of_short_texts(spark):
+    rng = random.Random(8)
+    pairs = []
+    for n in range(8, 61):
+        words = sentence(rng, n).split()
+        pairs.append((" ".join(words), " ".join(words[:-n // 3] + sentence(rng, n // 3).split())))
+    df = fp.add_sketch(fp.add_sketch(spark.createDataFrame(pairs, "a string, b string"), "a", "s_a"), "b", "s_b")
+    shingles = lambda t: {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)}
+    for r in df.withColumn("alike", fp.resemblance(F.col("s_a"), F.col("s_b"))).collect():
+        x, y = shingles(r.a), shingles(r.b)
+        true = len(x & y) / len(x | y)
+        assert abs(r.alike - true) < (1e-9 if max(len(x), len(y)) < fp.LEAST else 0.3)
+        assert r.alike > 0 or not true
+
+
 def test_single_and_empty_tables(spark):
     docs = documents(spark, ["one two three four five six"])
     assert fp.fingerprint_with_next(docs).first().near_next == 1
