@@ -32,7 +32,7 @@ STRICT = {
 }
 # The loose patterns: names with any letters, numbers of card length next to others, plain phone numbers.
 LOOSE = {
-    "email": r"(?<![^\s<>(),;:])[^\s<>(),;:@]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "email": r"(?<![^\s<>(),;:\[\]\x22„“”«»])[^\s<>(),;:\[\]\x22„“”«»@]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}[\x20-]?[0-9]{4}[\x20-]?[0-9]{4}[\x20-]?[0-9]{1,7}(?![0-9])",
     "phone": r"(?<![0-9])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9])",
@@ -209,7 +209,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns one row per row of ``docs``: doc_id, base (spans of the strict
     patterns that pass their checks, by kind and start) and added (proposals the
-    trees accept that touch no base span), both arrays of structs with kind (index in ``KINDS``),
+    trees accept, also those that reach beyond a base span, but none inside one), both arrays of structs with kind (index in ``KINDS``),
     start, end and value. Null and empty texts have no spans; other columns are ignored.
     """
     df = docs.select("doc_id", text_or_empty().alias("_text"))
@@ -218,11 +218,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         df = df.withColumn(f"_{kind}", F.filter(f"_{kind}", _passing(kind)))
         df = find_spans(df, "_text", LOOSE[kind], kind, f"_loose_{kind}")
     touches = lambda s, b: (s["start"] < b["end"]) & (b["start"] < s["end"])
+    inside = lambda s, b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])
     df = df.select("doc_id", F.concat(*[f"_{k}" for k in KINDS]).alias("base"),
                    F.concat(*[f"_loose_{k}" for k in KINDS]).alias("_loose"))
     proposals = F.transform("_loose", lambda s: F.struct(
         s.alias("span"), F.array(*span_features(s)).alias("x"),
-        F.exists("base", lambda b: touches(s, b)).alias("covered"),
+        F.exists("base", lambda b: inside(s, b)).alias("covered"),
         (F.exists("base", lambda b: touches(s, b) & (s["kind"] == b["kind"]))
          | ((s["kind"] == KINDS.index("card")) & passes("card", s["value"]))).alias("positive")))
     found = cut_lineage(df.select("doc_id", "base", proposals.alias("_loose")), "spans")
@@ -248,11 +249,11 @@ def span_list(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in brackets; of overlapping spans the first one counts."""
+    """``text`` with every span replaced by its kind in brackets; overlapping spans go together, named by the first."""
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
     done = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), lambda acc, s: F.when(
         s["start"] >= acc["at"], F.struct(s["end"].alias("at"), F.concat(
             acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.get(names, s["kind"])).alias("out"))
-    ).otherwise(acc))
+    ).otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out"))))
     return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))

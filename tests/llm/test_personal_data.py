@@ -52,6 +52,24 @@ def test_trees_add_numbers_like_the_checked_ones(spark):
     assert all(len(found[10 + 3 * i].base) == 1 and not found[10 + 3 * i].added for i in range(400))
 
 
+def test_addresses_with_other_letters_are_found_whole(spark):
+    # Made-up addresses; the strict pattern sees only the end of the last one.
+    texts = [f'write to "user{i}@example.com" today' for i in range(400)] + ["an jörg.müller@example.com heute"]
+    docs = documents(spark, texts)
+    found = docs.join(pd_.find_personal_data(docs), "doc_id").withColumn(
+        "redacted", pd_.redact(F.col("text"), F.concat("base", "added")))
+    rows = by_id(found)
+    last = rows[10 + 3 * 400]
+    assert [s.value for s in last.base] == ["ller@example.com"]
+    assert [s.value for s in last.added] == ["jörg.müller@example.com"] and last.redacted == "an [email] heute"
+    assert all(not rows[10 + 3 * i].added for i in range(400))
+
+
+def test_overlapping_spans_are_redacted_whole(spark):
+    spans = "array(named_struct('kind', 2, 'start', 2, 'end', 6), named_struct('kind', 3, 'start', 4, 'end', 9))"
+    assert spark.range(1).select(pd_.redact(F.lit("a 12345678 b"), F.expr(spans))).first()[0] == "a [card]8 b"
+
+
 def test_redaction_and_empty_table(spark):
     docs = documents(spark, ["from a@b.cc to +1 555 555 1234."])
     spans = docs.join(pd_.find_personal_data(docs).select("doc_id", "base"), "doc_id")
