@@ -42,6 +42,7 @@ _CONTEXT = 16
 _SPAN = "struct<kind:int,start:int,end:int,value:string,before:string,after:string>"
 FEATURES = ("kind", "digits", "separators", "first", "before", "after", "cue", "variety")
 PRECISION = 0.9
+ENOUGH = 20  # examples from which a threshold is set
 
 
 def find_spans(df: DataFrame, text: str, pattern: str, kind: str, name: str) -> DataFrame:
@@ -182,8 +183,15 @@ def fit_trees(counts, rounds: int = 30, rate: float = 0.3, precision: float = PR
 
     A kind's threshold is the lowest score from which the held-out proposals are
     personal data at the wanted precision; a kind without such a score adds nothing.
+    A kind with few held-out proposals takes the threshold of all kinds together. If
+    those are few as well, all proposals serve both to fit and to calibrate.
     """
-    train = [(x, p, n) for x, fold, p, n in counts if fold]
+    size = lambda examples: sum(n for _, _, _, n in examples)
+    held_out = [c for c in counts if not c[1]]
+    least = ENOUGH
+    if size(held_out) < ENOUGH:
+        held_out, least = counts, 1
+    train = [(x, p, n) for x, fold, p, n in counts if fold or held_out is counts]
     xs, trees, scores = [x for x, _, _ in train], [], [0.0] * len(train)
     for _ in range(rounds if train else 0):
         grads = []
@@ -195,23 +203,18 @@ def fit_trees(counts, rounds: int = 30, rate: float = 0.3, precision: float = PR
         scores = [s + _leaf(tree, x) for s, x in zip(scores, xs)]
     model = BoostedTrees(trees, {})
     for kind in range(len(KINDS)):
-        held = sorted(((model.score(x), p, n) for x, fold, p, n in counts if not fold and x[0] == kind), reverse=True)
+        own = [c for c in held_out if c[0][0] == kind]
+        held = sorted(((model.score(x), p, n) for x, _, p, n in (own if size(own) >= ENOUGH else held_out)), reverse=True)
         good = seen = 0
         for i, (score, p, n) in enumerate(held):
             good, seen = good + p, seen + n
-            if (i + 1 == len(held) or held[i + 1][0] < score) and good >= precision * seen and seen >= 20:
+            if (i + 1 == len(held) or held[i + 1][0] < score) and good >= precision * seen and seen >= least:
                 model.thresholds[kind] = score
     return model
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data in every text of ``docs`` (doc_id, text).
-
-    Returns one row per row of ``docs``: doc_id, base (spans of the strict
-    patterns that pass their checks, by kind and start) and added (proposals the
-    trees accept, also those that reach beyond a base span, but none inside one), both arrays of structs with kind (index in ``KINDS``),
-    start, end and value. Null and empty texts have no spans; other columns are ignored.
-    """
+def _candidates(docs: DataFrame) -> DataFrame:
+    """Stored table of doc_id, base spans and loose proposals with their features."""
     df = docs.select("doc_id", text_or_empty().alias("_text"))
     for kind in KINDS:
         df = find_spans(df, "_text", STRICT[kind], kind, f"_{kind}")
@@ -226,12 +229,36 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         F.exists("base", lambda b: inside(s, b)).alias("covered"),
         (F.exists("base", lambda b: touches(s, b) & (s["kind"] == b["kind"]))
          | ((s["kind"] == KINDS.index("card")) & passes("card", s["value"]))).alias("positive")))
-    found = cut_lineage(df.select("doc_id", "base", proposals.alias("_loose")), "spans")
+    return cut_lineage(df.select("doc_id", "base", proposals.alias("_loose")), "spans")
+
+
+def _fit(found: DataFrame) -> BoostedTrees:
+    """The trees fitted on the proposals of a table of candidates."""
     # One row per combination of features, each of at most ten values: a bounded table however large the corpus.
     examples = found.select(F.pmod(F.xxhash64("doc_id"), F.lit(4)).cast("boolean").alias("fold"),
                             F.explode("_loose").alias("p"))
     counts = examples.groupBy("p.x", "fold").agg(F.sum(F.col("p.positive").cast("long")), F.count(F.lit(1))).collect()
-    model = fit_trees([(tuple(r[0]), r[1], r[2], r[3]) for r in counts])
+    return fit_trees([(tuple(r[0]), r[1], r[2], r[3]) for r in counts])
+
+
+def learn_trees(docs: DataFrame) -> BoostedTrees:
+    """The trees fitted on the proposals in ``docs``, for use on other tables."""
+    return _fit(_candidates(docs))
+
+
+def find_personal_data(docs: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
+    """Personal data in every text of ``docs`` (doc_id, text).
+
+    Returns one row per row of ``docs``: doc_id, base (spans of the strict
+    patterns that pass their checks, by kind and start) and added (proposals the
+    trees accept, also those that reach beyond a base span, but none inside one), both
+    arrays of structs with kind (index in ``KINDS``), start, end and value. The trees are
+    fitted on ``docs`` unless ``model`` brings those that ``learn_trees`` fitted on a larger
+    table, by which small batches are all judged alike. Null and empty texts have no spans;
+    other columns are ignored.
+    """
+    found = _candidates(docs)
+    model = model or _fit(found)
     accept = lambda p: ~p["covered"] & F.exists(
         F.array(*[F.struct(F.lit(k).alias("k"), F.lit(float(t)).alias("t")) for k, t in model.thresholds.items()]),
         lambda m: (m["k"] == p["span"]["kind"]) & (model.column(p["x"]) >= m["t"] - 1e-9))

@@ -52,6 +52,15 @@ def test_trees_add_numbers_like_the_checked_ones(spark):
     assert all(len(found[10 + 3 * i].base) == 1 and not found[10 + 3 * i].added for i in range(400))
 
 
+def test_small_tables_are_judged_like_large_ones(spark):
+    # The card number is made up.
+    pair = "both 4952935900253052 4952935900253052 end"
+    small = documents(spark, [pair])
+    large = documents(spark, [f"paid with 4952935900253052, order {i}" for i in range(400)])
+    for found in (pd_.find_personal_data(small), pd_.find_personal_data(small, pd_.learn_trees(large))):
+        assert [(s.start, s.end) for s in found.first().added] == [(5, 21), (22, 38)]
+
+
 def test_addresses_with_other_letters_are_found_whole(spark):
     # Made-up addresses; the strict pattern sees only the end of the last one.
     texts = [f'write to "user{i}@example.com" today' for i in range(400)] + ["an jörg.müller@example.com heute"]
