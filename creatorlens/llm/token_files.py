@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,7 @@ from creatorlens.llm.frames import running_totals, text_or_empty
 
 SHARD_IDS = 1 << 20  # ids after which a shard is closed; a document is never split
 MIN_COUNT = 24  # a pair is frequent from this many places in a shard
-MIN_GAIN = 0.02  # compression ends with the round that shortens a shard by less than this share
-_FACTORS = range(40503, 40503 + 2 * 64, 2)  # one hash function for each round
+_FIRST_FACTOR = 40503  # each round has a hash function of its own, by the next odd factor
 _KNOWN_WORDS = 1_000_000  # distinct words remembered by a Python worker
 _MARKS = b".,;:!?"  # marks that end words
 SHARD_SCHEMA = ("first_doc long, n_ids long, first_rule long, doc_ids binary, doc_sizes binary, rules binary, "
@@ -87,18 +87,18 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def compress(ids: np.ndarray, min_count: int = MIN_COUNT, gain: float = MIN_GAIN) -> tuple[int, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[int, np.ndarray, np.ndarray]:
     """Replace frequent pairs by rules: the first rule's symbol, the rules (n, 2) and the remaining symbols.
 
     Each round replaces many pairs at once. Pairs are counted in a hash table in
     which a slot counts a single pair; a pair that loses its slot has another
     one in the next round. Where two frequent pairs overlap the more frequent
-    one wins. The rounds end when one shortens the shard by less than ``gain``.
+    one wins. The rounds end when an exact count finds no pair ``min_count`` times.
     """
     first = n = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules, slots = ids.astype(np.uint32), [], 1 << 20
     pair_of, rank_of = np.empty(slots, np.uint64), np.empty(slots, np.int32)
-    for factor in _FACTORS:
+    for factor in count(_FIRST_FACTOR, 2):
         if len(symbols) < 2:
             break
         left, right = symbols[:-1], symbols[1:]
@@ -109,7 +109,9 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT, gain: float = MIN_GAIN
         counts = np.bincount(slot[owner], minlength=slots)
         frequent = np.flatnonzero(counts >= min_count)
         if not len(frequent):
-            break
+            if np.unique(pairs, return_counts=True)[1].max() < min_count:
+                break
+            continue  # a frequent pair had lost its slot
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
         none = len(frequent)
         rank_of.fill(none)
@@ -133,8 +135,6 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT, gain: float = MIN_GAIN
         keep = np.ones(before, bool)
         keep[chosen + 1] = False
         symbols = symbols[keep]
-        if before - len(symbols) < gain * before:
-            break
     return first, np.concatenate(rules or [np.empty((0, 2))]).astype("<u4"), symbols.astype("<u4")
 
 

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creatorlens.llm.token_files import (SHARD_SCHEMA, Shard, _pack, compress, expand, read_token_files,
+from creatorlens.llm.token_files import (MIN_COUNT, SHARD_SCHEMA, Shard, _pack, compress, expand, read_token_files,
                                          write_token_files)
 from llm.texts import documents, odd_texts
 
@@ -43,3 +43,12 @@ def test_grammars_shorten_repetitive_ids_and_expand_to_them():
             shard = Shard(_pack([1], [ids.astype("<u4").tobytes()]))
             for a, b in ((0, 1), (len(ids) // 3, len(ids) // 2), (0, len(ids)), (5, 5)):
                 assert (shard.read(a, b) == ids[a:b]).all()
+
+
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(6)
+    ids = np.minimum(rng.zipf(1.3, 200_000), 40_000).astype("<u4")
+    first, rules, symbols = compress(ids)
+    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+    assert np.unique(pairs, return_counts=True)[1].max() < MIN_COUNT
+    assert (expand(symbols.astype(np.int64), first, rules.astype(np.int64)) == ids).all()
