@@ -3,7 +3,7 @@
 Texts are near duplicates if their 64-bit fingerprints differ in few bits. Equal
 fingerprints are first reduced to one. Fingerprints within the radius agree in at least one
 of ``radius + 1`` bands of bits, so every value of a band is a shard with a tree
-of its own; children hang from their parent by integer Hamming distance, and a
+of its own. A value that very many share is split in the same way by its other bits. Children hang from their parent by integer Hamming distance, and a
 search follows only edges whose distance lies within the radius of its own. A shard
 reports the links that connect its fingerprints, never all pairs, and links
 between shards are joined to components.
@@ -26,6 +26,7 @@ from creatorlens.session import cut_lineage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+SHARD_CODES = 1 << 14  # a band value with more fingerprints is split
 _SEED = 42
 _BLOCK = 1 << 20  # rows searched together in a task
 _PAIRS = 1 << 22  # comparisons held at a time
@@ -149,6 +150,33 @@ def _search(radius: int):
     return run
 
 
+def band_shards(groups: DataFrame, max_bits: int, most: int = SHARD_CODES) -> DataFrame:
+    """Deal fingerprints (columns fingerprint, node) to shards; any two at most ``max_bits`` apart share one.
+
+    A shard is a band's value. If over ``most`` fingerprints have it, their other bits are cut
+    into ``max_bits + 1`` bands again, of which two close fingerprints agree in one, and
+    each value of those is a shard. The split values, fewer than fingerprints / ``most`` a band, are broadcast.
+    """
+    if not max_bits:
+        return groups.select(F.col("fingerprint").alias("shard"), "fingerprint", "node")
+    code = F.col("fingerprint")
+    edges = lambda bits: [(bits * i // (max_bits + 1), bits * (i + 1) // (max_bits + 1)) for i in range(max_bits + 1)]
+    part = lambda c, low, high: F.shiftrightunsigned(c, low).bitwiseAND(2 ** (high - low) - 1)
+    bands = []
+    for i, (low, high) in enumerate(edges(64)):
+        shard = F.lit(i * 2 ** 58).bitwiseXOR(part(code, low, high))
+        above = F.shiftrightunsigned(code, high) if high < 64 else F.lit(0).cast("long")
+        others = above.bitwiseXOR(F.shiftleft(code.bitwiseAND(2 ** low - 1), 64 - high))
+        finer = [shard.bitwiseXOR(F.lit((j + 1) * 2 ** 52)).bitwiseXOR(F.shiftleft(part(others, *edge), high - low))
+                 for j, edge in enumerate(edges(64 - (high - low)))]
+        bands.append(F.struct(shard.alias("shard"), F.array(*finer).alias("finer")))
+    rows = groups.select(F.explode(F.array(*bands)).alias("band"), "fingerprint", "node").select(
+        "band.*", "fingerprint", "node")
+    split = rows.groupBy("shard").count().filter(F.col("count") > most).select("shard", F.lit(True).alias("split"))
+    return rows.join(F.broadcast(split), "shard", "left").select(
+        F.explode(F.when(F.col("split"), F.col("finer")).otherwise(F.array("shard"))).alias("shard"), "fingerprint", "node")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Groups of documents whose fingerprints are linked, directly or through others.
 
@@ -160,10 +188,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     prints = cut_lineage(fingerprint(docs, shingle), "simhash")
     groups = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n")),
                          "simhash_groups")
-    edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    bands = [F.lit(i * 2 ** 58).bitwiseXOR(F.shiftrightunsigned("fingerprint", low).bitwiseAND(2 ** (high - low) - 1))
-             for i, (low, high) in enumerate(zip(edges, edges[1:]))] if max_bits else [F.col("fingerprint")]
-    shards = groups.select(F.explode(F.array(*bands)).alias("shard"), "fingerprint", "node")
+    shards = band_shards(groups, max_bits)
     links = (shards.repartition("shard").sortWithinPartitions("shard", "node")
              .mapInArrow(_search(max_bits), "u long, v long"))
     stars = connected_components(links)

@@ -5,7 +5,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from creatorlens.llm.components import connected_components
-from creatorlens.llm.simhash import fingerprint, near_duplicates, one_per_group, shard_links
+from creatorlens.llm.simhash import band_shards, fingerprint, near_duplicates, one_per_group, shard_links
 from llm.texts import by_id, documents, odd_texts, sentence
 
 
@@ -65,6 +65,19 @@ def test_shards_of_many_close_codes_keep_every_link():
     assert dict(zip(u.tolist(), v.tolist())) == {i: c for i, c in want.items() if i != c}
 
 
+def test_a_band_value_shared_by_many_is_split_without_losing_pairs(spark):
+    rng = random.Random(9)
+    codes = [rng.getrandbits(48) << 16 | 0xBEEF for _ in range(1500)]
+    near = [c ^ sum(1 << b for b in rng.sample(range(64), 3)) for c in codes]
+    signed = [(c - (c >> 63 << 64), i) for i, c in enumerate(codes + near)]
+    shards, sizes = {}, {}
+    for r in band_shards(spark.createDataFrame(signed, "fingerprint long, node long"), 3, most=100).collect():
+        shards.setdefault(r.node, set()).add(r.shard)
+        sizes[r.shard] = sizes.get(r.shard, 0) + 1
+    assert all(shards[i] & shards[i + 1500] for i in range(1500))
+    assert max(sizes.values()) <= 100
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(200, 201), (201, 200), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
