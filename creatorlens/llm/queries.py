@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm import (exact_dedup, fingerprints, mixing, passages, personal_data, pieces, quality, simhash,
-                             token_files, toxicity)
+from creatorlens.llm import (conversations, exact_dedup, filter_audit, fingerprints, mixing, packing,
+                             passages, personal_data, pieces, quality, simhash, token_files, toxicity)
 from creatorlens.llm.frames import read_documents, text_or_empty
 from creatorlens.session import fresh_dir
 
@@ -89,3 +89,26 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the smallest document it is linked with by near-equal fingerprints."""
     found = simhash.near_duplicates(read_documents(spark, root))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def conversation_repairs(rows: DataFrame) -> DataFrame:
+    """Faults and cheapest edits of every conversation of ``rows``, and a digest of its repaired rows."""
+    repair = conversations.repair_conversations(rows)
+    line = F.struct("position", F.concat_ws(":", "role", "text").alias("line"))
+    digests = repair.repaired().groupBy(F.struct("conv_id").alias("conversation")).agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_list(line))["line"], "\n"), 256).alias("repaired_sha256"))
+    report = repair.report().withColumn("conversation", F.struct("conv_id"))
+    return report.join(digests, "conversation", "left").drop("conversation").withColumn(
+        "repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in each language, alone and after each other, in all orders."""
+    return filter_audit.audit_filters(read_documents(spark, root), read_labels(spark, root))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in sequences of at most 4,096 tokens."""
+    cut = packing.cut_documents(read_documents(spark, root), tokenizer_path("word_bpe_49k.json"))
+    pieces_ = cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(pieces_).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

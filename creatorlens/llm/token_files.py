@@ -18,6 +18,7 @@ import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import count
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ MIN_COUNT = 24  # a pair is frequent from this many places in a shard
 _FIRST_FACTOR = 40503  # each round has a hash function of its own, by the next odd factor
 _KNOWN_WORDS = 1_000_000  # distinct words remembered by a Python worker
 _MARKS = b".,;:!?"  # marks that end words
+# Byte-level vocabularies write bytes without a visible Latin-1 character, in order, as the characters from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 SHARD_SCHEMA = ("first_doc long, n_ids long, first_rule long, doc_ids binary, doc_sizes binary, rules binary, "
                 "rule_sizes binary, symbols binary")
 
@@ -44,12 +48,15 @@ class _KnownWords(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
-        if not (stem.isalpha() and stem.islower()):  # a-z only
+        text = stem.decode()
+        # Composed small letters of Latin scripts leave nothing to normalise or to cut.
+        if not (text.isalpha() and text.islower() and max(text) < "\u0250" and is_normalized("NFC", text)):
             found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         elif len(stem) < len(word):
             found = self[stem] + self[word[len(stem):]]
-        else:  # nothing to normalise or to cut
-            found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(word.decode())])
+        else:
+            letters = text if text.isascii() else stem.decode("latin-1").translate(_BYTE_LETTERS)
+            found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
         self[word] = found
         return found
 
@@ -82,7 +89,7 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def token_encoder(tokenizer_json: str) -> WordEncoder:
     """The encoder of this Python worker; later tasks profit from the words it knows."""
     return WordEncoder(tokenizer_json)
 
@@ -225,7 +232,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, doc_ids, ids, size = _encoder(tokenizer), [], [], 0
+        encoder, doc_ids, ids, size = token_encoder(tokenizer), [], [], 0
         shard = lambda: pa.RecordBatch.from_pylist([_pack(doc_ids, ids)], schema=_ARROW)
         for b in batches:
             for at in range(0, b.num_rows, 256):
