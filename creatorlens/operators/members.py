@@ -118,6 +118,14 @@ def connected_member_ids(members: DataFrame) -> DataFrame:
     return members.filter(non_empty(F.col("ig_user_id"))).select(F.col("ig_user_id").alias("acnt_id")).distinct()
 
 
+def handle_sightings(*feeds: DataFrame) -> DataFrame:
+    """Every distinct (account, handle) that any of the feeds shows."""
+    seen = feeds[0].select("acnt_id", "acnt_nm")
+    for feed in feeds[1:]:
+        seen = seen.unionByName(feed.select("acnt_id", "acnt_nm"))
+    return seen.distinct()
+
+
 def handle_history(profiles: DataFrame, profile_insights: DataFrame, post_insights: DataFrame,
                    follow_flows: DataFrame, labels: DataFrame) -> DataFrame:
     """Every (account, handle) seen, with first and last sighting and the number of feeds showing it."""
@@ -136,5 +144,5 @@ def handle_history(profiles: DataFrame, profile_insights: DataFrame, post_insigh
 
 
 __all__ = ["account_categories", "canonicalize_interests", "connected_member_ids", "creator_members",
-           "handle_history", "interest_by_account", "interest_by_handle", "latest_seller_stats",
+           "handle_history", "handle_sightings", "interest_by_account", "interest_by_handle", "latest_seller_stats",
            "member_labels", "member_lookup", "resolve_handles"]

@@ -49,7 +49,8 @@ def oracle_queries() -> dict[str, str]:
 
 def _extra_modules():
     mods = []
-    for name in ("creatorlens.plans.connected_sql", "creatorlens.operators.members_sql", "creatorlens.plans.reports_sql"):
+    for name in ("creatorlens.plans.connected_sql", "creatorlens.operators.members_sql", "creatorlens.operators.creators_sql",
+                 "creatorlens.plans.reports_sql"):
         try:
             mods.append(importlib.import_module(name))
         except ModuleNotFoundError:

@@ -16,9 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creatorlens.operators import gains as G
 from creatorlens.operators import members as MB
 from creatorlens.operators import metrics as M
+from creatorlens.operators.identities import creator_identities as _identities
+from creatorlens.operators.jumps import follower_jumps as _jumps
+from creatorlens.operators.posting import attribute_orders, member_accounts, post_times
+from creatorlens.operators.posting import posting_streaks as _streaks
 from creatorlens.operators.ranking import group_percent_rank
+from creatorlens.operators.similarity import similar_accounts
 from creatorlens.operators.scaling import scale_over_all, scale_within_groups
 from creatorlens.plans import reports as R
 from creatorlens.plans.campaign import CampaignReport
@@ -27,6 +33,7 @@ from creatorlens.plans.public import PublicRun
 from creatorlens.schemas import PUBLIC_FEEDS, PUBLIC_METRICS
 from creatorlens.sources import snapshots as SN
 from creatorlens.sources.tables import CreatorTables
+from creatorlens.operators.category_model import caption_documents
 from creatorlens.operators.category_model import predict_main_category as _predict_category
 from creatorlens.plans.jobs import run_connected_job, run_public_job, score_table_path
 from creatorlens.schemas import PUBLIC_SCORE_COLUMNS, SCORE_TABLE_SCHEMA
@@ -494,6 +501,51 @@ def predict_main_category(spark: SparkSession, root: str) -> DataFrame:
     return _predict_category(t.posts, t.post_insights, t.category_labels)[0]
 
 
+# -- creators over time ------------------------------------------------------------
+FORECAST_AS_OF = dt.date(2025, 1, 4)
+FRESH_SINCE = dt.date(2025, 1, 1)
+
+
+def creator_identities(spark: SparkSession, root: str) -> DataFrame:
+    """One creator id for accounts, handles and members linked by renames, connections and typed handles."""
+    t = CreatorTables(spark, root)
+    seen = MB.handle_sightings(t.profiles, t.profile_insights, t.post_insights, t.follow_flows, t.category_labels)
+    return _identities(seen, t.members)
+
+
+def similar_creators(spark: SparkSession, root: str) -> DataFrame:
+    """For each creator the ten others whose captions use the most similar words."""
+    t = CreatorTables(spark, root)
+    return similar_accounts(caption_documents(t.posts, t.post_insights))
+
+
+def follower_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Every follower change and how far it stands out among accounts of its size tier."""
+    return _jumps(ST.series_rows(CreatorTables(spark, root).profile_series))
+
+
+def account_daily_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Likes, comments, shares, saves and views each connected account gained per load day."""
+    return G.account_daily_gains(CreatorTables(spark, root).post_insights)
+
+
+def forecast_post_likes(spark: SparkSession, root: str) -> DataFrame:
+    """Likes that posts of the last days will have three days on; logs the error on earlier loads."""
+    return G.forecast_post_likes(CreatorTables(spark, root).post_insights, FORECAST_AS_OF, FRESH_SINCE)[0]
+
+
+def posting_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each creator's unbroken spells of posting and the pauses between them."""
+    t = CreatorTables(spark, root)
+    return _streaks(post_times(t.posts, t.post_insights))
+
+
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Shop orders credited to the creator's posts of the week before; logs those without a post."""
+    t = CreatorTables(spark, root)
+    return attribute_orders(t.seller_stats, member_accounts(t.members, t.profiles), post_times(t.posts, t.post_insights))[0]
+
+
 HISTORY_RUNS = (dt.date(2025, 1, 2), dt.date(2025, 1, 7))
 
 

@@ -84,7 +84,8 @@ def compact_post_insights(spark: SparkSession, log_path: str):
 SERIES_LOG_SCHEMA = StructType([f for f in RAW_SCHEMAS["profile_series"].fields if f.name in SERIES_KEY + SERIES_ORDER])
 
 
-def _series_rows(df: DataFrame) -> DataFrame:
+def series_rows(df: DataFrame) -> DataFrame:
+    """The current row of each account and day: the latest load, then the greatest counts."""
     return latest_per_key(df.select(*SERIES_KEY, *SERIES_ORDER), SERIES_KEY, SERIES_ORDER)
 
 
@@ -92,7 +93,7 @@ def start_profile_series_upsert(spark: SparkSession, source: str, log_path: str,
                                 available_now: bool = True, max_files_per_trigger: int | None = None,
                                 file_glob: str | None = None) -> StreamingQuery:
     stream = read_feed_stream(spark, source, "profile_series", max_files_per_trigger, file_glob)
-    return _start(stream, log_path, checkpoint, SERIES_LOG_SCHEMA, _series_rows, "acnt_id", _series_rows,
+    return _start(stream, log_path, checkpoint, SERIES_LOG_SCHEMA, series_rows, "acnt_id", series_rows,
                   SERIES_LOG_SCHEMA, available_now)
 
 
@@ -103,7 +104,7 @@ def current_profile_series(spark: SparkSession, log_path: str) -> DataFrame:
 
 def compact_profile_series(spark: SparkSession, log_path: str):
     """Fold the follower-series log into a base table of one row per (account, day)."""
-    return compact(spark, log_path, SERIES_LOG_SCHEMA, _series_rows)
+    return compact(spark, log_path, SERIES_LOG_SCHEMA, series_rows)
 
 
 # -- daily follow flows --------------------------------------------------------------
