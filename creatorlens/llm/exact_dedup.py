@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.llm.frames import join_groups, lower_ascii, text_or_empty
+from creatorlens.llm.frames import lower_ascii, text_or_empty
+from creatorlens.operators.graph import join_groups
 from creatorlens.session import cut_lineage, fresh_dir
 
 INDEX_SCHEMA = "digest STRING, keep_id BIGINT"
@@ -27,14 +28,17 @@ def text_digest(column: str = "text") -> Column:
 class DigestIndex:
     """A digest index stored below ``path``; opening an existing folder continues it.
 
-    ``buckets`` must stay the same for the life of an index. It defaults to the
-    session's number of shuffle partitions, so that a batch is dealt out as any
-    other shuffle.
+    The number of buckets stays the same for the life of an index and is kept beside it, in ``<path>_buckets``.
+    ``buckets`` sets it for a new index; it defaults to the session's number of shuffle partitions, so that
+    a batch is dealt out as any other shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        kept = f"{path.rstrip('/')}_buckets"
+        spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("ignore").parquet(kept)
+        self.buckets = spark.read.parquet(kept).first()["buckets"]
         self.table = f"digest_index_{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE TABLE {self.table} ({INDEX_SCHEMA}) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'")

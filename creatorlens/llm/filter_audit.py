@@ -50,7 +50,8 @@ def repeats_of_earlier(docs: DataFrame) -> DataFrame:
     of each text, so a text with very many copies makes no pairs among them.
     """
     hashed = docs.select("doc_id", text_or_empty().alias("text")).withColumn("hash", F.xxhash64("text"))
-    twice = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    # Stored first, so that Spark can split the documents of a very frequent hash in the join.
+    twice = cut_lineage(hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash"), "twice")
     copies = cut_lineage(hashed.join(twice, "hash", "left_semi"), "copies")
     first = cut_lineage(copies.groupBy("hash", "text").agg(F.min("doc_id").alias("doc_id")), "firsts")
     later, earlier = copies.alias("later"), first.alias("earlier")

@@ -1,4 +1,4 @@
-"""Shared DataFrame steps: text normalisation, totals along an order, joins that spread dominant groups."""
+"""Shared DataFrame steps: text normalisation and totals along an order."""
 
 from __future__ import annotations
 
@@ -11,9 +11,6 @@ from creatorlens.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"  # words are separated by ASCII white space only
 
-#: A group is joined by broadcast when it holds more than this share of all rows, so at most 1/share groups are.
-HOT_SHARE = 0.001
-
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table below ``root``."""
@@ -80,19 +77,3 @@ def next_in_order(ids: DataFrame, column: str, name: str = "next_id") -> DataFra
     inside = Window.partitionBy("_range").orderBy(column)
     return (parts.withColumn("_next", F.lead(column).over(inside)).join(F.broadcast(follow), "_range")
             .select(column, F.coalesce("_next", "_after").alias(name)))
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """Inner join of ``rows`` to their group's single row in ``groups``, however large one group is.
-
-    ``size`` is the group's number of rows. Groups above ``HOT_SHARE`` of all
-    rows, at most 1 / HOT_SHARE of them, are broadcast, so their rows stay where
-    they are; the other rows meet their groups by a shuffle on ``key``. Both
-    inputs are read more than once and should be stored tables.
-    """
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    is_hot = F.col(size) > F.lit(total * HOT_SHARE)
-    hot = groups.filter(is_hot & (F.col(size) > 1))
-    rest = groups.filter(~(is_hot & (F.col(size) > 1)))
-    return (rows.join(F.broadcast(hot), key)
-            .unionByName(rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rest, key)))

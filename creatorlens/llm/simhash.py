@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.llm.components import connected_components
-from creatorlens.llm.frames import join_groups, text_or_empty
+from creatorlens.llm.frames import text_or_empty
+from creatorlens.operators.graph import connected_components, join_groups
 from creatorlens.session import cut_lineage
 
 SHINGLE_WORDS = 3

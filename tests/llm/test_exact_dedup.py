@@ -52,3 +52,16 @@ def test_the_index_is_read_without_a_shuffle(spark, scratch_dir):
     index.admit(new)
     plan = new.join(index.rows().hint("merge"), "digest", "left_anti")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" in plan
+
+
+def test_a_reopened_index_knows_its_texts_with_any_number_of_partitions(spark, scratch_dir):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    docs = documents(spark, [f"text {i}" for i in range(40)])
+    deduplicate(docs, scratch_dir + "/index").count()
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        later = docs.withColumn("doc_id", docs["doc_id"] + 1000)
+        assert deduplicate(later, scratch_dir + "/index").filter("kept").count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert spark.read.parquet(scratch_dir + "/index").count() == 40
