@@ -67,17 +67,19 @@ def _funnel(obs: dict[str, Observation]) -> dict:
 
 
 def run_public_job(spark: SparkSession, root: str, as_of: dt.date, table_path: str | None = None,
-                   weeks_back: int = 2) -> tuple[DataFrame, JobReport]:
-    run = PublicRun.for_date(CreatorTables(spark, root), as_of, weeks_back)
-    report = JobReport("public", as_of, {k: list(v) for k, v in run.weeks.items()})
-    report.metric_audit = _checkpoint_metrics(run, "public", PUBLIC_METRICS)
+                   weeks_back: int = 2, tables: CreatorTables | None = None, job: str = "public",
+                   members_only: bool = True) -> tuple[DataFrame, JobReport]:
+    """Score not-connected creators and publish them under ``job``; ``tables`` may replace the feeds below ``root``."""
+    run = PublicRun.for_date(tables or CreatorTables(spark, root), as_of, weeks_back, members_only=members_only)
+    report = JobReport(job, as_of, {k: list(v) for k, v in run.weeks.items()})
+    report.metric_audit = _checkpoint_metrics(run, job, PUBLIC_METRICS)
     obs = _observe_funnel(run)
     path = table_path or score_table_path(spark, root)
-    publish_scores(run.scores, path, as_of, "public")
+    publish_scores(run.scores, path, as_of, job)
     report.funnel = _funnel(obs)
-    log.info("public job %s: snapshots %s funnel %s audit %s", as_of, report.snapshots, report.funnel,
+    log.info("%s job %s: snapshots %s funnel %s audit %s", job, as_of, report.snapshots, report.funnel,
              report.metric_audit)
-    return read_scores(spark, path, [(as_of, "public")]).select(*PUBLIC_SCORE_COLUMNS), report
+    return read_scores(spark, path, [(as_of, job)]).select(*PUBLIC_SCORE_COLUMNS), report
 
 
 def run_connected_job(spark: SparkSession, root: str, as_of: dt.date,

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creatorlens.functions.columns import DEFAULT_INTEREST
 from creatorlens.operators.cleaning import drop_non_finite, latest_per_key
 from creatorlens.operators import metrics as M
 from creatorlens.operators.members import connected_member_ids, interest_by_handle
@@ -36,16 +37,25 @@ SCORECARD_COLUMNS = ("acnt_id", "acnt_nm", "influencer_scale_type") + PUBLIC_MET
 
 @dataclass
 class PublicRun:
-    """The public job's plan for one pair of weekly snapshots; every frame is lazy."""
+    """The public job's plan for one pair of weekly snapshots; every frame is lazy.
+
+    ``counts`` takes the place of the weekly counts: one row per post (media_id, like_cnt, cmnt_cnt). ``only`` limits
+    the run to some accounts (acnt_id). Without ``members_only`` creators who never joined the shop are
+    scored too, and everyone has the default interest.
+    """
 
     tables: CreatorTables
     weeks: dict[str, tuple[Week, Week]]
+    counts: DataFrame | None = None
+    only: DataFrame | None = None
+    members_only: bool = True
 
     @classmethod
-    def for_date(cls, tables: CreatorTables, as_of: dt.date, weeks_back: int = 2) -> "PublicRun":
+    def for_date(cls, tables: CreatorTables, as_of: dt.date, weeks_back: int = 2, **options) -> "PublicRun":
         """Choose each feed's two latest weeks before ``as_of`` (fails early when one lacks a week)."""
-        feeds = {name: tables.table(name) for name in PUBLIC_FEEDS}
-        return cls(tables, choose_weeks(feeds, as_of, weeks_back))
+        feeds = {name: tables.table(name) for name in PUBLIC_FEEDS
+                 if name != "post_counts" or options.get("counts") is None}
+        return cls(tables, choose_weeks(feeds, as_of, weeks_back), **options)
 
     def snapshot(self, name: str, which: int) -> DataFrame:
         return in_week(getattr(self.tables, name), self.weeks[name][which])
@@ -59,13 +69,16 @@ class PublicRun:
     @cached_property
     def cohort(self) -> DataFrame:
         """Not-connected accounts with a non-zero lifetime post count, with earlier-profile attributes."""
-        return with_tier(self.prev_profiles
-                         .filter((F.col("acnt_conn_yn") == NOT_CONNECTED) & (F.col("media_cnt") != 0))
-                         .select("acnt_id", "acnt_nm", "follower_cnt", "media_cnt"))
+        accounts = with_tier(self.prev_profiles
+                             .filter((F.col("acnt_conn_yn") == NOT_CONNECTED) & (F.col("media_cnt") != 0))
+                             .select("acnt_id", "acnt_nm", "follower_cnt", "media_cnt"))
+        return accounts if self.only is None else accounts.join(self.only, "acnt_id", "left_semi")
 
     @cached_property
     def cur_counts(self) -> DataFrame:
         """Later-week like and comment counts, one row per post (latest collection day)."""
+        if self.counts is not None:
+            return self.counts
         return (latest_per_key(self.snapshot("post_counts", 1), ["media_id"], ["base_ymd"])
                 .select("media_id", "like_cnt", "cmnt_cnt"))
 
@@ -162,15 +175,17 @@ class PublicRun:
         series = latest_series(self.snapshot("profile_series", 0)).select(
             "acnt_id", F.col("base_ymd").alias("series_base_ymd"), F.col("follower_cnt").alias("series_follower_cnt"),
             F.col("media_cnt").alias("series_media_cnt"))
-        return (self.cohort_posts.join(self.cur_counts, "media_id", "inner")
-                .join(self.cohort, "acnt_id", "inner").join(series, "acnt_id", "inner")
+        accounts = self.cohort.join(series, "acnt_id", "inner")  # first, so that the posts meet accounts only once
+        return (self.cohort_posts.join(self.cur_counts, "media_id", "inner").join(accounts, "acnt_id", "inner")
                 .select("acnt_id", "media_id", "media_cn", "reg_dt", "like_cnt", "cmnt_cnt", "acnt_nm", "follower_cnt",
                         "media_cnt", "influencer_scale_type", "series_base_ymd", "series_follower_cnt",
                         "series_media_cnt"))
 
     @cached_property
     def with_interest(self) -> DataFrame:
-        """Scorecard rows of creators with a public shop member (matched on the cleaned handle)."""
+        """Scorecard rows of creators with a public shop member (matched on the cleaned handle), or of all."""
+        if not self.members_only:
+            return self.scorecard.withColumn("main_interest_category", F.lit(DEFAULT_INTEREST))
         t = self.tables
         return self.scorecard.join(interest_by_handle(t.members, t.sellers), "acnt_nm", "inner")
 

@@ -30,6 +30,7 @@ from creatorlens.plans import reports as R
 from creatorlens.plans.campaign import CampaignReport
 from creatorlens.plans.connected import ConnectedRun
 from creatorlens.plans.public import PublicRun
+from creatorlens.plans.rescoring import PeerScoreTable, Rescoring, score_changes
 from creatorlens.schemas import PUBLIC_FEEDS, PUBLIC_METRICS
 from creatorlens.sources import snapshots as SN
 from creatorlens.sources.tables import CreatorTables
@@ -474,6 +475,27 @@ def scorecard_of_copies(spark: SparkSession, root: str, copies: Mapping[str, Map
     return PublicRun.for_date(StackedTables(spark, root, copies), PUBLIC_AS_OF, WEEKS_BACK).scorecard
 
 
+def score_all_feeds(spark: SparkSession, root: str, copies: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """Public scores over feeds that arrive in several copies, members or not, published under a job name of their own.
+
+    Rows that arrive in two copies count once: the job takes one row per account, day and post.
+    """
+    return run_public_job(spark, root, PUBLIC_AS_OF, tables=StackedTables(spark, root, copies), job="public_all_feeds",
+                          members_only=False)[0]
+
+
+FIRST_COUNTS = dt.datetime(2025, 1, 2)
+
+
+def rescore_changed(spark: SparkSession, root: str) -> DataFrame:
+    """Publish scores from the first loads of counts, bring them up to date with later ones and list what changed."""
+    table = PeerScoreTable(spark, fresh_dir(spark, "peer_scores"))
+    job = Rescoring(CreatorTables(spark, root), PUBLIC_AS_OF, table, WEEKS_BACK)
+    job.publish(before=FIRST_COUNTS)
+    job.update(since=FIRST_COUNTS)
+    return score_changes(table.read(1), table.read())
+
+
 def _stream(spark: SparkSession, root: str, table: str, start, current) -> DataFrame:
     base = fresh_dir(spark, f"stream_{table}")
     ST.run_to_end(start(spark, root, f"{base}/log", f"{base}/checkpoint", file_glob=f"{table}.parquet"))

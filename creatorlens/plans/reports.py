@@ -14,6 +14,7 @@ from creatorlens.plans.common import latest_profiles
 from creatorlens.plans.connected import ConnectedRun
 from creatorlens.plans.public import PublicRun
 from creatorlens.schemas import CONNECTED_METRICS, PUBLIC_METRICS
+from creatorlens.session import cut_lineage
 from creatorlens.sources.snapshots import in_week, loaded_on
 
 
@@ -27,29 +28,33 @@ def _stage_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
             .select(F.col("stage_no").cast("int"), "stage", F.col("accounts").cast("bigint")))
 
 
+def _scored_stages(run: PublicRun | ConnectedRun) -> list[tuple[str, DataFrame]]:
+    """The stages from eligibility on. All start from the accounts' metrics, which are stored once."""
+    run.account_metrics = cut_lineage(run.account_metrics, "funnel_metrics")
+    return [("eligible", run.account_metrics), ("scored", run.scorecard), ("with_interest", run.with_interest),
+            ("with_category", run.enriched)]
+
+
 def account_funnel(run: PublicRun) -> DataFrame:
     """Distinct accounts left after each stage of the public job."""
     prev = run.prev_profiles.filter(F.col("acnt_conn_yn") == "N")
     with_posts = (prev.filter(F.col("media_cnt") != 0)
                   .join(run.snapshot("posts", 1).select("acnt_id"), "acnt_id", "left_semi"))
-    return _stage_counts([("cohort", prev), ("with_posts", with_posts), ("eligible", run.prepared),
-                          ("scored", run.scorecard), ("with_interest", run.with_interest),
-                          ("with_category", run.scores)])
+    return _stage_counts([("cohort", prev), ("with_posts", with_posts), *_scored_stages(run)])
 
 
 def connected_account_funnel(run: ConnectedRun) -> DataFrame:
     """Distinct accounts left after each stage of the connected job."""
     cohort = loaded_on(run.tables.post_insights, run.cur_day)
-    return _stage_counts([("cohort", cohort), ("eligible", run.prepared), ("scored", run.scorecard),
-                          ("with_interest", run.with_interest), ("with_category", run.scores)])
+    return _stage_counts([("cohort", cohort), *_scored_stages(run)])
 
 
 def hidden_likes_report(run: PublicRun) -> DataFrame:
     """Share of hidden like counts among public creators of each size tier, before filling."""
-    rows = run.raw_post_rows.join(run.cohort.select("acnt_id", "influencer_scale_type"), "acnt_id", "inner")
-    per_account = (rows.groupBy("acnt_id", "influencer_scale_type")
+    per_account = (run.raw_post_rows.groupBy("acnt_id")
                    .agg(F.count(F.lit(1)).alias("posts"),
-                        F.count_if(F.col("like_cnt").isNull()).alias("posts_hidden")))
+                        F.count_if(F.col("like_cnt").isNull()).alias("posts_hidden"))
+                   .join(run.cohort.select("acnt_id", "influencer_scale_type"), "acnt_id", "inner"))
     return (per_account.groupBy("influencer_scale_type")
             .agg(F.count(F.lit(1)).alias("accounts"),
                  F.count_if(F.col("posts_hidden") == F.col("posts")).alias("accounts_all_hidden"),
@@ -107,11 +112,11 @@ def tier_distribution(run: PublicRun) -> DataFrame:
 
 def tier_engagement_profile(run: ConnectedRun) -> DataFrame:
     """Mean likes, shares, saves and views per post for scored connected creators, per tier."""
-    rows = run.prepared.join(run.scorecard.select("acnt_id"), "acnt_id", "left_semi")
-    return (rows.groupBy("influencer_scale_type")
-            .agg(F.count(F.lit(1)).alias("posts"), F.avg("like_cnt").alias("avg_like_cnt"),
-                 F.avg("share_cnt").alias("avg_share_cnt"), F.avg("save_cnt").alias("avg_save_cnt"),
-                 F.avg("views_cnt").alias("avg_views_cnt")))
+    accounts = run.eligible.join(run.scorecard.select("acnt_id"), "acnt_id", "left_semi")
+    # Sums per account are enough: hidden counts take the account's mean, and stay out if it hides them all.
+    mean = lambda c: F.try_divide(F.sum(M.filled_total(c)).cast("double"), F.sum(F.when(F.col(f"n_{c}") > 0, F.col("rows"))))
+    return accounts.groupBy("influencer_scale_type").agg(
+        F.sum("rows").alias("posts"), *[mean(c).alias(f"avg_{c}") for c in ("like_cnt", "share_cnt", "save_cnt", "views_cnt")])
 
 
 def audit_metrics(job: str, account_metrics: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -226,10 +231,11 @@ def approx_distinct_per_snapshot(tables: Mapping[str, DataFrame], rsd: float = 0
     return out
 
 
-def approx_distinct_posts(post_insights: DataFrame, log_registers: int = 12) -> DataFrame:
+def approx_distinct_posts(post_insights: DataFrame, log_registers: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct posts per connected account over all loads.
 
-    The sketch grows with the account: a few posts take a few bytes.
+    The error's standard deviation is about 0.8 % with 2**14 registers, so one of 5 % is not to be expected even among
+    millions of accounts. The sketch grows with the account: a few posts take a few bytes.
     """
     return (post_insights.groupBy("acnt_id")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("media_id", F.lit(log_registers))).cast("double").alias("approx_posts")))

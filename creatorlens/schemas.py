@@ -26,6 +26,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "posts": _schema(("acnt_id", S), ("media_id", S), ("media_cn", S), ("reg_dt", T), ("year", I), ("week", I)),
     "post_counts": _schema(("media_id", L), ("base_ymd", D), ("like_cnt", L), ("cmnt_cnt", L),
                            ("year", I), ("week", I)),
+    "count_loads": _schema(("media_id", L), ("base_ymd", D), ("like_cnt", L), ("cmnt_cnt", L), ("reg_date", T)),
     "profile_insights": _schema(("acnt_id", S), ("acnt_nm", S), ("base_ymd", D), ("reg_date", T)),
     "post_insights": _schema(("acnt_id", S), ("acnt_nm", S), ("media_id", S), ("media_cn", S), ("reg_dt", T),
                              ("like_cnt", L), ("cmnt_cnt", L), ("share_cnt", L), ("save_cnt", L),
@@ -44,7 +45,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
 # Columns holding ids that are stored as text after conforming.
 ID_COLUMNS: dict[str, tuple[str, ...]] = {
     "profiles": ("acnt_id",), "profile_series": ("acnt_id",), "posts": ("acnt_id", "media_id"),
-    "post_counts": ("media_id",), "profile_insights": ("acnt_id",), "post_insights": ("acnt_id", "media_id"),
+    "post_counts": ("media_id",), "count_loads": ("media_id",), "profile_insights": ("acnt_id",), "post_insights": ("acnt_id", "media_id"),
     "follow_flows": ("acnt_id",), "category_labels": ("acnt_id",),
 }
 
@@ -54,6 +55,7 @@ COUNT_COLUMNS: dict[str, tuple[str, ...]] = {
     "profile_series": ("follower_cnt", "follow_cnt", "media_cnt"),
     "posts": (),
     "post_counts": ("like_cnt", "cmnt_cnt"),
+    "count_loads": ("like_cnt", "cmnt_cnt"),
     "profile_insights": (),
     "post_insights": ("like_cnt", "cmnt_cnt", "share_cnt", "save_cnt", "views_cnt", "reach_cnt"),
     "follow_flows": ("follow_unfollow_cnt",),

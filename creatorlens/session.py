@@ -8,8 +8,8 @@ system every executor can reach. The library only reads that setting; callers
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,10 @@ RECOMMENDED_CONF = {
 }
 
 
+#: A function of the session that names its shared folder where the session does not; none by default.
+choose_work_dir: Callable[[SparkSession], str] | None = None
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options the jobs rely on (all are session-scoped)."""
     for key, value in RECOMMENDED_CONF.items():
@@ -66,21 +70,23 @@ def configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write.
 
-    On a cluster the session must name ``spark.checkpoint.dir``. A local-mode
-    session without one (everything runs on this machine) gets a new scratch
-    folder, recorded in the session so later calls reuse it.
+    The session must name ``spark.checkpoint.dir``, a folder that all executors share, unless the application
+    has set ``choose_work_dir``.
     """
-    value = configured_checkpoint_dir(spark)
+    value = configured_checkpoint_dir(spark) or (choose_work_dir and choose_work_dir(spark))
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
-        value = tempfile.mkdtemp(prefix="creatorlens-")
-        spark.conf.set("spark.checkpoint.dir", value)
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that its path names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared working folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

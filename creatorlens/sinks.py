@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.schemas import SCORE_TABLE_SCHEMA
+from creatorlens.session import path_exists
 
 
 RUN_SCHEMA = "as_of date, job string, run string, published_at timestamp"
@@ -52,8 +53,7 @@ def publish_scores(scores: DataFrame, table_path: str, as_of: dt.date, job: str)
 
 def published_runs(spark: SparkSession, table_path: str) -> list[tuple[dt.date, str, str]]:
     """(as_of, job, run) of the current run of every partition; none before the first one."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(_run_list(table_path))
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, _run_list(table_path)):
         return []
     runs = spark.read.schema(RUN_SCHEMA).parquet(_run_list(table_path))
     newest = runs.groupBy("as_of", "job").agg(F.max_by("run", F.struct("published_at", "run")).alias("run"))

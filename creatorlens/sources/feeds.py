@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.schemas import PUBLIC_FEEDS
+from creatorlens.schemas import PUBLIC_FEEDS, RAW_SCHEMAS
 from creatorlens.sources.tables import CreatorTables, conform
 
 
@@ -38,4 +38,8 @@ class StackedTables(CreatorTables):
 
     def table(self, name: str) -> DataFrame:
         frames = {copy: conform(tables[name], name) for copy, tables in self.copies.items() if name in tables}
-        return union_feeds(frames) if name in PUBLIC_FEEDS and frames else super().table(name)
+        if name not in PUBLIC_FEEDS or not frames:
+            return super().table(name)
+        stacked = union_feeds(frames)
+        # Ties between rows are broken by column after column, so their order must not depend on the first copy.
+        return stacked.select(*[c for c in RAW_SCHEMAS[name].fieldNames() if c in stacked.columns], "feed")

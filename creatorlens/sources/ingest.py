@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.schemas import COUNT_COLUMNS, ID_COLUMNS
-from creatorlens.session import cut_lineage
+from creatorlens.session import cut_lineage, path_exists
 from creatorlens.sources.tables import conform, read_raw
 
 DIGITS = r"^[0-9]+\z"
@@ -45,33 +45,42 @@ def _write(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
      .partitionBy(*partition_cols).parquet(path))
 
 
+def _empty(df: DataFrame, path: str, partitions: DataFrame) -> None:
+    """Leave no rows in those ``partitions`` of a table that an earlier run stored."""
+    for row in partitions.collect():  # weeks or days of one delivery
+        values = {c: "__HIVE_DEFAULT_PARTITION__" if v is None else v for c, v in row.asDict().items()}
+        folder = "/".join([path, *[f"{c}={v}" for c, v in values.items()]])
+        if path_exists(df.sparkSession, folder):
+            df.limit(0).drop(*values).write.mode("overwrite").parquet(folder)
+
+
 def land(spark: SparkSession, raw: DataFrame, name: str, out_root: str, partition_cols: Sequence[str],
          derive: dict[str, Column] | None = None) -> DataFrame:
     """Land one feed; returns per-partition rows read, written and quarantined.
 
     A NULL partition value is invalid in a feed that arrives with its partition
-    columns; where they are derived it makes a partition of its own. A partition that comes without invalid rows
-    gets a single quarantine row without a reason, which replaces what an earlier run left there.
+    columns; where they are derived it makes a partition of its own. Every partition of the input is replaced, in the store
+    and in quarantine, also where it has no valid or no invalid rows any more.
     """
     rows = conform(raw, name)
     if derive:
         rows = rows.withColumns(derive)
     rows = rows.withColumn("_reason", invalid_reason(rows, name, () if derive else partition_cols))
     store, quarantine = f"{out_root}/store/{name}", f"{out_root}/quarantine/{name}"
-    good = rows.filter(F.col("_reason").isNull()).drop("_reason")
-    bad_rows = rows.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    _write(good, store, partition_cols)
     counts = cut_lineage(rows.groupBy(*partition_cols).agg(
         F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("_reason").isNull()).alias("rows_written"),
         F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")), "landed")
-    clean = counts.filter("rows_quarantined = 0").select(*partition_cols)
-    _write(bad_rows.unionByName(clean, allowMissingColumns=True), quarantine, partition_cols)
+    for path, bad, count in ((store, False, "rows_written"), (quarantine, True, "rows_quarantined")):
+        part = rows.filter(F.col("_reason").isNotNull() == bad).withColumnRenamed("_reason", "reason")
+        part = part if bad else part.drop("reason")
+        _write(part, path, partition_cols)
+        _empty(part, path, counts.filter(F.col(count) == 0).select(*partition_cols))
     return counts.select(F.lit(name).alias("table_name"), *partition_cols, "rows_read", "rows_written", "rows_quarantined")
 
 
 def read_quarantine(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """The invalid rows of a landed feed with their reasons."""
-    return spark.read.parquet(f"{out_root}/quarantine/{name}").filter(F.col("reason").isNotNull())
+    return spark.read.parquet(f"{out_root}/quarantine/{name}")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

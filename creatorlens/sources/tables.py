@@ -94,6 +94,10 @@ class CreatorTables:
     def post_counts(self) -> DataFrame:
         return self.table("post_counts")
 
+    @cached_property
+    def count_loads(self) -> DataFrame:
+        return self.table("count_loads")
+
     @cached_property
     def profile_insights(self) -> DataFrame:
         return self.table("profile_insights")

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("profiles", "profile_series", "posts", "post_counts", "profile_insights", "post_insights", "follow_flows",
+TABLES = ("profiles", "profile_series", "posts", "post_counts", "count_loads", "profile_insights", "post_insights", "follow_flows",
           "members", "sellers", "seller_stats", "category_labels", "campaigns")
 
 

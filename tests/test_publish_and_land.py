@@ -94,6 +94,10 @@ def test_quarantine_reasons(spark, scratch_dir):
     assert reasons == ["acnt_id not digits", "negative follower_cnt", "null acnt_id"]
     land(spark, raw.filter("acnt_id = '123'"), "profiles", out, ("year", "week"))
     assert read_quarantine(spark, out, "profiles").count() == 0  # the corrected rerun clears it
+    assert spark.read.parquet(f"{out}/store/profiles").count() == 1
+    land(spark, raw.filter("acnt_id = '12x'"), "profiles", out, ("year", "week"))  # nothing valid is left of the week
+    assert spark.read.parquet(f"{out}/store/profiles").count() == 0
+    assert [r.reason for r in spark.read.parquet(f"{out}/quarantine/profiles").collect()] == ["acnt_id not digits"]
 
 
 def test_null_partitions_and_line_breaks_in_ids(spark, scratch_dir):
