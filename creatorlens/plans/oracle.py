@@ -50,7 +50,8 @@ def oracle_queries() -> dict[str, str]:
 def _extra_modules():
     mods = []
     for name in ("creatorlens.plans.connected_sql", "creatorlens.operators.members_sql", "creatorlens.operators.creators_sql",
-                 "creatorlens.plans.rescoring_sql", "creatorlens.plans.reports_sql"):
+                 "creatorlens.plans.rescoring_sql", "creatorlens.plans.explain_sql",
+                 "creatorlens.plans.reports_sql"):
         try:
             mods.append(importlib.import_module(name))
         except ModuleNotFoundError:

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creatorlens.operators import gains as G
+from creatorlens.operators.analysis import account_analysis as _analysis
 from creatorlens.operators import members as MB
 from creatorlens.operators import metrics as M
 from creatorlens.operators.identities import creator_identities as _identities
 from creatorlens.operators.jumps import follower_jumps as _jumps
+from creatorlens.operators.label_audit import suspect_labels as _suspect_labels
 from creatorlens.operators.posting import attribute_orders, member_accounts, post_times
 from creatorlens.operators.posting import posting_streaks as _streaks
 from creatorlens.operators.ranking import group_percent_rank
@@ -29,6 +31,7 @@ from creatorlens.operators.scaling import scale_over_all, scale_within_groups
 from creatorlens.plans import reports as R
 from creatorlens.plans.campaign import CampaignReport
 from creatorlens.plans.connected import ConnectedRun
+from creatorlens.plans.explain import explain_score_changes as _explain
 from creatorlens.plans.public import PublicRun
 from creatorlens.plans.rescoring import PeerScoreTable, Rescoring, score_changes
 from creatorlens.schemas import PUBLIC_FEEDS, PUBLIC_METRICS
@@ -546,6 +549,17 @@ def follower_jumps(spark: SparkSession, root: str) -> DataFrame:
     return _jumps(ST.series_rows(CreatorTables(spark, root).profile_series))
 
 
+def account_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Followers, engagement, best hour, strongest posts and hashtags of every connected account."""
+    t = CreatorTables(spark, root)
+    return _analysis(t.post_insights, ST.series_rows(t.profile_series))
+
+
+def explain_score_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each change between two weekly runs came from the creator and how much from the peers."""
+    return _explain(_public(spark, root), _public(spark, root, PUBLIC_AS_OF + dt.timedelta(weeks=1)))
+
+
 def account_daily_gains(spark: SparkSession, root: str) -> DataFrame:
     """Likes, comments, shares, saves and views each connected account gained per load day."""
     return G.account_daily_gains(CreatorTables(spark, root).post_insights)
@@ -568,6 +582,12 @@ def order_attribution(spark: SparkSession, root: str) -> DataFrame:
     return attribute_orders(t.seller_stats, member_accounts(t.members, t.profiles), post_times(t.posts, t.post_insights))[0]
 
 
+def suspect_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose captions speak for another category than their label; logs how many planted errors are found."""
+    t = CreatorTables(spark, root)
+    return _suspect_labels(t.category_labels, t.posts, t.post_insights)[0]
+
+
 HISTORY_RUNS = (dt.date(2025, 1, 2), dt.date(2025, 1, 7))
 
 
