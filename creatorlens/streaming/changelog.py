@@ -6,8 +6,10 @@ replaces its own earlier attempt instead of adding rows; Structured Streaming's
 checkpoint decides which batches exist. Partials are merged by maxima and sums,
 so the result depends neither on arrival order nor on batch sizes.
 
-After each batch the current result of the keys it touched is stored in
-``<path>_current``, a plain Parquet table split by a hash of the key.
+The merged result so far is stored in ``<path>_current``, a plain Parquet table
+split by a hash of the key. Each batch is merged into the parts it touches, so its cost depends on its own rows and
+on these parts, not on the batches before. Every part records the last batch in it: a replay finds those that
+already have the batch and leaves them alone.
 
 Compaction folds everything logged so far into a base snapshot
 ``<path>_base/upto=<n>``; readers then take the newest base and only the
@@ -21,9 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-CURRENT_BUCKETS = 16
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -40,8 +40,17 @@ def _base_schema(schema: StructType) -> StructType:
     return StructType(list(_with_batch(schema).fields) + [StructField("upto", LongType(), True)])
 
 
+def _current_schema(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField("upto", LongType(), True), StructField("bucket", IntegerType(), True)])
+
+
 def create_log(spark: SparkSession, path: str, schema: StructType, current: StructType) -> None:
-    """Create the log, its base folder and the current table (each with an empty entry) unless they exist already."""
+    """Create the log, its base folder and the current table (each with an empty entry) unless they exist already.
+
+    The current table gets as many parts as the session has shuffle partitions; it keeps that number.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.range(1).select(F.lit(parts).alias("parts")).write.mode("ignore").parquet(f"{path}_parts")
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
     spark.createDataFrame([], current).write.mode("ignore").parquet(f"{path}_current/bucket=-1")
     spark.createDataFrame([], _with_batch(schema)).write.mode("ignore").parquet(f"{path}_base/upto=-1")
@@ -58,23 +67,23 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .unionByName(log.filter(F.col("batch_id") > upto)))
 
 
-def key_bucket(key: str):
-    """The part of the current table that holds a key."""
-    return F.pmod(F.hash(key), F.lit(CURRENT_BUCKETS))
-
-
-def update_current(spark: SparkSession, path: str, schema: StructType, batch_id: int, key: str, merge: Fold) -> None:
-    """Rewrite those parts of the current table whose keys a batch touched.
+def update_current(spark: SparkSession, path: str, schema: StructType, batch_id: int, key: str, merge: Fold,
+                   current: StructType) -> None:
+    """Merge a batch into those parts of the current table that hold its keys.
 
-    ``merge`` turns log rows into one current result per key. A replayed batch
-    rewrites the same parts with the same rows.
+    ``merge`` turns log rows into one row per key, which has the columns of the log and any further ones of ``current``.
     """
-    batch = spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}")
-    touched = [r[0] for r in batch.select(key_bucket(key)).distinct().collect()]  # at most CURRENT_BUCKETS numbers
-    if touched:
-        rows = read_log(spark, path, schema).filter(key_bucket(key).isin(touched))
-        (merge(rows).withColumn("bucket", key_bucket(key)).repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{path}_current"))
+    parts = spark.read.parquet(f"{path}_parts").first()["parts"]
+    bucket = F.pmod(F.hash(key), F.lit(parts))
+    batch = spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id}").withColumn("bucket", bucket)
+    stored = spark.read.schema(_current_schema(current)).parquet(f"{path}_current")
+    touched = {r[0] for r in batch.select("bucket").distinct().collect()}  # numbers of parts
+    merged = {r[0] for r in stored.filter((F.col("upto") >= batch_id) & F.col("bucket").isin(touched))
+              .select("bucket").distinct().collect()} if touched else set()
+    if touched - merged:
+        rows = stored.select(*batch.columns).unionByName(batch).filter(F.col("bucket").isin(touched - merged)).drop("bucket")
+        (merge(rows).withColumn("upto", F.lit(batch_id).cast("long")).withColumn("bucket", bucket).repartition("bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{path}_current"))
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

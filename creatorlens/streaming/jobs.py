@@ -50,7 +50,7 @@ def _start(stream: DataFrame, log_path: str, checkpoint: str, log_schema: Struct
 
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(partial(df), log_path, batch_id)
-        update_current(df.sparkSession, log_path, log_schema, batch_id, key, current)
+        update_current(df.sparkSession, log_path, log_schema, batch_id, key, current, current_schema)
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -111,8 +111,7 @@ def compact_profile_series(spark: SparkSession, log_path: str):
 FLOW_SUMS = ("in_sum", "in_n", "out_sum", "out_n", "any_n")
 FLOW_LOG_SCHEMA = StructType([f for f in RAW_SCHEMAS["follow_flows"].fields if f.name in FLOW_KEY]
                              + [StructField(c, LongType(), True) for c in FLOW_SUMS])
-FLOW_SCHEMA = StructType([f for f in FLOW_LOG_SCHEMA.fields if f.name in FLOW_KEY]
-                         + [StructField(c, DoubleType(), True) for c in ("new_follower", "unfollowed")])
+FLOW_SCHEMA = StructType(FLOW_LOG_SCHEMA.fields + [StructField(c, DoubleType(), True) for c in ("new_follower", "unfollowed")])
 
 
 def _batch_flows(df: DataFrame) -> DataFrame:
@@ -132,13 +131,13 @@ def _added_flows(rows: DataFrame) -> DataFrame:
 def _mean_flows(rows: DataFrame) -> DataFrame:
     mean = lambda side: F.coalesce(F.try_divide(F.col(f"{side}_sum").cast("double"), F.col(f"{side}_n")), F.lit(0.0))
     return (_added_flows(rows).filter(F.col("any_n") > 0)
-            .select(*FLOW_KEY, mean("in").alias("new_follower"), mean("out").alias("unfollowed")))
+            .withColumns({"new_follower": mean("in"), "unfollowed": mean("out")}))
 
 
 def start_follow_flows_daily(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                              available_now: bool = True, max_files_per_trigger: int | None = None,
                              file_glob: str | None = None) -> StreamingQuery:
-    """Each batch logs its own sums; they are added up on the keys it touched, so a late row updates its day."""
+    """Each batch logs its own sums, which are added to those of the days it touches; so a late row updates its day."""
     stream = read_feed_stream(spark, source, "follow_flows", max_files_per_trigger, file_glob)
     return _start(stream, log_path, checkpoint, FLOW_LOG_SCHEMA, _batch_flows, "acnt_id", _mean_flows, FLOW_SCHEMA,
                   available_now)

@@ -12,6 +12,7 @@ from creatorlens.operators.metrics import pivot_follow_flows
 from creatorlens.schemas import RAW_SCHEMAS
 from creatorlens.sources.tables import read_table
 from creatorlens.streaming import jobs as ST
+from creatorlens.streaming.changelog import create_log, update_current, write_batch
 from frames import data_dir, normalized, spark_rows
 
 
@@ -96,6 +97,28 @@ def test_tables_are_plain_parquet_after_each_batch_and_compaction_repeats(spark,
         assert ST.compact_follow_flows(spark, log) == ST.compact_follow_flows(spark, log)
 
 
+def test_a_batch_reads_only_its_own_rows_and_the_parts_it_touches(spark, scratch_dir):
+    # Made-up flow rows of many accounts, then one batch for a single account.
+    day, later = dt.date(2025, 1, 1), dt.datetime(2025, 1, 3)
+    log, schema = os.path.join(scratch_dir, "log"), ST.FLOW_LOG_SCHEMA
+    create_log(spark, log, schema, ST.FLOW_SCHEMA)
+
+    def batch(number, rows):
+        write_batch(ST._batch_flows(spark.createDataFrame(rows, RAW_SCHEMAS["follow_flows"])), log, number)
+        update_current(spark, log, schema, number, "acnt_id", ST._mean_flows, ST.FLOW_SCHEMA)
+        files = spark.read.parquet(f"{log}_current").select("bucket", "_metadata.file_path").distinct().collect()
+        return {r.bucket: r.file_path for r in files}, {r.acnt_id: r.new_follower for r in ST.current_follow_flows(spark, log).collect()}
+
+    parts, first = batch(0, [(str(i), "x", day, "FOLLOWER", 10, later) for i in range(40)])
+    assert len(parts) > 2 and set(first.values()) == {10.0}
+    for name in ("batch_id=0", "batch_id=-1"):  # earlier batches are no longer needed
+        os.rename(f"{log}/{name}", os.path.join(scratch_dir, name))
+    late = [("7", "x", day, "FOLLOWER", 20, later)]
+    after, second = batch(1, late)
+    assert second == first | {"7": 15.0} and sum(after[b] != parts[b] for b in parts) == 1
+    assert batch(1, late) == (after, second)  # a replay changes nothing
+
+
 def test_a_missing_log_raises(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         ST.compact_follow_flows(spark, os.path.join(scratch_dir, "nothing"))
