@@ -17,6 +17,7 @@ from creatorlens.llm.frames import WORD, running_totals, text_or_empty
 from creatorlens.session import cut_lineage
 
 MAX_EPOCHS = 3
+FILLERS = 3  # single documents of a source that close the gap to its target
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Relative demand at the start, middle and end of training, one schedule per weight of ``WEIGHTS``:
 #: the heaviest sources fade, the middle ones stay level, the lightest come late.
@@ -77,13 +78,26 @@ def due_point(share: Column, schedule: Column) -> Column:
                        F.struct(want.alias("left"), F.lit(None).cast("double").alias("at")), step, lambda acc: acc["at"])
 
 
+def _fill_gap(rows: DataFrame, may_exceed: bool) -> DataFrame:
+    """Take the document of each source that comes closest to what its target lacks; only the last one may exceed it."""
+    rows = cut_lineage(rows, "mix")
+    taken = F.sum(F.when(F.col("_more") | F.col("_filler"), F.col("size")).otherwise(0))
+    gaps = rows.groupBy("source").agg((F.max("_rest") - taken).alias("_gap")).withColumnRenamed("source", "_s")
+    open_ = rows.filter(~F.col("_more") & ~F.col("_filler") & (F.col("size") > 0)).join(
+        gaps, F.expr("source <=> _s")).filter("size < 2 * _gap" if may_exceed else "size <= _gap")
+    best = open_.groupBy("source").agg(F.min(F.struct(F.abs(F.col("size") - F.col("_gap")), "_shuffled", "doc_id"))["doc_id"]
+                                       .alias("_best")).select("_best").distinct()
+    return (rows.join(best, F.expr("doc_id <=> _best"), "left").withColumn(
+        "_filler", F.col("_filler") | (F.col("_best").isNotNull() & ~F.col("_more"))).drop("_best"))
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Sequence[Sequence[float]] = SCHEDULES,
              max_epochs: int = MAX_EPOCHS, seed: int = 7) -> DataFrame:
     """Say how often and when the mix takes each document of ``docs`` (unique doc_id, text, source).
 
     Inside a source the documents follow a seeded hash of their id. A target of q whole
-    passes and a remainder takes every document q times and the first ones once more,
-    up to the document whose middle lies beyond the remainder. Returns doc_id, source,
+    passes and a remainder takes every document q times and the first ones once more, as long as they fit; then single
+    documents, anywhere in the source, that come closest to what is missing. Returns doc_id, source,
     size (words), source_size, target, copies, taken (words, repeats counted) and points
     (one point of training per copy). Null texts have no words; documents without words are
     taken as often as their neighbours, for no words; an empty table gives an empty plan.
@@ -98,13 +112,18 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Seq
     targets = (targets.withColumnRenamed("source", "_s")
                .join(sources.select(F.col("source").alias("_t"), "_source_start"), F.expr("_s <=> _t")).drop("_t")
                .withColumn("_schedule", F.get(shapes, (F.col("rank") % len(schedules)).cast("int"))))
-    rows = placed.join(targets, placed["source"].eqNullSafe(targets["_s"])).drop("_s", "_shuffled")
+    rows = placed.join(targets, placed["source"].eqNullSafe(targets["_s"])).drop("_s")
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - F.col("_full") * F.col("source_size")
     rows = (rows.withColumn("_offset", F.col("_before") - F.col("_source_start")).withColumn("_full", full)
-            .withColumn("copies", (F.col("_full") + F.when(F.col("_offset") + F.col("size") / 2 < rest, 1).otherwise(0))
-                        .cast("int")))
-    share = lambda k: (F.col("_offset") + k * F.col("source_size")) / F.greatest(F.col("target"), F.lit(1.0))
+            .withColumn("_rest", rest).withColumn("_more", F.col("_offset") + F.col("size") <= F.col("_rest"))
+            .withColumn("_filler", F.lit(False)))
+    for i in range(FILLERS):
+        rows = _fill_gap(rows, may_exceed=i == FILLERS - 1)
+    rows = rows.withColumn("copies", (F.col("_full") + (F.col("_more") | F.col("_filler")).cast("int")).cast("int"))
+    # A filler's last copy is due where its place in the source falls; the others come one pass after the other.
+    share = lambda k: F.when(F.col("_filler") & (k == F.col("_full")), F.col("_offset") / F.col("source_size")).otherwise(
+        (F.col("_offset") + k * F.col("source_size")) / F.greatest(F.col("target"), F.lit(1.0)))
     points = F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1),
                                                      lambda k: due_point(F.least(share(k), F.lit(1.0)), F.col("_schedule"))))
     return rows.select("doc_id", "source", "size", "source_size", "target", "copies",
@@ -115,8 +134,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Seq
 def mix(docs: DataFrame, **settings) -> DataFrame:
     """The documents in training order: one row per copy that ``plan_mix`` takes, all columns of ``docs`` kept.
 
-    Once written, the order lies in the part files; ``frames.with_file_position`` reads it back.
+    Rows that share a doc_id, or have none, are taken together. Once written, the order lies in the part files; ``frames.with_file_position`` reads it back.
     """
-    plan = plan_mix(docs, **settings).select(F.col("doc_id").alias("_id"), F.explode("points").alias("_due"))
-    return (docs.join(plan, docs["doc_id"] == plan["_id"]).repartitionByRange("_due", "doc_id")
-            .sortWithinPartitions("_due", "doc_id").drop("_id", "_due"))
+    plan = plan_mix(docs, **settings).select("doc_id", F.explode("points").alias("due")).distinct()
+    row = F.struct(*docs.columns).alias("row")  # as one column the table's own names cannot clash
+    joined = docs.select(row).join(plan, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return joined.repartitionByRange("due", "doc_id").sortWithinPartitions("due", "doc_id").select("row.*")

@@ -45,6 +45,7 @@ def test_targets_and_taken_words(spark):
         taken[r.source] += r.taken
     for s in sizes:
         assert abs(taken[s] - want[s]) <= longest[s] / 2 + 1
+    assert sum(abs(taken[s] - want[s]) for s in sizes) <= 0.01 * sum(sizes.values())
     assert sorted(plan) == sorted(plan_mix(docs.repartition(5)).collect())
 
 
@@ -64,6 +65,23 @@ def test_due_points_invert_the_integrated_schedule(spark):
             assert integral(r.t) / whole == pytest.approx(r.share, abs=2e-3)
 
 
+def test_small_sources_come_near_their_targets(spark):
+    texts = ["w " * n for s in range(12) for n in (200, 40, 60, 25, 10, 5, 150, 80, 15, 7)]
+    docs = documents(spark, texts).withColumn("source", F.concat(F.lit("s"), ((F.col("doc_id") - 10) / 30).cast("int")))
+    taken = plan_mix(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    off = [abs(r.taken - r.target) for r in taken]  # ten documents each seldom add up to the target exactly
+    assert len(taken) == 12 and sum(off) < 0.06 * sum(r.target for r in taken)
+    assert all(o < 0.15 * r.target for o, r in zip(off, taken))
+
+
+def test_clashing_columns_and_repeated_or_missing_ids(spark):
+    docs = documents(spark, ["one two", "three"] * 20, _due=F.lit(1), due=F.lit(2), _id=F.lit(3), row=F.lit(4))
+    got = mix(docs)
+    assert got.columns == docs.columns and got.count() == plan_mix(docs).agg(F.sum("copies")).first()[0]
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id") > 20, F.col("doc_id")))
+    assert mix(odd).filter("doc_id IS NULL").count() >= odd.filter("doc_id IS NULL").count()
+
+
 def test_mix_keeps_columns_and_repeats_rows(spark):
     docs = documents(spark, odd_texts())
     assert mix(docs).columns == docs.columns
