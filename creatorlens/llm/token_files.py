@@ -100,15 +100,18 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[int, np.ndarr
     Each round replaces many pairs at once. Pairs are counted in a hash table in
     which a slot counts a single pair; a pair that loses its slot has another
     one in the next round. Where two frequent pairs overlap the more frequent
-    one wins. The rounds end when an exact count finds no pair ``min_count`` times.
+    one wins. Counts only fall, but for pairs with a new symbol. So after the first round only the places are
+    looked at that hold a new symbol, or a pair that was frequent or without a slot. The
+    rounds end when no such place is left: no pair then occurs ``min_count`` times.
     """
     first = n = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules, slots = ids.astype(np.uint32), [], 1 << 20
     pair_of, rank_of = np.empty(slots, np.uint64), np.empty(slots, np.int32)
+    live = np.arange(max(len(symbols) - 1, 0))  # places whose pair may be frequent
     for factor in count(_FIRST_FACTOR, 2):
-        if len(symbols) < 2:
+        if not len(live):
             break
-        left, right = symbols[:-1], symbols[1:]
+        left, right = symbols[live], symbols[live + 1]
         slot = ((left * np.uint32(factor) ^ right) * np.uint32(2654435761)) >> np.uint32(12)
         pairs = (left.astype(np.uint64) << np.uint64(32)) | right
         pair_of[slot] = pairs
@@ -116,32 +119,36 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[int, np.ndarr
         counts = np.bincount(slot[owner], minlength=slots)
         frequent = np.flatnonzero(counts >= min_count)
         if not len(frequent):
-            if np.unique(pairs, return_counts=True)[1].max() < min_count:
-                break
-            continue  # a frequent pair had lost its slot
+            live = live[~owner]
+            continue
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
         none = len(frequent)
         rank_of.fill(none)
         rank_of[frequent] = np.arange(none)
+        own = np.where(owner, rank_of[slot], none)
+        waiting = live[~owner]
+        live, own = live[own < none], own[own < none]
         place = np.full(len(symbols) + 1, none, np.int32)
-        place[1:-1] = np.where(owner, rank_of[slot], none)
-        own = place[1:-1]
-        again = own == place[:-2]  # inside a run of one repeated id every other pair is replaced
-        position = np.arange(len(own), dtype=np.int32)
+        place[live + 1] = own
+        before, after = place[live], place[live + 2]
+        again = own == before  # inside a run of one repeated id every other pair is replaced
+        position = np.arange(len(own))
         odd = (position - np.maximum.accumulate(np.where(again, 0, position))) & 1
-        chosen = np.flatnonzero((own < none) & (own <= place[2:]) & ((own < place[:-2]) | (again & (odd == 0))))
-        uses = np.bincount(own[chosen], minlength=none)
+        taken = (own <= after) & ((own < before) | (again & (odd == 0)))
+        uses = np.bincount(own[taken], minlength=none)
         worth = uses >= min(min_count, uses.max())
-        chosen = chosen[worth[own[chosen]]]
+        taken &= worth[own]
         number = (n + np.cumsum(worth) - 1).astype(np.uint32)
         found = pair_of[frequent[worth]]
         rules.append(np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], 1))
-        before, n = len(symbols), n + int(worth.sum())
-        new = number[own[chosen]]
-        symbols[chosen] = new
-        keep = np.ones(before, bool)
+        n += int(worth.sum())
+        chosen = live[taken]
+        symbols[chosen] = number[own[taken]]
+        keep, look = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         keep[chosen + 1] = False
+        look[waiting] = look[live] = look[np.maximum(chosen - 1, 0)] = True
         symbols = symbols[keep]
+        live = np.flatnonzero(look[keep][:-1])
     return first, np.concatenate(rules or [np.empty((0, 2))]).astype("<u4"), symbols.astype("<u4")
 
 
