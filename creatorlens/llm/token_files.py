@@ -105,18 +105,19 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[int, np.ndarr
     rounds end when no such place is left: no pair then occurs ``min_count`` times.
     """
     first = n = int(ids.max()) + 1 if len(ids) else 0
-    symbols, rules, slots = ids.astype(np.uint32), [], 1 << 20
-    pair_of, rank_of = np.empty(slots, np.uint64), np.empty(slots, np.int32)
+    symbols, rules = ids.astype(np.uint32), []
     live = np.arange(max(len(symbols) - 1, 0))  # places whose pair may be frequent
     for factor in count(_FIRST_FACTOR, 2):
         if not len(live):
             break
+        bits = min(20, len(live).bit_length() + 1)
+        pair_of, rank_of = np.empty(1 << bits, np.uint64), np.empty(1 << bits, np.int32)
         left, right = symbols[live], symbols[live + 1]
-        slot = ((left * np.uint32(factor) ^ right) * np.uint32(2654435761)) >> np.uint32(12)
+        slot = ((left * np.uint32(factor) ^ right) * np.uint32(2654435761)) >> np.uint32(32 - bits)
         pairs = (left.astype(np.uint64) << np.uint64(32)) | right
         pair_of[slot] = pairs
         owner = pair_of[slot] == pairs
-        counts = np.bincount(slot[owner], minlength=slots)
+        counts = np.bincount(slot[owner], minlength=1 << bits)
         frequent = np.flatnonzero(counts >= min_count)
         if not len(frequent):
             live = live[~owner]
