@@ -9,7 +9,9 @@ system every executor can reach. The library only reads that setting; callers
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -87,9 +89,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared working folder."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder below the shared working folder, or below that of the ``scratch_folder`` block around."""
+    return f"{_scratch.get() or work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Keep all stage tables written in this block in one new folder, which is deleted at its end.
+
+    It goes after an error as well, and when the application is told to stop. DataFrames that read from it cannot
+    be used after the block.
+    """
+    path = fresh_dir(spark, name)
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(at)
+    files.deleteOnExit(at)
+    outer = _scratch.set(path)
+    try:
+        yield path
+    finally:
+        _scratch.reset(outer)
+        files.delete(at, True)
 
 
 def cut_lineage(df, name: str = "stage"):
