@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.llm.frames import text_or_empty
@@ -23,6 +23,7 @@ _NORMAL, _UNKNOWN, _USER, _BYTE, _BPE = 1, 2, 4, 6, 2  # piece types and the BPE
 _UNKNOWN_PENALTY = 10.0  # an uncovered character scores this much below the rarest piece
 _KNOWN_CHUNKS = 500_000
 _CHUNKS_AT_ONCE = 4096
+_FEW_CHUNKS = 32  # fewer chunks than this are searched one by one, which is faster for long ones
 
 
 class PieceModel:
@@ -37,6 +38,10 @@ class PieceModel:
         proto = sentencepiece_model_pb2.ModelProto()
         with open(model_file, "rb") as f:
             proto.ParseFromString(f.read())
+        rules = proto.normalizer_spec
+        if (rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix
+                or not rules.escape_whitespaces or proto.trainer_spec.treat_whitespace_as_suffix):
+            raise ValueError("only models that keep texts as they are and begin words with the marker are supported")
         kinds = np.array([p.type for p in proto.pieces])
         scores = np.array([p.score for p in proto.pieces])
         if proto.trainer_spec.model_type == _BPE:
@@ -99,8 +104,49 @@ def double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
     return base, check, piece
 
 
+def _follow_back(model: PieceModel, chunk: bytes, start: Sequence[int], piece: Sequence[int]) -> list[int]:
+    """The ids along the best path, from where the best last piece at each place starts and its number (-1: bytes)."""
+    ids: list[int] = []
+    at = len(chunk)
+    while at:
+        begin, number = int(start[at]), int(piece[at])
+        ids += [number] if number >= 0 else model.byte_ids[list(chunk[begin:at])][::-1].tolist()
+        at = begin
+    return ids[::-1]
+
+
+def best_pieces_of_one(model: PieceModel, chunk: bytes) -> list[int]:
+    """The pieces of highest total score of one chunk (UTF-8): the trie is searched from all its characters at once."""
+    text = np.frombuffer(chunk, np.uint8)
+    n = len(text)
+    frm = np.flatnonzero(text & 0xC0 != 0x80)
+    found = [(frm, np.r_[frm[1:], n], np.full(len(frm), -1))]
+    at, state = frm, np.zeros(len(frm), np.int64)
+    while len(frm):
+        next_ = model.base[state] + text[at]
+        fits = model.check[next_] == state
+        frm, at, state = frm[fits], at[fits] + 1, next_[fits]
+        number = model.piece_at[state]
+        whole, going = number >= 0, at < n
+        found.append((frm[whole], at[whole], number[whole]))
+        frm, at, state = frm[going], at[going], state[going]
+    frm, to, number = map(np.concatenate, zip(*found))
+    order = np.argsort(frm, kind="stable")
+    frm, to, number = frm[order], to[order], number[order]
+    best = [np.float32(0)] + [np.float32(-np.inf)] * n
+    start, piece = [0] * (n + 1), [-1] * (n + 1)
+    for i, j, k, score in zip(frm.tolist(), to.tolist(), number.tolist(),
+                              list(np.where(number >= 0, model.scores[number], model.unknown_score))):
+        total = best[i] + score
+        if total > best[j]:
+            best[j], start[j], piece[j] = total, i, k
+    return _follow_back(model, chunk, start, piece)
+
+
 def best_pieces(model: PieceModel, chunks: Sequence[bytes]) -> list[list[int]]:
     """The pieces of highest total score of each chunk (UTF-8)."""
+    if len(chunks) < _FEW_CHUNKS:
+        return [best_pieces_of_one(model, c) for c in chunks]
     sizes = np.array([len(c) for c in chunks])
     n, longest = len(chunks), int(sizes.max())
     text = np.zeros((n, longest + 1), np.uint8)
@@ -134,15 +180,7 @@ def best_pieces(model: PieceModel, chunks: Sequence[bytes]) -> list[list[int]]:
             number = model.piece_at[state]
             whole = number >= 0
             offer(rows[whole], i, at, best[rows[whole], i] + model.scores[number[whole]], number[whole])
-    out = []
-    for row, (chunk, at) in enumerate(zip(chunks, sizes.tolist())):
-        ids: list[int] = []
-        while at:
-            begin, number = int(start[row, at]), int(piece[row, at])
-            ids += [number] if number >= 0 else model.byte_ids[list(chunk[begin:at])][::-1].tolist()
-            at = begin
-        out.append(ids[::-1])
-    return out
+    return [_follow_back(model, c, start[row], piece[row]) for row, c in enumerate(chunks)]
 
 
 def encode_texts(model: PieceModel, texts: Sequence[str], known: dict[str, list[int]]) -> list[np.ndarray]:
@@ -164,7 +202,7 @@ def decode_pieces(model: PieceModel, ids: Sequence[int]) -> str:
     return b"".join(map(model.data.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def _map_column(df: DataFrame, source: str, name: str, kind: str, arrow_type, convert) -> DataFrame:
+def _map_column(df: DataFrame, source: Column, name: str, kind: str, arrow_type, convert) -> DataFrame:
     """Replace or add column ``name``, converted from ``source`` batch by batch; other columns pass through."""
     kept = [c for c in df.columns if c != name]
     at = len(kept)
@@ -178,7 +216,8 @@ def _map_column(df: DataFrame, source: str, name: str, kind: str, arrow_type, co
                 yield pa.RecordBatch.from_arrays([*part.columns[:at], column], [*kept, name])
 
     schema = ", ".join(f"`{c}` {t}" for c, t in df.select(*[F.col(f"`{c}`") for c in kept]).dtypes)
-    return df.select(*[F.col(f"`{c}`") for c in kept], source).mapInArrow(run, f"{schema}, `{name}` {kind}")
+    unused = "_" * (1 + max(map(len, df.columns)))
+    return df.select(*[F.col(f"`{c}`") for c in kept], source.alias(unused)).mapInArrow(run, f"{schema}, `{name}` {kind}")
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text", name: str = "piece_ids") -> DataFrame:
@@ -194,11 +233,11 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", name: str = "pi
             known.clear()
         return encode_texts(model, column.to_pylist(), known)
 
-    return _map_column(docs, text_or_empty(text).alias("_source"), name, "array<int>", pa.list_(pa.int32()), convert)
+    return _map_column(docs, text_or_empty(text), name, "array<int>", pa.list_(pa.int32()), convert)
 
 
 def decode(df: DataFrame, model_file: str, ids: str = "piece_ids", name: str = "decoded") -> DataFrame:
     """Add the text of every piece sequence as ``name``; no pieces (or null) give the empty text."""
     model = PieceModel(model_file)
-    return _map_column(df, F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("_source"), name, "string",
+    return _map_column(df, F.coalesce(F.col(ids), F.array().cast("array<int>")), name, "string",
                        pa.string(), lambda column, _: [decode_pieces(model, x) for x in column.to_pylist()])

@@ -6,7 +6,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from creatorlens.llm.pieces import MARKER, PieceModel, decode, encode, encode_texts
+from creatorlens.llm.pieces import MARKER, PieceModel, best_pieces, best_pieces_of_one, decode, encode, encode_texts
 from llm.texts import by_id, documents, odd_texts, sentence
 
 
@@ -37,9 +37,27 @@ def test_pieces_equal_those_of_the_library_for_the_same_scores(model_file):
         assert got.tolist() == want or total(got) == pytest.approx(total(want), abs=1e-3), t[:80]
 
 
+def test_chunks_searched_alone_or_together_give_the_same_pieces(model_file):
+    model, rng = PieceModel(model_file), random.Random(8)
+    chunks = [(" " + "".join(rng.choices("aeinrst. é日\U0001f600", k=rng.randint(1, 60)))).encode() for _ in range(300)]
+    chunks += [b" " + b"a" * 700, b" ", "ᚠ".encode(), ("und" * 400 + "é").encode()]
+    assert best_pieces(model, chunks) == [best_pieces_of_one(model, c) for c in chunks]
+
+
+def test_models_that_change_texts_are_refused(model_file, scratch_dir):
+    proto = sentencepiece_model_pb2.ModelProto()
+    with open(model_file, "rb") as f:
+        proto.ParseFromString(f.read())
+    proto.normalizer_spec.remove_extra_whitespaces = True
+    with open(f"{scratch_dir}/other.model", "wb") as f:
+        f.write(proto.SerializeToString())
+    with pytest.raises(ValueError, match="supported"):
+        PieceModel(f"{scratch_dir}/other.model")
+
+
 def test_decoding_restores_the_texts(spark, model_file):
     texts = odd_texts() + ["x" + MARKER + "y"]
-    docs = documents(spark, texts, piece_ids=F.lit("clash"), _source2=F.lit(1))
+    docs = documents(spark, texts, piece_ids=F.lit("clash"), _source=F.lit(1))
     coded = encode(docs, model_file)
     assert coded.columns == [c for c in docs.columns if c != "piece_ids"] + ["piece_ids"]
     got = by_id(decode(coded, model_file))
