@@ -14,7 +14,8 @@ def labelled(spark, spoil, n=600):
     rng = random.Random(6)
     texts = [sentence(rng, rng.randint(20, 90)) for _ in range(n)]
     texts = [spoil(rng, t) if i % 3 == 0 else t for i, t in enumerate(texts)] + odd_texts()
-    docs = documents(spark, texts, score=F.lit("clash"), toxic=F.lit(7))
+    docs = documents(spark, texts, score=F.lit("clash"), toxic=F.lit(7),
+                     **{c: F.lit("clash") for c in ("_id", "_at", "_label", "_text", "_toxic_id")})
     labels = spark.createDataFrame([(10 + 3 * i, int(i % 3 > 0), int(i % 3 == 0)) for i in range(n)]
                                    + [(10, None, None), (-5, 1, 1)], "doc_id long, quality int, toxic int")
     return docs, labels
