@@ -5,7 +5,7 @@ give the base spans, which always stand. Looser patterns propose further spans
 that may overlap. A proposal that touches a base span of its kind, or has valid check
 digits, is an example of personal data, any other of an ordinary string; boosted trees
 learn from format and context which of them a proposal resembles, and those above a
-threshold that held-out examples set are added. Everything runs as column expressions in one
+threshold set by the wanted precision are added. Everything runs as column expressions in one
 pass over the texts; the trees are fitted on counts per combination of features.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,46 @@ _CONTEXT = 16
 _SPAN = "struct<kind:int,start:int,end:int,value:string,before:string,after:string>"
 FEATURES = ("kind", "digits", "separators", "first", "before", "after", "cue", "variety")
 PRECISION = 0.9
-ENOUGH = 20  # examples from which a threshold is set
+PRIOR = 20  # proposals for which the precision over all kinds stands in when a kind's threshold is set
+_BLOCK = 128  # spans handled together, so that texts with very many of them take no quadratic time
+
+
+def _bind(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` refers to it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_sums(values: Column) -> Column:
+    """The sums of an array of integers up to and with each element, block by block."""
+    none, zero = F.array().cast("array<int>"), F.lit(0).alias("at")
+    block = lambda v, i: F.aggregate(F.slice(v, i * _BLOCK + 1, F.lit(_BLOCK)), F.struct(zero, none.alias("sums")), lambda acc, x: F.struct(
+        (acc["at"] + x).alias("at"), F.array_append(acc["sums"], acc["at"] + x).alias("sums")))
+    blocks = _bind(values, lambda v: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(v) / _BLOCK).cast("int")), lambda i: block(v, i)))
+    return F.aggregate(blocks, F.struct(zero, F.array().cast("array<array<int>>").alias("sums")), lambda acc, b: F.struct(
+        (acc["at"] + b["at"]).alias("at"),
+        F.array_append(acc["sums"], F.transform(b["sums"], lambda x: x + acc["at"])).alias("sums")),
+        lambda acc: F.flatten(acc["sums"]))
+
+
+def _in_blocks(spans: Column) -> Column:
+    """An array of spans in blocks, each with the part of the text it reaches over."""
+    def block(all_, i):
+        return _bind(F.slice(all_, i * _BLOCK + 1, F.lit(_BLOCK)), lambda part: F.struct(
+            part.alias("spans"), F.array_min(F.transform(part, lambda s: s["start"])).alias("start"),
+            F.array_max(F.transform(part, lambda s: s["end"])).alias("end")))
+    return _bind(spans, lambda v: F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / _BLOCK).cast("int")),
+                                              lambda i: block(v, i)))
+
+
+def _touches(s: Column, b: Column) -> Column:
+    return (s["start"] < b["end"]) & (b["start"] < s["end"])
+
+
+def _any_touching(blocks: Column, s: Column, condition) -> Column:
+    """Whether a span in ``blocks`` touches ``s`` and meets ``condition``; only blocks that reach ``s`` are searched."""
+    return F.coalesce(F.exists(blocks, lambda block: _touches(s, block) & F.exists(
+        block["spans"], lambda b: _touches(s, b) & condition(b))), F.lit(False))
 
 
 def find_spans(df: DataFrame, text: str, pattern: str, kind: str, name: str) -> DataFrame:
@@ -56,17 +96,14 @@ def find_spans(df: DataFrame, text: str, pattern: str, kind: str, name: str) ->
     df = df.withColumn("_hits", hits).withColumn(
         "_gaps", F.when(F.size("_hits") > 0, F.split(t, pattern, -1)).otherwise(F.array().cast("array<string>")))
 
-    def step(acc, i):
+    def span(end, i):
         gap, value, after = F.get("_gaps", i), F.get("_hits", i), F.get("_gaps", i + 1)
-        start = acc["at"] + F.length(gap)
-        span = F.struct(F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"),
-                        (start + F.length(value)).alias("end"), value.alias("value"),
-                        F.right(gap, F.lit(_CONTEXT)).alias("before"), F.left(after, F.lit(_CONTEXT)).alias("after"))
-        return F.struct((start + F.length(value)).alias("at"), F.array_append(acc["spans"], span).alias("spans"))
-
-    found = F.aggregate(F.sequence(F.lit(0), F.size("_hits") - 1),
-                        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")), step,
-                        lambda acc: acc["spans"])
+        return F.struct(F.lit(KINDS.index(kind)).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"),
+                        value.alias("value"), F.right(gap, F.lit(_CONTEXT)).alias("before"),
+                        F.left(after, F.lit(_CONTEXT)).alias("after"))
+
+    steps = F.zip_with(F.slice("_gaps", F.lit(1), F.size("_hits")), "_hits", lambda gap, value: F.length(gap) + F.length(value))
+    found = F.zip_with(_running_sums(steps), F.sequence(F.lit(0), F.size("_hits") - 1), span)
     return df.withColumn(name, F.when(F.size("_hits") > 0, found).otherwise(F.array().cast(f"array<{_SPAN}>"))).drop(
         "_hits", "_gaps")
 
@@ -179,36 +216,34 @@ def _grow(rows, grads, depth: int, rate: float):
 
 
 def fit_trees(counts, rounds: int = 30, rate: float = 0.3, precision: float = PRECISION) -> BoostedTrees:
-    """Boost trees on rows (features, fold, positives, total); fold 0 calibrates the thresholds.
+    """Boost trees on rows (features, positives, total) and set each kind's threshold.
 
-    A kind's threshold is the lowest score from which the held-out proposals are
-    personal data at the wanted precision; a kind without such a score adds nothing.
-    A kind with few held-out proposals takes the threshold of all kinds together. If
-    those are few as well, all proposals serve both to fit and to calibrate.
+    It is the lowest score from which the kind's proposals are personal data at the wanted precision, where ``PRIOR``
+    further proposals with the precision over all kinds are counted in. A kind without such a score adds nothing. The
+    same rule holds for tables of any size. Trees this small, on a few coarse features, do not
+    learn single proposals by heart, so all of them serve both to fit and to calibrate.
     """
-    size = lambda examples: sum(n for _, _, _, n in examples)
-    held_out = [c for c in counts if not c[1]]
-    least = ENOUGH
-    if size(held_out) < ENOUGH:
-        held_out, least = counts, 1
-    train = [(x, p, n) for x, fold, p, n in counts if fold or held_out is counts]
-    xs, trees, scores = [x for x, _, _ in train], [], [0.0] * len(train)
-    for _ in range(rounds if train else 0):
+    xs, trees, scores = [x for x, _, _ in counts], [], [0.0] * len(counts)
+    for _ in range(rounds if counts else 0):
         grads = []
-        for (_, p, n), s in zip(train, scores):
+        for (_, p, n), s in zip(counts, scores):
             q = 1 / (1 + math.exp(-s))
             grads.append((p - n * q, n * q * (1 - q)))
         tree = _grow(xs, grads, 2, rate)
         trees.append(tree)
         scores = [s + _leaf(tree, x) for s, x in zip(scores, xs)]
     model = BoostedTrees(trees, {})
-    for kind in range(len(KINDS)):
-        own = [c for c in held_out if c[0][0] == kind]
-        held = sorted(((model.score(x), p, n) for x, _, p, n in (own if size(own) >= ENOUGH else held_out)), reverse=True)
-        good = seen = 0
-        for i, (score, p, n) in enumerate(held):
-            good, seen = good + p, seen + n
-            if (i + 1 == len(held) or held[i + 1][0] < score) and good >= precision * seen and seen >= least:
+    every = len(KINDS)
+    good, seen = [0] * (every + 1), [0] * (every + 1)
+    ranked = sorted(((s, x[0], p, n) for s, (x, p, n) in zip(scores, counts)), reverse=True)
+    for score, rows in groupby(ranked, key=lambda r: r[0]):
+        kinds = set()
+        for _, kind, p, n in rows:
+            kinds.add(kind)
+            for k in (kind, every):
+                good[k], seen[k] = good[k] + p, seen[k] + n
+        for kind in kinds:
+            if good[kind] + PRIOR * good[every] / seen[every] >= precision * (seen[kind] + PRIOR):
                 model.thresholds[kind] = score
     return model
 
@@ -220,25 +255,23 @@ def _candidates(docs: DataFrame) -> DataFrame:
         df = find_spans(df, "_text", STRICT[kind], kind, f"_{kind}")
         df = df.withColumn(f"_{kind}", F.filter(f"_{kind}", _passing(kind)))
         df = find_spans(df, "_text", LOOSE[kind], kind, f"_loose_{kind}")
-    touches = lambda s, b: (s["start"] < b["end"]) & (b["start"] < s["end"])
-    inside = lambda s, b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])
     df = df.select("doc_id", F.concat(*[f"_{k}" for k in KINDS]).alias("base"),
                    F.concat(*[f"_loose_{k}" for k in KINDS]).alias("_loose"))
-    proposals = F.transform("_loose", lambda s: F.struct(
+    proposal = lambda s, blocks: F.struct(
         s.alias("span"), F.array(*span_features(s)).alias("x"),
-        F.exists("base", lambda b: inside(s, b)).alias("covered"),
-        (F.exists("base", lambda b: touches(s, b) & (s["kind"] == b["kind"]))
-         | ((s["kind"] == KINDS.index("card")) & passes("card", s["value"]))).alias("positive")))
+        _any_touching(blocks, s, lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])).alias("covered"),
+        (_any_touching(blocks, s, lambda b: s["kind"] == b["kind"])
+         | ((s["kind"] == KINDS.index("card")) & passes("card", s["value"]))).alias("positive"))
+    proposals = _bind(_in_blocks(F.col("base")), lambda blocks: F.transform("_loose", lambda s: proposal(s, blocks)))
     return cut_lineage(df.select("doc_id", "base", proposals.alias("_loose")), "spans")
 
 
 def _fit(found: DataFrame) -> BoostedTrees:
     """The trees fitted on the proposals of a table of candidates."""
     # One row per combination of features, each of at most ten values: a bounded table however large the corpus.
-    examples = found.select(F.pmod(F.xxhash64("doc_id"), F.lit(4)).cast("boolean").alias("fold"),
-                            F.explode("_loose").alias("p"))
-    counts = examples.groupBy("p.x", "fold").agg(F.sum(F.col("p.positive").cast("long")), F.count(F.lit(1))).collect()
-    return fit_trees([(tuple(r[0]), r[1], r[2], r[3]) for r in counts])
+    counts = found.select(F.explode("_loose").alias("p")).groupBy("p.x").agg(
+        F.sum(F.col("p.positive").cast("long")), F.count(F.lit(1))).collect()
+    return fit_trees(sorted((tuple(r[0]), r[1], r[2]) for r in counts))
 
 
 def learn_trees(docs: DataFrame) -> BoostedTrees:

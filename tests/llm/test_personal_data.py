@@ -44,6 +44,24 @@ def test_base_spans_equal_plain_searches(spark):
         assert found[r.doc_id].spans == expected(r.text or ""), (r.text or "")[:80]
 
 
+def test_texts_with_very_many_matches_are_searched_in_blocks(spark):
+    # Made-up numbers and addresses. Every block border is met: 127, 128, 129 matches and thousands.
+    texts = [" ".join(f"+1 555 01{i:05d} x" if i % 3 else f"u{i}@example.com," for i in range(n)) for n in (127, 128, 129, 6_000)]
+    docs = documents(spark, texts)
+    rows = docs.join(pd_.find_personal_data(docs), "doc_id").select("text", pd_.span_list(F.col("base")).alias("spans"), "added").collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert r.spans == expected(r.text) and not r.added
+
+
+def test_thresholds_follow_one_rule():
+    card, phone = (2, 0), (3, 0)
+    pad = (0,) * (len(pd_.FEATURES) - 2)
+    fit = lambda *rows: pd_.fit_trees([((*x, *pad), p, n) for x, p, n in rows]).thresholds
+    assert fit() == {} and set(fit((card, 1, 1))) == {2} and set(fit((card, 1000, 1000), (phone, 0, 1000))) == {2}
+    assert set(fit((card, 1000, 1000), (phone, 1, 2))) == {2, 3}  # two proposals say little against a thousand
+
+
 def test_trees_add_numbers_like_the_checked_ones(spark):
     # Two card numbers side by side fail as one long number; single ones teach the trees what they look like.
     texts = [f"paid with 4952935900253052, order {i}" for i in range(400)] + ["both 4952935900253052 4952935900253052 end"]
