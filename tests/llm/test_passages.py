@@ -2,9 +2,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from creatorlens.llm.passages import remove_repeats, repeated_strings
+from creatorlens.llm import passages
+from creatorlens.llm.passages import remove_repeats, repeated_strings, stretches
 from llm.texts import by_id, documents, odd_texts, sentence
 
 
@@ -53,5 +55,34 @@ def test_intervals_are_the_distinct_strings():
             assert boundary.tolist() == [True] + [a != b for a, b in zip(strings, strings[1:])]
 
 
+def test_stretches_of_joined_texts_are_those_of_each_text():
+    rng = random.Random(5)
+    texts = [sentence(rng, n).encode() for n in (0, 1, 30, 9, 0, 0, 80, 2)] + [b"x" * 49, b"y" * 50, b"ab" * 40, b""]
+    cut = lambda parts: stretches(np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts]))
+    hashes, starts, ends, owner = cut(texts)
+    begin = np.cumsum([0] + [len(t) for t in texts])
+    for i, text in enumerate(texts):
+        own = owner == i
+        alone = cut([text])
+        assert hashes[own].tolist() == alone[0].tolist()
+        assert (starts[own] - begin[i]).tolist() == alone[1].tolist()
+        assert (ends[own] - begin[i]).tolist() == alone[2].tolist()
+
+
+def test_stretches_that_are_all_alike_are_not_sorted(monkeypatch):
+    sorted_bytes = []
+    plain = passages.repeated_strings
+    monkeypatch.setattr(passages, "repeated_strings", lambda text, n: sorted_bytes.append(len(text)) or plain(text, n))
+    rng = random.Random(4)
+    texts = [sentence(rng, 60) for _ in range(40)] * 2
+    block = pa.table({"block": pa.array([0] * 80, pa.int32()), "doc_id": list(range(80)), "text": texts})
+    hashes = passages._hashes_of_block(1, 50)(block)
+    found = passages._stretches_of_block(1, 50)(block, passages._repeats_of_shard(hashes))
+    verdicts = passages._verdicts_of_shard(50)(found)
+    assert sum(sorted_bytes) == 0
+    rows = passages._removals_of_block(1, 50)(block, verdicts).to_pylist()
+    assert [r["n_removed"] for r in rows] == [0] * 40 + [len(t.encode()) for t in texts[40:]]
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, ["a"]).limit(0)).count() == 0
