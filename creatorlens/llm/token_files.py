@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import count
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -29,9 +29,8 @@ from creatorlens.llm.frames import running_totals, text_or_empty
 
 SHARD_IDS = 1 << 20  # ids after which a shard is closed; a document is never split
 MIN_COUNT = 24  # a pair is frequent from this many places in a shard
-_FIRST_FACTOR = 40503  # each round has a hash function of its own, by the next odd factor
 _KNOWN_WORDS = 1_000_000  # distinct words remembered by a Python worker
-_MARKS = b".,;:!?"  # marks that end words
+_MARKS = punctuation.encode()  # marks that end words
 # Byte-level vocabularies write bytes without a visible Latin-1 character, in order, as the characters from 256 on.
 _HIDDEN = [*range(33), *range(127, 161), 173]
 _BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
@@ -42,20 +41,20 @@ SHARD_SCHEMA = ("first_doc long, n_ids long, first_rule long, doc_ids binary, do
 class _KnownWords(dict):
     """The ids of words as little-endian uint32, asked of the tokenizer when a word first comes."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, ignores_case: bool):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.model, self.ignores_case = tokenizer, tokenizer.model, ignores_case
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
-        text = stem.decode()
+        text = stem.decode().lower() if self.ignores_case else stem.decode()
         # Composed small letters of Latin scripts leave nothing to normalise or to cut.
         if not (text.isalpha() and text.islower() and max(text) < "\u0250" and is_normalized("NFC", text)):
             found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         elif len(stem) < len(word):
             found = self[stem] + self[word[len(stem):]]
         else:
-            letters = text if text.isascii() else stem.decode("latin-1").translate(_BYTE_LETTERS)
+            letters = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
             found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
         self[word] = found
         return found
@@ -73,7 +72,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
         self.ignores_case = '"Lowercase"' in tokenizer_json
-        self.known = _KnownWords(Tokenizer.from_str(tokenizer_json))
+        self.known = _KnownWords(Tokenizer.from_str(tokenizer_json), self.ignores_case)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
@@ -94,62 +93,65 @@ def token_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
+def _sorted_pairs(symbols: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that start at the places ``live``, in ascending order, and their places."""
+    bits, low = int(symbols.max()).bit_length(), len(symbols).bit_length()
+    pairs = symbols[live].astype(np.uint64) << np.uint64(bits) | symbols[live + 1]
+    if 2 * bits + low > 64:
+        order = np.argsort(pairs, kind="stable")
+        return pairs[order], live[order]
+    both = np.sort(pairs << np.uint64(low) | live.astype(np.uint64))  # one number sorts faster than an order
+    return both >> np.uint64(low), (both & np.uint64((1 << low) - 1)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[int, np.ndarray, np.ndarray]:
     """Replace frequent pairs by rules: the first rule's symbol, the rules (n, 2) and the remaining symbols.
 
-    Each round replaces many pairs at once. Pairs are counted in a hash table in
-    which a slot counts a single pair; a pair that loses its slot has another
-    one in the next round. Where two frequent pairs overlap the more frequent
-    one wins. Counts only fall, but for pairs with a new symbol. So after the first round only the places are
-    looked at that hold a new symbol, or a pair that was frequent or without a slot. The
-    rounds end when no such place is left: no pair then occurs ``min_count`` times.
+    Each round counts pairs by sorting them and replaces all frequent ones at once. Where two of them overlap the more
+    frequent one wins. Counts only fall, but for pairs with a new symbol. So after the first round only the places are
+    looked at that hold a new symbol or a pair that was frequent. The rounds end when no
+    such pair is frequent: no pair then occurs ``min_count`` times.
     """
     first = n = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules = ids.astype(np.uint32), []
     live = np.arange(max(len(symbols) - 1, 0))  # places whose pair may be frequent
-    for factor in count(_FIRST_FACTOR, 2):
-        if not len(live):
-            break
-        bits = min(20, len(live).bit_length() + 1)
-        pair_of, rank_of = np.empty(1 << bits, np.uint64), np.empty(1 << bits, np.int32)
-        left, right = symbols[live], symbols[live + 1]
-        slot = ((left * np.uint32(factor) ^ right) * np.uint32(2654435761)) >> np.uint32(32 - bits)
-        pairs = (left.astype(np.uint64) << np.uint64(32)) | right
-        pair_of[slot] = pairs
-        owner = pair_of[slot] == pairs
-        counts = np.bincount(slot[owner], minlength=1 << bits)
+    while len(live):
+        pairs, places = _sorted_pairs(symbols, live)
+        starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        counts = np.diff(starts, append=len(pairs))
         frequent = np.flatnonzero(counts >= min_count)
         if not len(frequent):
-            live = live[~owner]
-            continue
+            break
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
         none = len(frequent)
-        rank_of.fill(none)
-        rank_of[frequent] = np.arange(none)
-        own = np.where(owner, rank_of[slot], none)
-        waiting = live[~owner]
-        live, own = live[own < none], own[own < none]
-        place = np.full(len(symbols) + 1, none, np.int32)
-        place[live + 1] = own
-        before, after = place[live], place[live + 2]
+        rank = np.full(len(counts), none, np.int32)
+        rank[frequent] = np.arange(none)
+        rank = np.repeat(rank, counts)
+        bits = none.bit_length()
+        often = rank < none
+        both = np.sort(places[often] << bits | rank[often].astype(np.int64))  # back in the order of the places
+        live, own = both >> bits, (both & ((1 << bits) - 1)).astype(np.int32)
+        follows = live[1:] == live[:-1] + 1
+        before, after = np.full_like(own, none), np.full_like(own, none)
+        before[1:][follows], after[:-1][follows] = own[:-1][follows], own[1:][follows]
         again = own == before  # inside a run of one repeated id every other pair is replaced
-        position = np.arange(len(own))
+        position = np.arange(len(own), dtype=np.int32)
         odd = (position - np.maximum.accumulate(np.where(again, 0, position))) & 1
         taken = (own <= after) & ((own < before) | (again & (odd == 0)))
         uses = np.bincount(own[taken], minlength=none)
         worth = uses >= min(min_count, uses.max())
         taken &= worth[own]
         number = (n + np.cumsum(worth) - 1).astype(np.uint32)
-        found = pair_of[frequent[worth]]
-        rules.append(np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], 1))
-        n += int(worth.sum())
         chosen = live[taken]
+        at = places[starts[frequent[worth]]]
+        rules.append(np.stack([symbols[at], symbols[at + 1]], 1))
+        n += int(worth.sum())
         symbols[chosen] = number[own[taken]]
         keep, look = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         keep[chosen + 1] = False
-        look[waiting] = look[live] = look[np.maximum(chosen - 1, 0)] = True
-        symbols = symbols[keep]
-        live = np.flatnonzero(look[keep][:-1])
+        look[live] = look[np.maximum(chosen - 1, 0)] = True
+        symbols, look = symbols[keep], look[keep]
+        live = np.flatnonzero(look[:-1])
     return first, np.concatenate(rules or [np.empty((0, 2))]).astype("<u4"), symbols.astype("<u4")
 
 

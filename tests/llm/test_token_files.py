@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creatorlens.llm.token_files import (MIN_COUNT, SHARD_SCHEMA, Shard, _pack, compress, expand, read_token_files,
-                                         write_token_files)
+from creatorlens.llm.token_files import (MIN_COUNT, SHARD_SCHEMA, Shard, WordEncoder, _pack, compress, expand,
+                                         read_token_files, write_token_files)
 from llm.texts import documents, odd_texts
 
 
@@ -30,6 +30,33 @@ def test_files_give_back_what_the_tokenizer_returns(spark, scratch_dir):
     assert read_token_files(spark, scratch_dir + "/none").count() == 0
 
 
+def test_latin_words_are_looked_up_without_the_whole_tokenizer():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    tokenizer, asked = encoder.known.tokenizer, []
+
+    class Spy:
+        def encode(self, text, **options):
+            asked.append(text)
+            return tokenizer.encode(text, **options)
+
+    encoder.known.tokenizer = Spy()
+    text = "Word*** word$$$ \u00c9t\u00e9 \u00c9t\u00e9%% don't end's x<|y"
+    want = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
+    assert sorted(asked) == sorted(["***", "$$$", "%%", "don't", "end's", "x<|y"])
+
+
+def test_pairs_of_large_ids_are_counted_alike():
+    rng = np.random.default_rng(2)
+    ids = rng.integers(0, 30, 20_000).astype("<u4")
+    _, rules, symbols = compress(ids)
+    large, wide_rules, wide = compress(ids + np.uint32(1 << 30))
+    assert len(rules) == len(wide_rules) and len(symbols) == len(wide)
+    assert (expand(wide.astype(np.int64), large, wide_rules.astype(np.int64)) == ids + np.uint32(1 << 30)).all()
+
+
 def test_grammars_shorten_repetitive_ids_and_expand_to_them():
     rng = np.random.default_rng(1)
     phrases = [rng.integers(0, 500, 12) for _ in range(20)]
