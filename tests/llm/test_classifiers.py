@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creatorlens.llm.quality import score_quality
-from creatorlens.llm.toxicity import score_toxicity, without_toxic
+from creatorlens.llm.toxicity import score_toxicity, thresholds, without_toxic
 from llm.texts import documents, odd_texts, sentence
 
 
@@ -45,6 +45,22 @@ def test_held_out_texts_are_told_apart(spark, score, spoil, label):
     assert all(again[r.doc_id] == pytest.approx(r.score, abs=1e-4) for r in rows)
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    docs, labels = labelled(spark, insult, n=900)
+    truth = {r.doc_id: r.toxic for r in labels.collect()}
+    rows = score_toxicity(docs, labels, per_class=4).collect()  # the network only starts with these few
+    held = [r for r in rows if r.held_out and truth.get(r.doc_id) is not None]
+    assert sum(r.predicted == truth[r.doc_id] for r in held) >= 0.9 * len(held) > 50
+
+
+def test_thresholds_count_every_labelled_text(spark):
+    ids = [i for i in range(4000) if zlib.crc32(str(i).encode()) % 5]
+    logit = lambda i: 1.5 if i == ids[-1] else 3.0 if i % 2 else 1.0  # a single text decides where the gap ends
+    scored = spark.createDataFrame([(i, "en", logit(i)) for i in ids], "doc_id long, language string, logit double")
+    labels = spark.createDataFrame([(i, int(logit(i) > 1)) for i in ids], "doc_id long, toxic int")
+    assert thresholds(scored, labels) == {"": 1.25, "en": 1.25}
+
+
 @pytest.mark.parametrize("score", [score_toxicity, score_quality])
 def test_without_labels_or_texts(spark, score):
     docs, labels = labelled(spark, insult, n=9)
