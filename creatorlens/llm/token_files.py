@@ -15,6 +15,8 @@ Symbols from ``first_rule`` on stand for rules, smaller ones are ids.
 from __future__ import annotations
 
 import os
+import re
+from codecs import charmap_decode
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from string import punctuation
@@ -22,6 +24,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +33,14 @@ from creatorlens.llm.frames import running_totals, text_or_empty
 SHARD_IDS = 1 << 20  # ids after which a shard is closed; a document is never split
 MIN_COUNT = 24  # a pair is frequent from this many places in a shard
 _KNOWN_WORDS = 1_000_000  # distinct words remembered by a Python worker
+_PART_BYTES = 8 << 20  # text encoded at a time; each of its distinct words is looked up once
 _MARKS = punctuation.encode()  # marks that end words
 # Byte-level vocabularies write bytes without a visible Latin-1 character, in order, as the characters from 256 on.
 _HIDDEN = [*range(33), *range(127, 161), 173]
-_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
+_BYTE_LETTERS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
+# Composed small letters of Latin scripts leave nothing to normalise or to cut.
+_SMALL_LETTERS = re.compile("[%s]+" % "".join(
+    c for c in map(chr, range(0x250)) if c.isalpha() and c.islower() and is_normalized("NFC", c)))
 SHARD_SCHEMA = ("first_doc long, n_ids long, first_rule long, doc_ids binary, doc_sizes binary, rules binary, "
                 "rule_sizes binary, symbols binary")
 
@@ -48,13 +55,12 @@ class _KnownWords(dict):
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
         text = stem.decode().lower() if self.ignores_case else stem.decode()
-        # Composed small letters of Latin scripts leave nothing to normalise or to cut.
-        if not (text.isalpha() and text.islower() and max(text) < "\u0250" and is_normalized("NFC", text)):
+        if not _SMALL_LETTERS.fullmatch(text):
             found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         elif len(stem) < len(word):
             found = self[stem] + self[word[len(stem):]]
         else:
-            letters = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            letters = text if text.isascii() else charmap_decode(text.encode(), "strict", _BYTE_LETTERS)[0]
             found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
         self[word] = found
         return found
@@ -74,17 +80,22 @@ class WordEncoder:
         self.ignores_case = '"Lowercase"' in tokenizer_json
         self.known = _KnownWords(Tokenizer.from_str(tokenizer_json), self.ignores_case)
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+    def encode(self, texts: Sequence[str] | pa.Array) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
-        found = []
-        for text in texts:
-            data = text.encode("utf-8", "replace")
-            # The tokenizer ignores case, except in its special tokens.
-            words = (data.lower() if self.ignores_case and b"<|" not in data else data).split()
-            found.append(b"".join(map(self.known.__getitem__, words)))
-        return found
+        if not isinstance(texts, pa.Array):
+            texts = pa.array([text.encode("utf-8", "replace") for text in texts], pa.string())
+        if self.ignores_case:  # except in its special tokens
+            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        words = pc.ascii_split_whitespace(texts)
+        places = words.flatten().dictionary_encode()
+        distinct = places.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        found = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(places.indices)
+        _, ends, data = found.buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist() if len(found) else [0] * (len(texts) + 1)
+        data = data.to_pybytes() if data else b""
+        return [data[start:end] for start, end in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -93,15 +104,24 @@ def token_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def _sorted_pairs(symbols: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that start at the places ``live``, in ascending order, and their places."""
-    bits, low = int(symbols.max()).bit_length(), len(symbols).bit_length()
-    pairs = symbols[live].astype(np.uint64) << np.uint64(bits) | symbols[live + 1]
+def _sorted_pairs(left: np.ndarray, right: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ``left`` and ``right`` in ascending order, and their places, also ascending for equal pairs.
+
+    Works inside the array ``places`` where it can, as new large arrays cost more than the sums done with them.
+    """
+    bits, low = int(max(left.max(), right.max())).bit_length(), int(places.max()).bit_length()
+    pairs = left.astype(np.uint64)
+    pairs <<= np.uint64(bits)
+    pairs |= right
     if 2 * bits + low > 64:
-        order = np.argsort(pairs, kind="stable")
-        return pairs[order], live[order]
-    both = np.sort(pairs << np.uint64(low) | live.astype(np.uint64))  # one number sorts faster than an order
-    return both >> np.uint64(low), (both & np.uint64((1 << low) - 1)).astype(np.int64)
+        order = np.lexsort((places, pairs))
+        return pairs[order], places[order]
+    pairs <<= np.uint64(low)  # one number sorts faster than an order
+    pairs |= places.view(np.uint64)
+    pairs.sort()
+    np.bitwise_and(pairs, np.uint64((1 << low) - 1), out=places.view(np.uint64))
+    pairs >>= np.uint64(low)
+    return pairs, places
 
 
 def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[int, np.ndarray, np.ndarray]:
@@ -110,49 +130,59 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> tuple[int, np.ndarr
     Each round counts pairs by sorting them and replaces all frequent ones at once. Where two of them overlap the more
     frequent one wins. Counts only fall, but for pairs with a new symbol. So after the first round only the places are
     looked at that hold a new symbol or a pair that was frequent. The rounds end when no
-    such pair is frequent: no pair then occurs ``min_count`` times.
+    such pair is frequent: no pair then occurs ``min_count`` times. Symbols keep their places until the
+    end and know their neighbours, so a late round costs no more than the few places it looks at.
     """
     first = n = int(ids.max()) + 1 if len(ids) else 0
-    symbols, rules = ids.astype(np.uint32), []
-    live = np.arange(max(len(symbols) - 1, 0))  # places whose pair may be frequent
+    symbols, rules, size = ids.astype(np.uint32), [], len(ids)
+    following, preceding = np.arange(1, size + 1), np.arange(-1, size)  # place ``size`` is the end
+    preceding[0] = 0
+    live = np.arange(max(size - 1, 0))  # places whose pair may be frequent, in any order
+    kept, listed, rank = np.ones(size, bool), np.zeros(size, bool), np.empty(size, np.int32)
     while len(live):
-        pairs, places = _sorted_pairs(symbols, live)
+        pairs, places = _sorted_pairs(symbols[live], symbols[following[live]], live)
         starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
         counts = np.diff(starts, append=len(pairs))
-        frequent = np.flatnonzero(counts >= min_count)
-        if not len(frequent):
-            break
-        frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
+        often = counts >= min_count
+        starts, frequent = starts[often], counts[often]
         none = len(frequent)
-        rank = np.full(len(counts), none, np.int32)
-        rank[frequent] = np.arange(none)
-        rank = np.repeat(rank, counts)
-        bits = none.bit_length()
-        often = rank < none
-        both = np.sort(places[often] << bits | rank[often].astype(np.int64))  # back in the order of the places
-        live, own = both >> bits, (both & ((1 << bits) - 1)).astype(np.int32)
-        follows = live[1:] == live[:-1] + 1
+        if not none:
+            break
+        order = np.argsort(-frequent, kind="stable")
+        ranks = np.empty(none, np.int32)
+        ranks[order] = np.arange(none)
+        at = places[starts[order]]
+        places = places[np.repeat(often, counts)]
+        rank[places] = np.repeat(ranks, frequent)
+        listed[places] = True
+        live = np.flatnonzero(listed) if len(places) > size >> 5 else np.sort(places)
+        own = rank[live]
+        follows = live[1:] == following[live[:-1]]
         before, after = np.full_like(own, none), np.full_like(own, none)
-        before[1:][follows], after[:-1][follows] = own[:-1][follows], own[1:][follows]
+        np.copyto(before[1:], own[:-1], where=follows)
+        np.copyto(after[:-1], own[1:], where=follows)
         again = own == before  # inside a run of one repeated id every other pair is replaced
         position = np.arange(len(own), dtype=np.int32)
         odd = (position - np.maximum.accumulate(np.where(again, 0, position))) & 1
         taken = (own <= after) & ((own < before) | (again & (odd == 0)))
-        uses = np.bincount(own[taken], minlength=none)
+        chosen, own = live[taken], own[taken]
+        uses = np.bincount(own, minlength=none)
         worth = uses >= min(min_count, uses.max())
-        taken &= worth[own]
-        number = (n + np.cumsum(worth) - 1).astype(np.uint32)
-        chosen = live[taken]
-        at = places[starts[frequent[worth]]]
-        rules.append(np.stack([symbols[at], symbols[at + 1]], 1))
-        n += int(worth.sum())
-        symbols[chosen] = number[own[taken]]
-        keep, look = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
-        keep[chosen + 1] = False
-        look[live] = look[np.maximum(chosen - 1, 0)] = True
-        symbols, look = symbols[keep], look[keep]
-        live = np.flatnonzero(look[:-1])
-    return first, np.concatenate(rules or [np.empty((0, 2))]).astype("<u4"), symbols.astype("<u4")
+        if not worth.all():
+            chosen, own = chosen[worth[own]], own[worth[own]]
+        at = at[worth]
+        rules.append(np.stack([symbols[at], symbols[following[at]]], 1))
+        symbols[chosen] = (n + np.cumsum(worth) - 1).astype(np.uint32)[own]
+        n += len(at)
+        gone = following[chosen]
+        following[chosen] = beyond = following[gone]
+        preceding[beyond] = chosen
+        kept[gone] = False
+        earlier = preceding[chosen]
+        live = np.concatenate([live[kept[live]], earlier[~listed[earlier]]])
+        listed[places] = False
+        live = live[following[live] < size]
+    return first, np.concatenate(rules or [np.empty((0, 2))]).astype("<u4"), symbols[kept].astype("<u4")
 
 
 def expand(symbols: np.ndarray, first: int, rules: np.ndarray) -> np.ndarray:
@@ -185,8 +215,8 @@ class Shard:
         self.symbols = number("symbols", "<u4")
         self.doc_ids = number("doc_ids", "<i8")
         self.doc_ends = np.cumsum(number("doc_sizes", "<u4").astype(np.int64))
-        sizes = np.r_[1, number("rule_sizes", "<u4")]
-        self.ends = np.cumsum(sizes[np.maximum(self.symbols.astype(np.int64) - self.first + 1, 0)])
+        self.rule_sizes = number("rule_sizes", "<u4").astype(np.int64)
+        self.ends = np.cumsum(self._sizes(self.symbols))
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the shard; only the symbols that cover them are expanded."""
@@ -203,23 +233,29 @@ class Shard:
 
     def all(self, symbols: np.ndarray | None = None) -> np.ndarray:
         """All ids: every rule is expanded once, then copied to its places."""
-        symbols = (self.symbols if symbols is None else symbols).astype(np.int64)
-        if not len(self.rules):
+        symbols = self.symbols if symbols is None else symbols
+        at = np.flatnonzero(symbols >= self.first)
+        if not len(at):
             return symbols.astype("<u4")
-        used, slot = np.unique(symbols, return_inverse=True)
-        is_rule = used >= self.first
-        sizes = np.ones(len(used), np.int64)
-        table = expand(used.copy(), self.first, self.rules.astype(np.int64))
-        sizes[is_rule] = self._rule_sizes()[used[is_rule] - self.first]
-        starts = np.cumsum(sizes) - sizes
-        count = sizes[slot]
-        ends = np.cumsum(count)
-        return table[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[slot] - (ends - count), count)].astype("<u4")
-
-    def _rule_sizes(self) -> np.ndarray:
-        if not hasattr(self, "_sizes"):
-            self._sizes = expansion_sizes(self.first, self.rules)
-        return self._sizes
+        own = symbols[at].astype(np.int64) - self.first
+        used = np.zeros(len(self.rules), bool)
+        used[own] = True
+        table = expand(np.flatnonzero(used) + self.first, self.first, self.rules.astype(np.int64))
+        starts = np.cumsum(np.where(used, self.rule_sizes, 0)) - self.rule_sizes
+        # Each id is copied from the symbols or, behind them, from the expanded rules.
+        source = np.concatenate([symbols, table.astype("<u4")])
+        begins = np.arange(len(symbols))
+        begins[at] = len(symbols) + starts[own]
+        sizes = self._sizes(symbols)
+        ends = np.cumsum(sizes)
+        return source[np.arange(ends[-1]) + np.repeat(begins - (ends - sizes), sizes)]
+
+    def _sizes(self, symbols: np.ndarray) -> np.ndarray:
+        """How many ids each symbol stands for."""
+        sizes = np.ones(len(symbols), np.int64)
+        at = np.flatnonzero(symbols >= self.first)
+        sizes[at] = self.rule_sizes[symbols[at].astype(np.int64) - self.first]
+        return sizes
 
 
 def _pack(doc_ids: list[int], ids: list[bytes]) -> dict:
@@ -245,9 +281,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         encoder, doc_ids, ids, size = token_encoder(tokenizer), [], [], 0
         shard = lambda: pa.RecordBatch.from_pylist([_pack(doc_ids, ids)], schema=_ARROW)
         for b in batches:
-            for at in range(0, b.num_rows, 256):
-                part = b.slice(at, 256)
-                for doc, x in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+            text_ends = np.cumsum(pc.binary_length(b.column(1)).to_numpy(), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(text_ends // _PART_BYTES)) + 1).tolist(), b.num_rows]
+            for part in (b.slice(start, end - start) for start, end in zip(cuts, cuts[1:])):
+                for doc, x in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     doc_ids.append(doc)
                     ids.append(x + end)
                     size += len(x) // 4 + 1

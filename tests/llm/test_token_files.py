@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -48,6 +49,27 @@ def test_latin_words_are_looked_up_without_the_whole_tokenizer():
     assert sorted(asked) == sorted(["***", "$$$", "%%", "don't", "end's", "x<|y"])
 
 
+def test_each_distinct_word_is_looked_up_once():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    asked = []
+
+    class Counted(type(encoder.known)):
+        def __getitem__(self, word):
+            asked.append(bytes(word))
+            return super().__getitem__(word)
+
+    encoder.known = Counted(encoder.known.tokenizer, encoder.known.ignores_case)
+    texts = [" the  cat\tThe cat", "", "\n", "cat <|endoftext|>The", "d\u00e9j\u00e0\x0bvu the\x0c"] * 50
+    want = [encoder.known.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
+    assert len(asked) == len(set(asked)) and b"cat" in asked
+    column = pa.array(["x", *texts]).slice(1)
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(column)] == want
+    assert encoder.encode([]) == [] and encoder.encode(["", " "]) == [b"", b""]
+
+
 def test_pairs_of_large_ids_are_counted_alike():
     rng = np.random.default_rng(2)
     ids = rng.integers(0, 30, 20_000).astype("<u4")
